@@ -97,8 +97,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into the shared folder and cut their lineage; for the steps of a loop."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which outlives lost executors."""
+    """Compute ``rows`` once into a scratch table, which outlives lost executors.
+
+    Unlike a checkpoint, a table is compressed, is read by column, and tells Spark its true size.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)

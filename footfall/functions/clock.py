@@ -39,6 +39,9 @@ class Windows:
         if not 0 < self.slide <= self.length or self.length % self.slide:
             raise ValueError("a window's length must be a positive multiple of its slide")
 
+    def __str__(self) -> str:
+        return f"{self.length}/{self.slide}"
+
     @classmethod
     def tumbling(cls, seconds: int) -> "Windows":
         return cls(seconds, seconds)

@@ -1,14 +1,21 @@
 """Iterative measures on a directed graph given as ``node`` rows and ``source``/``target`` rows.
 
-Every iteration ends in a table in the shared folder, so plans stay short and a lost executor costs
-one iteration at most.
+Every iteration ends in a checkpoint in the shared folder, so plans stay short and a lost executor
+costs one iteration at most. While the nodes are small enough to broadcast, the edges never move.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from footfall.folders import materialize
-from footfall.operators.joins import union_all
+from footfall.folders import checkpointed, materialize
+from footfall.operators.joins import is_small
+
+# A breadth-first search takes this many single steps before it tries longer strides.
+SINGLE_STEPS = 5
+# Longer strides may take this many rows, or as many as the graph has edges if that is more.
+ROUTE_BUDGET = 2_000_000
 
 
 def page_rank(
@@ -20,18 +27,17 @@ def page_rank(
     edges spreads its score evenly over all nodes.
     """
     nodes, edges = materialize(nodes), materialize(edges)
+    leaving = _edges_leaving(nodes)
     size = max(nodes.count(), 1)
     nothing = nodes.select("node", F.lit(0.0).alias("inflow"))
     # A score is the node's own inflow plus an even part of all score that followed no edge.
     inflows, even_part = nothing, 1 / size
     for _ in range(iterations):
         carried = damping * (F.col("inflow") + even_part) * F.col("share")
-        sent = edges.join(inflows, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), carried.alias("inflow")
-        )
+        sent = leaving(edges, inflows).select("target", carried)
         flow = Observation()
-        inflows = materialize(
-            sent.unionByName(nothing)
+        inflows = checkpointed(
+            nothing.union(sent)
             .groupBy("node")
             .agg(F.sum("inflow").alias("inflow"))
             .observe(flow, F.sum("inflow").alias("total"))
@@ -40,18 +46,70 @@ def page_rank(
     return inflows.select("node", (F.col("inflow") + even_part).alias("score"))
 
 
-def distances(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
-    """``depth`` of each node: the fewest edges from ``origin``, or null if it is out of reach."""
-    nodes, edges = materialize(nodes), materialize(edges)
-    frontier = nodes.where(F.col("node") == origin).withColumn("depth", F.lit(0))
-    layers = [frontier]
-    while not frontier.isEmpty():
-        frontier = materialize(
-            edges.join(frontier, F.col("source") == F.col("node"), "left_semi")
-            .select(F.col("target").alias("node"))
-            .distinct()
-            .join(union_all(layers), "node", "left_anti")
-            .withColumn("depth", F.lit(len(layers)))
+def distances(
+    nodes: DataFrame, edges: DataFrame, origin: str, budget: int = ROUTE_BUDGET
+) -> DataFrame:
+    """``depth`` of each node: the fewest edges from ``origin``, or null if it is out of reach.
+
+    The search is breadth-first and has no depth limit. Most of a site is near its home page, but
+    paginated lists form chains thousands long. Past the first levels the search therefore doubles
+    its stride whenever the table of routes up to that length fits the budget.
+    """
+    nodes = materialize(nodes)
+    routes = materialize(edges.select("source", "target", F.lit(1).alias("length")))
+    budget = max(budget, routes.count())
+    leaving = _edges_leaving(nodes)
+    depth = F.col("depth")
+
+    depths = nodes.where(F.col("node") == origin).select("node", F.lit(0).alias("depth"))
+    reached, stride = 0, 1
+    while True:
+        found = leaving(routes, depths.where(depth == reached))
+        reached += stride
+        frontier = Observation()
+        depths = checkpointed(
+            depths.union(found.select("target", depth + F.col("length")))
+            .groupBy("node")
+            .agg(F.min(depth).alias("depth"))
+            .observe(frontier, F.count_if(depth == reached).alias("size"))
         )
-        layers.append(frontier)
-    return nodes.join(union_all(layers), "node", "left")
+        if not frontier.get["size"]:
+            return nodes.join(depths, "node", "left")
+        if reached >= SINGLE_STEPS:
+            routes = materialize(routes.join(depths, F.col("target") == F.col("node"), "left_anti"))
+            if _doubled_size(routes, stride) <= budget:
+                routes, stride = materialize(_doubled(routes, stride)), 2 * stride
+
+
+def _edges_leaving(nodes: DataFrame) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The join of edges with rows about their sources, chosen once from the size of all nodes."""
+    small = is_small(nodes)
+
+    def join(edges: DataFrame, sources: DataFrame) -> DataFrame:
+        side = F.broadcast(sources) if small else sources
+        return edges.join(side, F.col("source") == F.col("node"))
+
+    return join
+
+
+def _doubled(routes: DataFrame, stride: int) -> DataFrame:
+    """The shortest routes up to twice ``stride``, from those up to ``stride``."""
+    full = routes.where(F.col("length") == stride).select("source", F.col("target").alias("via"))
+    longer = full.join(routes.withColumnRenamed("source", "via"), "via")
+    return (
+        routes.union(longer.select("source", "target", F.col("length") + stride))
+        .groupBy("source", "target")
+        .agg(F.min("length").alias("length"))
+    )
+
+
+def _doubled_size(routes: DataFrame, stride: int) -> float:
+    """How many rows ``_doubled`` would go through, worked out from degrees alone."""
+    is_full = (F.col("length") == stride).cast("double")
+    ends = routes.select(F.col("target").alias("via"), is_full.alias("in"), F.lit(0.0).alias("out"))
+    through = (
+        ends.union(routes.select("source", F.lit(0.0), F.lit(1.0)))
+        .groupBy("via")
+        .agg(((F.sum("in") + 1) * F.sum("out")).alias("rows"))
+    )
+    return through.agg(F.sum("rows")).first()[0] or 0.0

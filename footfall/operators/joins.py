@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_FIELD = 16
 BITS_PER_LEVEL = 6
 
 
@@ -15,13 +16,20 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark narrow rows for broadcast after counting them; larger sides get a shuffle join.
+def is_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure rows of numbers and text, and tell whether they take at most ``limit`` bytes."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = BYTES_PER_FIELD * len(rows.columns) + F.octet_length(F.concat_ws("", *texts))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
-    Spark learns the size of an aggregate only after it has shuffled the other side too. Counting
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a join side for broadcast if it is measured to be small; otherwise it is shuffled.
+
+    Spark learns the size of an aggregate only after it has shuffled the other side too. Measuring
     first spares the large side that shuffle.
     """
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
 def range_join(

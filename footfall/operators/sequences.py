@@ -37,7 +37,8 @@ def split_by_load(
     keys = [row[key] for row in busiest.take(MOST_BUSY_KEYS)]
     if not keys:
         return work(rows, False)
-    busy = F.coalesce(F.col(key).isin(keys), F.col(key).isNull())
+    named = [value for value in keys if value is not None]
+    busy = F.when(F.col(key).isNull(), None in keys).otherwise(F.col(key).isin(named))
     return work(rows.where(~busy), False).unionByName(work(rows.where(busy), True))
 
 

@@ -28,6 +28,13 @@ def registration_windows_event_time(spark: SparkSession, data_dir: str) -> DataF
     return window_counts(actions, "event_time", F.col("behavior") == REGISTER, "registrations")
 
 
+def archived_registration_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live series of registration counts, zeros too, rebuilt from the stored action topic."""
+    actions = parsing.user_actions(ACTION_TOPIC.read(spark, data_dir), on_error="keep")
+    is_registration = F.col("behavior") == REGISTER
+    return window_counts(actions, "arrived_at", is_registration, "registrations", fill="all")
+
+
 def daily_registration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily views, active users and registrations, with the running total of registrations."""
     return audience.daily_summary(parsing.timed_actions(ACTION_LOG.read(spark, data_dir)))

@@ -17,6 +17,16 @@ WHERE behavior = 'register'
 GROUP BY ALL
 """
 
+ARCHIVED_REGISTRATION_WINDOWS = f"""
+WITH w AS {in_windows(tokens("action_topic"))},
+series AS (
+    SELECT unnest(generate_series(min(window_start), max(window_start), 5)) AS window_start FROM w)
+SELECT window_start, window_start + 10 AS window_end,
+       count(millis) FILTER (tokens[6] = 'register') AS registrations
+FROM series LEFT JOIN w USING (window_start)
+GROUP BY window_start
+"""
+
 DAILY_REGISTRATION_SUMMARY = f"""
 SELECT *, registrations / nullif(views, 0) AS registrations_per_view,
        (sum(registrations) OVER (ORDER BY action_day))::BIGINT AS registrations_to_date

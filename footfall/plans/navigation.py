@@ -31,24 +31,24 @@ def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of each path over the moves that visitors made, as an alternative to raw hits."""
-    return graphs.page_rank(*_site_graph(spark, data_dir)).toDF("path", "importance")
+    paths, moves = _paths_and_moves(spark, data_dir)
+    edges = visits.transitions(moves).drop("moves").toDF("source", "target", "share")
+    return graphs.page_rank(paths, edges).toDF("path", "importance")
 
 
 def path_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest observed clicks from the home page to each path; null if there is no way."""
-    nodes, edges = _site_graph(spark, data_dir)
-    return graphs.distances(nodes, edges, HOME_PATH).toDF("path", "depth")
+    paths, moves = _paths_and_moves(spark, data_dir)
+    edges = moves.select("from_path", "to_path").distinct().toDF("source", "target")
+    return graphs.distances(paths, edges, HOME_PATH).toDF("path", "depth")
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.clicks(ACCESS_LOG.read(spark, data_dir))
 
 
-def _site_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All paths as nodes, and the moves between different paths as edges."""
+def _paths_and_moves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All paths as graph nodes, and the moves that lead to a different path."""
     clicks = _clicks(spark, data_dir)
-    links = visits.transitions(visits.moves(clicks).where(F.col("from_path") != F.col("to_path")))
-    return (
-        clicks.select(F.col("path").alias("node")).distinct(),
-        links.select("from_path", "to_path", "move_share").toDF("source", "target", "share"),
-    )
+    moves = visits.moves(clicks).where(F.col("from_path") != F.col("to_path"))
+    return clicks.select(F.col("path").alias("node")).distinct(), moves

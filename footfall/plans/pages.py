@@ -30,6 +30,12 @@ def daily_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.top_pages_with_share(hits, k=10, per=["file_day"])
 
 
+def archived_batch_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top two pages of every 2-second batch, rebuilt from the stored topic without a stream."""
+    hits = page_hits(pages.in_batches(ACCESS_TOPIC.read(spark, data_dir)))
+    return pages.top_pages(hits, per=["batch_start"])
+
+
 def page_total_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's running total after every 2-second batch of the access topic that changed it."""
     return pages.total_history(page_hits(pages.in_batches(ACCESS_TOPIC.read(spark, data_dir))))

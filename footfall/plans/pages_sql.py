@@ -21,6 +21,14 @@ _BATCH_COUNTS = f"""(
     SELECT page, {interval_start(2)} AS batch_start, count(*) AS batch_hits
     FROM {pages("access_topic")} GROUP BY ALL)"""
 
+ARCHIVED_BATCH_TOP_PAGES = f"""
+SELECT batch_start,
+       row_number() OVER (PARTITION BY batch_start ORDER BY batch_hits DESC, page) AS rank,
+       page, batch_hits AS hits
+FROM {_BATCH_COUNTS}
+QUALIFY rank <= 2
+"""
+
 PAGE_TOTAL_HISTORY = f"""
 SELECT page, batch_start, batch_hits, (sum(batch_hits) OVER w)::BIGINT AS total_hits,
        lead(batch_start) OVER w AS next_batch_start

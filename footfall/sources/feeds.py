@@ -12,8 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A tick at this instant, the start of the year 9000 in epoch seconds, says that a feed is over.
-END_OF_FEED = 221_845_392_000
+# A tick at this instant in epoch seconds, far beyond the year 9999, says that a feed is over.
+END_OF_FEED = 10**12
 
 
 class Feed(ABC):

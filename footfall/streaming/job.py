@@ -19,6 +19,7 @@ from footfall.sinks.tables import BatchTable, UpsertTable, read_parquet
 from footfall.sources.feeds import Feed
 from footfall.sources.recordings import RecordedFeed, Recording
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # State that grows with the traffic is kept on disk, and only its changes are checkpointed.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,6 +43,9 @@ class StreamJob(ABC):
     A job started on a folder that it used before goes on where it stopped. Without a folder it gets
     a scratch folder that lasts as long as the application. ``echo`` prints results as they are
     published, and ``strict`` stops the job at a malformed line instead of skipping it.
+
+    ``partitions`` is the parallelism of the job's state and is fixed at the first start. It
+    defaults to the session's shuffle partitions if those are set, and else to its cores.
     """
 
     spark: SparkSession
@@ -50,6 +54,7 @@ class StreamJob(ABC):
     trigger_seconds: int = 5
     echo: bool = False
     strict: bool = False
+    partitions: int | None = None
 
     # Whether the job's state grows with the traffic.
     large_state = False
@@ -63,14 +68,17 @@ class StreamJob(ABC):
     def writer(self, *feeds: Feed) -> DataStreamWriter:
         """The job's query and sink."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """What the job has published so far."""
+    def result(self) -> DataFrame | None:
+        """What the job has published so far; None for a job that stores nothing."""
+        return None
 
     def settings(self) -> dict[str, str]:
         """Spark settings for the query. Those that the session sets itself take precedence."""
-        # The number of state partitions is fixed at the first start and never adapts.
-        chosen = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        chosen = {
+            SHUFFLE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism),
+            # A cached micro-batch lives for seconds, too short to repay compressing it.
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        }
         if self.large_state:
             chosen |= LARGE_STATE_SETTINGS
         if Location(self.spark, self.folder).is_local():
@@ -87,15 +95,17 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        unset = {
+        settings = {
             name: value
             for name, value in self.settings().items()
             if self.spark.conf.get(name, None) is None
         }
-        with session_settings(self.spark, unset):
+        if self.partitions:
+            settings[SHUFFLE_PARTITIONS] = str(self.partitions)
+        with session_settings(self.spark, settings):
             return writer.start()
 
-    def replay(self, *recordings: Recording, runs: int = 1) -> DataFrame:
+    def replay(self, *recordings: Recording, runs: int = 1) -> DataFrame | None:
         """Run the job over recordings, one for each feed, and return the final result.
 
         One run reads the recordings where they lie. With more, the records are handed over in that

@@ -19,6 +19,8 @@ from footfall.sources.tables import ACCESS_TOPIC, ACTION_SOCKET, ACTION_TOPIC, T
 from footfall.streaming.job import StreamJob, cached
 
 WINDOW_COUNT_SCHEMA = "window_start bigint, window_end bigint, registrations bigint"
+# State of one counter per window is tiny at any traffic; each task still counts its own lines.
+COUNTER_PARTITIONS = 2
 
 
 @dataclass(kw_only=True)
@@ -31,6 +33,7 @@ class RegistrationJob(StreamJob):
 
     windows: Windows = Windows()
     typed: bool = True
+    partitions: int | None = COUNTER_PARTITIONS
 
     def flagged(self, lines: DataFrame) -> DataFrame:
         """All rows, with ``is_registration``. Malformed ones stay: they show that time passed."""
@@ -256,6 +259,7 @@ class HitsAndRegistrations(StreamJob):
 
     form_page: str = "signup.jsp"
     windows: Windows = Windows()
+    partitions: int | None = COUNTER_PARTITIONS
 
     def writer(self, access: Feed, actions: Feed) -> DataStreamWriter:
         hits = parsing.page_hits(access.watermarked(self.spark), self.on_error())

@@ -48,25 +48,32 @@ def records(arrivals, topic="t", partition=0) -> list[tuple]:
     ]
 
 
+def arrow_table(rows, schema: str) -> pa.Table:
+    fields = [field.split() for field in schema.split(",")]
+    columns = {
+        name: pa.array([row[place] for row in rows], ARROW_TYPES.get(kind, kind))
+        for place, (name, kind) in enumerate(fields)
+    }
+    return pa.table(columns)
+
+
 def write_site(folder: Path, **rows_by_table) -> str:
     """Write all raw tables into a folder. Those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in SITE_TABLES:
-        fields = [field.split() for field in table.schema.split(",")]
-        schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
-        rows = [dict(zip(schema.names, row)) for row in rows_by_table.get(table.name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), table.path(str(folder)))
+        rows = arrow_table(rows_by_table.get(table.name, []), table.schema)
+        pq.write_table(rows, table.path(str(folder)))
     return str(folder)
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time at which it was written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
 def frame(spark, rows, schema: str):
     """A DataFrame of tuples, passed through Arrow so that no Python worker has to start."""
-    fields = [field.split() for field in schema.split(",")]
-    columns = {
-        name: pa.array([row[place] for row in rows], ARROW_TYPES.get(kind, kind))
-        for place, (name, kind) in enumerate(fields)
-    }
-    return spark.createDataFrame(pa.table(columns))
+    return spark.createDataFrame(arrow_table(rows, schema))
 
 
 def lines_frame(spark, lines):
