@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall import catalog
 from footfall.functions.clock import Windows
@@ -20,6 +20,8 @@ from footfall.sources.feeds import Feed, SocketFeed, TopicFeed
 from footfall.sources.recordings import Recording
 from footfall.sources.tables import ACCESS_LOG, ACTION_LOG
 from footfall.sources.text import read_daily_logs, read_lines
+from footfall.streaming.job import StreamJob
+from footfall.streaming.registrations import RegistrationMonitor
 
 
 def windows(text: str) -> Windows:
@@ -27,6 +29,11 @@ def windows(text: str) -> Windows:
     return Windows(int(length), int(slide or length))
 
 
+def assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def socket_address(text: str) -> SocketFeed:
     host, port = text.rsplit(":", 1)
     return SocketFeed(host, int(port))
@@ -79,31 +86,47 @@ def build_parser() -> argparse.ArgumentParser:
     reports = _group(commands, "report", _report)
     for name, function in catalog.reports().items():
         command = _command(reports, name, _report, function, data_dir="folder of the raw tables")
-        command.add_argument("--output", help="write all rows to this new Parquet table")
-        command.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+        _add_output_options(command)
 
     jobs = _group(commands, "stream", _stream)
+    results = _group(commands, "result", _result)
     for name, job in catalog.STREAM_JOBS.items():
-        _add_job_options(_command(jobs, name, _stream, job), job)
+        command = _command(jobs, name, _stream, job)
+        _add_feed_options(command)
+        _add_job_options(command, job)
+        if job.result is not StreamJob.result:
+            command = _command(results, name, _result, job)
+            _add_output_options(command)
+            _add_job_options(command, job)
 
     _add_loads(commands)
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: type) -> None:
-    feeds = command.add_argument_group("feeds", "Each --topic, --socket or --recording is one feed.")
+def _add_output_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write all rows to this new Parquet table")
+    command.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+
+
+def _add_feed_options(command: argparse.ArgumentParser) -> None:
+    feeds = command.add_argument_group("feeds", "Each --topic, --socket or --recording is a feed.")
     each = {"action": "append", "default": []}
     feeds.add_argument("--brokers", help="Kafka bootstrap servers")
     feeds.add_argument("--topic", **each, help="Kafka topics, comma-separated")
     feeds.add_argument("--broker-time-slack", type=int, help="use Kafka's times; seconds to wait")
+    feeds.add_argument("--kafka-option", **each, type=assignment, metavar="NAME=VALUE")
     feeds.add_argument("--socket", **each, type=socket_address, metavar="HOST:PORT")
     feeds.add_argument("--recording", **each, help="Parquet records to replay in place of a feed")
     command.add_argument("--quiet", action="store_true", help="publish to the tables only")
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: type[StreamJob]) -> None:
     for field in dataclasses.fields(job):
         if field.name in JOB_OPTIONS:
             option = dict(JOB_OPTIONS[field.name])
             if field.default not in (None, dataclasses.MISSING):
-                option.update(default=field.default, help=f"{option['help']} (default: %(default)s)")
+                option["default"] = field.default
+                option["help"] += " (default: %(default)s)"
             dashes = "-" if len(field.name) == 1 else "--"
             command.add_argument(dashes + field.name.replace("_", "-"), **option)
 
@@ -151,34 +174,52 @@ def _top_pages(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report over the raw tables of a site."""
-    rows = args.subject(spark, args.data_dir)
-    if args.output:
-        rows = write_table(rows, args.output)
-    report(catalog.summary(args.subject), rows, args.rows)
+    _output(args.subject(spark, args.data_dir), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on topics, sockets or recordings."""
     feeds = _live_feeds(args)
+    job = _job(spark, args)
+    job.echo = not args.quiet
+    if isinstance(job, RegistrationMonitor):
+        job.sources = tuple(feeds or args.recording)
+    if feeds:
+        job.start(*feeds.values()).awaitTermination()
+    else:
+        job.replay(*(Recording((path,)) for path in args.recording))
+
+
+def _result(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or export what a streaming job has published; give it the job's own options."""
+    if not args.folder:
+        args.fail("name the job's --folder")
+    _output(_job(spark, args).result(), args)
+
+
+def _output(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows = write_table(rows, args.output)
+    report(catalog.summary(args.subject), rows, args.rows)
+
+
+def _job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     options = {name: value for name, value in vars(args).items() if name in JOB_OPTIONS}
     if options.get("history"):
         options["history"] = read_lines(spark, args.history)
     if options.get("earlier_commits"):
         options["earlier_commits"] = spark.read.parquet(args.earlier_commits)
-    if hasattr(args.subject, "sources"):
-        options["sources"] = tuple(feeds or args.recording)
-    job = args.subject(spark, echo=not args.quiet, **options)
-    if feeds:
-        job.start(*feeds.values()).awaitTermination()
-    else:
-        job.replay(*(Recording((path,)) for path in args.recording))
+    return args.subject(spark, **options)
 
 
 def _live_feeds(args: argparse.Namespace) -> dict[str, Feed]:
     """The live feeds by name, after checking that the job gets the feeds it takes."""
     if args.topic and not args.brokers:
         args.fail("--topic needs --brokers")
-    feeds = {topic: TopicFeed(args.brokers, topic, args.broker_time_slack) for topic in args.topic}
+    feeds = {
+        topic: TopicFeed(args.brokers, topic, args.broker_time_slack, dict(args.kafka_option))
+        for topic in args.topic
+    }
     feeds |= {f"{feed.host}:{feed.port}": feed for feed in args.socket}
     if bool(feeds) == bool(args.recording):
         args.fail("give either live feeds (--topic, --socket) or recordings (--recording)")

@@ -42,6 +42,11 @@ class Location:
         if temporary and is_new:
             self._files.deleteOnExit(self._path)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename in one step. Fails if ``target`` exists."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not create {target.path}; is another job writing there?")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -70,8 +75,7 @@ class Draft(Location):
 
     def publish(self, target: Location) -> None:
         """Make the whole content appear at ``target`` in one step."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"could not publish {target.path}; is another job writing there?")
+        self.move_to(target)
         self.path, self._path = target.path, target._path
 
     def remove(self) -> None:

@@ -1,9 +1,10 @@
 """Audiences: k-means over the shares of each user's views that fall in each site section."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from footfall.folders import materialize
 from footfall.functions.actions import VIEW, is_known
@@ -11,34 +12,36 @@ from footfall.operators import parsing
 from footfall.operators.ranking import most, top_k
 from footfall.sources.tables import ACTION_LOG
 
-# Sections with a dimension of their own. Any rarer ones are hashed into the spare dimensions.
-NAMED_SECTIONS = 1_000
-SPARE_DIMENSIONS = 256
+# Sections with a dimension of their own. Any rarer ones are hashed into the spare dimensions, which
+# bounds the size of a profile and of the cluster centres.
+NAMED_SECTIONS = 4_096
+SPARE_DIMENSIONS = 1_024
 MOST_ATTEMPTS = 10
 
 
 def section_profiles(views: DataFrame) -> DataFrame:
-    """Each known user's ``views`` and ``profile``, an array of shares by section."""
+    """Each known user's ``views`` and sparse ``profile``: a size, indices, and shares as values."""
     counts = materialize(views.where(is_known("userid")).groupBy("userid", "plate").count())
     readers = counts.groupBy("plate").agg(F.count("*").alias("readers"))
     sections = materialize(top_k(readers, NAMED_SECTIONS, most("readers", "plate")))
     named = sections.count()
     width = named + SPARE_DIMENSIONS if named == NAMED_SECTIONS else named
 
-    spare = NAMED_SECTIONS + 1 + F.pmod(F.xxhash64("plate"), F.lit(SPARE_DIMENSIONS))
+    spare = NAMED_SECTIONS + F.pmod(F.xxhash64("plate"), F.lit(SPARE_DIMENSIONS))
     users = (
         counts.join(F.broadcast(sections), "plate", "left")
-        .groupBy("userid", F.coalesce("rank", spare).alias("dimension"))
+        .groupBy("userid", F.coalesce(F.col("rank") - 1, spare).alias("index"))
         .agg(F.sum("count").alias("count"))
         .groupBy("userid")
         .agg(
             F.sum("count").alias("views"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "count"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("index", "count"))).alias("entries"),
         )
     )
-    profile = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda dimension: F.coalesce(F.col("counts")[dimension], F.lit(0)) / F.col("views"),
+    profile = F.struct(
+        F.lit(width).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.transform("entries.count", lambda count: count / F.col("views")).alias("values"),
     )
     return users.select("userid", "views", profile.alias("profile"))
 
@@ -52,15 +55,14 @@ def segment_users(views: DataFrame, segments: int = 6, seed: int = 1) -> DataFra
     if wanted < 2:
         return users.select("userid", "views", F.lit(0).alias("segment"))
 
-    features = array_to_vector(F.col("profile"))
     # k-means can end with an empty cluster; another start then fills it.
     for attempt in range(MOST_ATTEMPTS):
         kmeans = KMeans(
             k=wanted, weightCol="weight", maxIter=100, seed=seed + attempt, initSteps=2 + attempt
         )
-        model = kmeans.fit(profiles.withColumn("features", features))
+        model = kmeans.fit(_with_features(profiles))
         if all(model.summary.clusterSizes):
-            labelled = model.transform(users.withColumn("features", features))
+            labelled = model.transform(_with_features(users))
             return labelled.select("userid", "views", F.col("prediction").alias("segment"))
     raise RuntimeError(f"found no {wanted} non-empty segments in {MOST_ATTEMPTS} attempts")
 
@@ -69,3 +71,9 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known users of the action log in six audiences, by the site sections they read."""
     actions = parsing.user_actions(ACTION_LOG.read(spark, data_dir))
     return segment_users(parsing.with_behavior(actions, VIEW))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Add the profile as a sparse vector. JSON is the one way to build that without Python."""
+    stored_form = F.to_json(F.array(F.col("profile").withField("type", F.lit(0))))
+    return rows.withColumn("features", F.from_json(stored_form, ArrayType(VectorUDT()))[0])

@@ -66,7 +66,7 @@ def committed_batches(records: DataFrame, commits: DataFrame) -> DataFrame:
     """
     batch = [*PARTITION, "batch_id"]
     ranges = materialize(
-        chain_spans(_non_empty(commits), batch, "from_offset", "until_offset", gap=0)
+        chain_spans(_distinct_ranges(commits), batch, "from_offset", "until_offset", gap=0)
         .groupBy(*batch, F.col("session_start").alias("from_offset"))
         .agg(F.max("until_offset").alias("until_offset"))
     )
@@ -115,8 +115,7 @@ def audit(ledger: DataFrame) -> DataFrame:
         F.struct(F.col("until_offset").alias("offset"), F.lit(-1).alias("change")),
     )
     changes = (
-        _non_empty(ledger)
-        .distinct()
+        _distinct_ranges(ledger)
         .select(*READER, F.inline(edges))
         .groupBy(*READER, "offset")
         .agg(F.sum("change").alias("change"))
@@ -146,8 +145,8 @@ def _is_unread() -> Column:
     return position.isNull() | (F.col("record_offset") >= position)
 
 
-def _non_empty(ranges: DataFrame) -> DataFrame:
-    return ranges.where(F.col("from_offset") < F.col("until_offset"))
+def _distinct_ranges(ledger: DataFrame) -> DataFrame:
+    return ledger.where(F.col("from_offset") < F.col("until_offset")).distinct()
 
 
 def _coverage_kind(coverage: Column) -> Column:

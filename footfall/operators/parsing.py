@@ -5,6 +5,7 @@ leaves it out, ``"fail"`` stops the job, and ``"keep"`` keeps the row with null
 column ``reason``, which is null for sound lines.
 """
 
+from collections.abc import Callable
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
@@ -121,6 +122,11 @@ def timed_actions(lines: DataFrame, on_error: OnError = "drop") -> DataFrame:
     )
 
 
+def rejected_by(parser: Callable[[DataFrame, OnError], DataFrame], lines: DataFrame) -> DataFrame:
+    """The rows that a parser would drop, unchanged, with the ``reason``."""
+    return parser(lines, "keep").where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+
+
 def with_behavior(actions: DataFrame, behavior: str = REGISTER) -> DataFrame:
     """Keep the typed actions of one behavior."""
     return actions.where(F.col("behavior") == behavior)

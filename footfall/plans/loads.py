@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.folders import materialize, scratch_folder
 from footfall.functions.actions import ACTION_FIELDS
 from footfall.operators import audience, parsing, traffic
-from footfall.sinks.tables import Combine, UpsertTable, write_table
+from footfall.sinks.tables import Combine, UpsertTable, replace_partitions, write_table
 from footfall.sources.tables import ACCESS_LOG, ACTION_LOG
 
 log = logging.getLogger(__name__)
@@ -31,10 +31,9 @@ def load_user_actions(lines: DataFrame, path: str, strict: bool = False) -> Data
 
 
 def screen_access_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Write the lines that have a page to one table and the others to another; return the others."""
+    """Write the lines that have a page to one table and the rest to another; return the rest."""
     write_table(parsing.page_hits(lines).select(*lines.columns), accepted_path)
-    rejected = parsing.page_hits(lines, on_error="keep").where(F.col("reason").isNotNull())
-    return write_table(rejected.select(*lines.columns, "reason"), quarantine_path)
+    return write_table(parsing.rejected_by(parsing.page_hits, lines), quarantine_path)
 
 
 @dataclass(frozen=True)
@@ -51,20 +50,21 @@ def load_requests(
 ) -> RequestLoad:
     """Write well-formed access lines to a table with a folder per ``request_day``.
 
-    Spark replaces the days that the load writes and leaves the others. Lines are filed up to days
-    late, so when only some files are offered, name in ``only_days`` the days they cover in full.
+    A load replaces the days that it writes and leaves the others. Lines are filed up to days late,
+    so when only some files are offered, name in ``only_days`` the days that they cover in full.
     """
+    if only_days is not None and not only_days:
+        raise ValueError("only_days must name at least one day")
     offered, loaded = Observation(), Observation()
-    rows = parsing.requests(lines.observe(offered, F.count("*").alias("rows")))
-    if only_days is not None:
+    count = F.count("*").alias("rows")
+    rows = parsing.requests(lines.observe(offered, count))
+    if only_days:
         rows = rows.where(F.col("request_day").isin(*only_days))
     rows = rows.select("line_id", *parsing.REQUEST_COLUMNS)
-    writer = rows.observe(loaded, F.count("*").alias("rows")).write.partitionBy("request_day")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    table = replace_partitions(rows.observe(loaded, count), path, "request_day")
 
     left_out = offered.get["rows"] - loaded.get["rows"]
     log.info("loaded %d requests into %s, left out %d lines", loaded.get["rows"], path, left_out)
-    table = lines.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
     return RequestLoad(table, loaded.get["rows"], left_out)
 
 

@@ -1,12 +1,12 @@
-"""Parquet tables that are written in numbered batches, by one writer at a time.
+"""Parquet tables that are safe to write again, by one writer at a time.
 
-After a failure Spark offers a micro-batch again, and people run a load again. A batch is written
-to a hidden folder and renamed into place, and a number that is present is never written again, so
-each batch takes effect exactly once.
+After a failure Spark offers a micro-batch again, and people run a load again. Rows are written to a
+hidden folder and renamed into place, so readers never see half a write and a repeat doubles nothing.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.folders import Draft, Location
+from footfall.operators.joins import broadcast_if_small
 
 BATCH_PREFIX = "batch="
 
@@ -27,6 +28,26 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Write a folder per value of ``column``, in place of any it had, and return the whole table.
+
+    Unlike an overwrite, this destroys nothing. Superseded folders are kept under ``_replaced``,
+    where Parquet readers do not look, so a load of the wrong files can be undone.
+    """
+    table = Location(rows.sparkSession, path)
+    draft = Draft(table)
+    rows.write.mode("append").partitionBy(column).parquet(draft.path)
+    replaced = table / f"_replaced/{datetime.now(UTC):%Y-%m-%dT%H-%M-%S.%f}"
+    for name in draft.names():
+        if name.startswith(f"{column}="):
+            if (table / name).exists():
+                replaced.make_folder()
+                (table / name).move_to(replaced / name)
+            (draft / name).move_to(table / name)
+    draft.remove()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     """Exactly the columns of ``schema`` from the given folders; no rows if none is given."""
     fields = StructType.fromDDL(schema)
@@ -118,7 +139,7 @@ class BatchTable:
 
 
 class UpsertTable:
-    """A table with one row per key, where a batch costs only as much as the rows it changes.
+    """A table with one row per key, where a batch writes only the rows that it changes.
 
     Changed rows are appended, and reading keeps the newest row of each key. After
     ``compact_every`` batches they are folded into a snapshot, which bounds the work of a reader.
@@ -166,9 +187,10 @@ class UpsertTable:
     ) -> DataFrame:
         """``rows`` with each value combined with the stored value of the same key, if any.
 
-        ``within`` is a condition on the keys that all of ``rows`` meet; it narrows the scan.
+        Stored rows are looked up by key, or else by ``within``, a condition on the keys that all of
+        ``rows`` meet and that lets the scan skip files.
         """
-        stored = self.read() if within is None else self.read().where(within)
+        stored = self.read(rows.select(*self.keys)) if within is None else self.read().where(within)
         stored = stored.select(*self.keys, F.struct(*self.values).alias("_stored"))
         old = F.col("_stored")
         merged = {
@@ -177,15 +199,22 @@ class UpsertTable:
         }
         return rows.join(stored, self.keys, "left").withColumns(merged).drop("_stored")
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that occur in ``matching``.
+
+        ``matching`` holds some or all key columns. It is applied during the scan, so a lookup
+        shuffles only the rows that it finds.
+        """
         folded = self.snapshots.last_id()
         recent = [batch_id for batch_id in self.changes.batch_ids() if batch_id > folded]
         rows = self.changes.read_batches(*recent)
         if folded >= 0:
             snapshot = self.snapshots.read_batches(folded)
             rows = rows.unionByName(snapshot.select("*", _version(2 * folded + 1)))
-        if len(recent) + (folded >= 0) > 1:
+        parts = len(recent) + (folded >= 0)
+        if parts and matching is not None:
+            rows = rows.join(broadcast_if_small(matching), matching.columns, "left_semi")
+        if parts > 1:
             newest = (F.max_by(name, "_version").alias(name) for name in self.values)
             rows = rows.groupBy(*self.keys).agg(F.max("_version").alias("_version"), *newest)
         return rows.where(F.col("_version") % 2 == 1).select(*self.columns)

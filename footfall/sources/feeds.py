@@ -34,8 +34,8 @@ class Feed(ABC):
 
     def ticks(self, spark: SparkSession) -> DataFrame | None:
         """A stream of ``arrived_at`` values that no later record will precede."""
-        pulse = spark.readStream.format("rate").option("numPartitions", 1).load()
-        return stamp_arrival(pulse).select("arrived_at")
+        pulse = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        return stamp_arrival(pulse.load()).select("arrived_at")
 
     def with_ticks(
         self, spark: SparkSession, prepare: Callable[[DataFrame], DataFrame] | None = None

@@ -107,7 +107,7 @@ class UserSessions(StreamJob):
             (F.min("start_ms") - pause).alias("earliest"), (F.max("end_ms") + pause).alias("latest")
         )
         return (
-            reach.join(self.sessions.read(), "userid")
+            reach.join(self.sessions.read(matching=spans.select("userid")), "userid")
             .where((F.col("end_ms") >= F.col("earliest")) & (F.col("start_ms") <= F.col("latest")))
             .select(*self.sessions.columns)
         )

@@ -1,7 +1,9 @@
 """Jobs that land topic records in tables, each record exactly once across restarts."""
 
+from abc import abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,22 +61,25 @@ class TopicArchive(StreamJob):
 
 @dataclass(kw_only=True)
 class Router(StreamJob):
-    """Base of the jobs that store each record in the one table that its ``route`` names."""
+    """Base of the jobs that store each record in exactly one of several tables."""
 
-    schemas = {}
+    schemas: ClassVar[dict[str, str]]
+
+    @abstractmethod
+    def routes(self, records: DataFrame) -> dict[str, DataFrame]:
+        """The rows for each table."""
 
     @cached_property
     def tables(self) -> dict[str, BatchTable]:
         return {route: self.batch_table(route, schema) for route, schema in self.schemas.items()}
 
-    def store(self, routed: DataFrame) -> DataStreamWriter:
-        needed = dict.fromkeys(name for table in self.tables.values() for name in table.columns)
-        return routed.select("route", *needed).writeStream.foreachBatch(self._write_routes)
+    def writer(self, feed: Feed) -> DataStreamWriter:
+        return feed.records(self.spark).writeStream.foreachBatch(self._store)
 
-    def _write_routes(self, routed: DataFrame, batch_id: int) -> None:
-        with cached(routed):
-            for route, table in self.tables.items():
-                table.write(batch_id, routed.where(F.col("route") == route))
+    def _store(self, records: DataFrame, batch_id: int) -> None:
+        with cached(records):
+            for route, rows in self.routes(records).items():
+                self.tables[route].write(batch_id, rows)
 
 
 @dataclass(kw_only=True)
@@ -83,10 +88,11 @@ class ActionQuarantine(Router):
 
     schemas = {"actions": ACTION_SCHEMA, "quarantine": REJECTED_SCHEMA}
 
-    def writer(self, feed: Feed) -> DataStreamWriter:
-        route = F.when(F.col("reason").isNull(), "actions").otherwise("quarantine")
-        checked = parsing.user_actions(feed.records(self.spark), "keep")
-        return self.store(checked.withColumn("route", route))
+    def routes(self, records: DataFrame) -> dict[str, DataFrame]:
+        return {
+            "actions": parsing.user_actions(records),
+            "quarantine": parsing.rejected_by(parsing.user_actions, records),
+        }
 
     def result(self) -> DataFrame:
         return self.tables["quarantine"].read().drop("arrived_at")
@@ -98,14 +104,13 @@ class SharedTopicSplit(Router):
 
     schemas = {"action": ACTION_SCHEMA, "access": HIT_SCHEMA, "rejected": TOPIC_SCHEMA}
 
-    def writer(self, feed: Feed) -> DataStreamWriter:
-        parsed = parsing.page_hits(parsing.user_actions(feed.records(self.spark), "keep"), "keep")
-        route = (
-            F.when(F.col("timestamp").isNotNull(), "action")
-            .when(F.col("page").isNotNull(), "access")
-            .otherwise("rejected")
-        )
-        return self.store(parsed.withColumn("route", route))
+    def routes(self, records: DataFrame) -> dict[str, DataFrame]:
+        others = parsing.rejected_by(parsing.user_actions, records).drop("reason")
+        return {
+            "action": parsing.user_actions(records),
+            "access": parsing.page_hits(others),
+            "rejected": parsing.rejected_by(parsing.page_hits, others),
+        }
 
     def result(self) -> DataFrame:
         """How many records of each partition each table holds."""

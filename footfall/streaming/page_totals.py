@@ -16,7 +16,9 @@ from footfall.operators import offsets
 from footfall.operators.offsets import PARTITION
 from footfall.operators.pages import BATCH_SECONDS, leading_pages, page_counts
 from footfall.operators.parsing import page_hits
+from footfall.operators.ranking import most
 from footfall.operators.sketches import frequent_items
+from footfall.sinks.console import report
 from footfall.sources.feeds import Feed
 from footfall.sources.recordings import Recording
 from footfall.sources.tables import ACCESS_LOG, ACCESS_TOPIC, LEDGER_SCHEMA
@@ -189,6 +191,7 @@ class ExpiringPageTotals(StreamJob):
     def runs(self) -> DataFrame:
         """The runs that the job holds now, with their times in epoch microseconds."""
         state = self.spark.read.format("statestore").load(self.path("checkpoint"))
+        # In the state, a value is named after its aggregate function.
         return state.select(
             "key.page",
             F.col("value.count").alias("hits"),
@@ -250,6 +253,8 @@ class HeavyPages(StreamJob):
             summary = frequent_items(together, "page", "hits", self.counters)
             self.summaries.write(batch_id, summary, note={"total_hits": total})
         self.summaries.retire(before=batch_id - 1)
+        if self.echo:
+            report("Heavy pages", self.result().orderBy(*most("estimated_hits", "page")))
 
     def _total_after(self, batch_id: int) -> int:
         return self.summaries.note(batch_id).get("total_hits", 0)

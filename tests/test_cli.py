@@ -5,7 +5,7 @@ import pytest
 from footfall import catalog, cli
 from footfall.sinks.console import report
 from footfall.sources.tables import ACCESS_LOG, ACCESS_TOPIC, ACTION_LOG, ACTION_SOCKET
-from tests.support import T0, access_line, action_line, at, frame, write_site
+from tests.support import T0, access_line, action_line, at, frame, records, write_site
 
 
 @pytest.fixture
@@ -70,6 +70,13 @@ def test_a_recording_stands_in_for_a_live_feed(footfall, tmp_path):
     assert printed[2:] == [f"{T0 + 4 * n}\t{T0 + 4 * n + 4}\t{(1, 0, 1)[n]}" for n in range(3)]
 
 
+def test_a_jobs_result_can_be_read_later(footfall, tmp_path):
+    site = write_site(tmp_path, access_topic=records([(0, access_line())] * 2))
+    job = ("page-totals", "--folder", tmp_path / "job", "--partitions", 1)
+    footfall("stream", *job, "--recording", ACCESS_TOPIC.path(site))
+    assert footfall("result", *job)[1:] == ["page\thits", "a.jsp\t2"]
+
+
 @pytest.mark.parametrize(
     "words",
     [

@@ -18,6 +18,8 @@ def test_a_rerun_replaces_its_days_and_leaves_the_others(spark, tmp_path):
     assert rows_of(table, "request_day", "path") == [(day(0), "/a"), (day(1), "/c")]
     table = load([access_line("/late"), access_line("/d", 86_400)], only_days=[day(1)]).table
     assert rows_of(table, "request_day", "path") == [(day(0), "/a"), (day(1), "/d")]
+    superseded = map(str, tmp_path.glob("_replaced/*/request_day=*/*.parquet"))
+    assert rows_of(spark.read.parquet(*superseded), "path") == [("/b",), ("/c",)]
 
 
 def test_every_line_is_either_accepted_or_quarantined(spark, awkward, tmp_path):

@@ -111,10 +111,10 @@ def test_few_similar_profiles_each_get_their_own_segment(spark, tastes):
 
 
 def test_profiles_keep_a_bounded_width_without_losing_views(spark):
-    views = spark.range(1_500).select(F.lit("1").alias("userid"), F.hex("id").alias("plate"))
-    (user,) = segments.section_profiles(views).collect()
-    assert len(user.profile) == segments.NAMED_SECTIONS + segments.SPARE_DIMENSIONS
-    assert (user.views, sum(user.profile)) == (1_500, pytest.approx(1))
+    views = spark.range(9_000).select(F.lit("1").alias("userid"), F.hex("id").alias("plate"))
+    ((_, total, (size, indices, shares)),) = segments.section_profiles(views).collect()
+    assert max(indices) < size == segments.NAMED_SECTIONS + segments.SPARE_DIMENSIONS
+    assert (total, sum(shares)) == (9_000, pytest.approx(1))
 
 
 def test_recommendations_serve_more_users_than_popularity(spark, sample_site):
