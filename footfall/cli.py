@@ -157,7 +157,7 @@ def _group(commands, name: str, run):
 
 
 def _command(commands, name: str, run, subject=None, /, **positionals: str):
-    """A command that calls ``run``, described by the docstring of ``subject`` or else of ``run``."""
+    """A command that calls ``run``, described by the docstring of ``subject`` or of ``run``."""
     documented = subject or run
     description = inspect.getdoc(documented).replace("``", "")
     command = commands.add_parser(name, help=catalog.summary(documented), description=description)

@@ -7,6 +7,6 @@ from footfall.functions.clock import DAY
 
 
 def holdout_start(log: DataFrame, days: int = 7) -> int | None:
-    """Midnight UTC, in epoch seconds, that begins a log's last ``days`` file days; None if empty."""
+    """The epoch second at which a log's last ``days`` file days begin; None for an empty log."""
     last_day = log.agg(F.unix_date(F.max("file_day"))).first()[0]
     return None if last_day is None else (last_day - days + 1) * DAY

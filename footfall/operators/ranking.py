@@ -22,9 +22,10 @@ def top_k(rows: DataFrame, k: int, order: Sequence[Column], per: Sequence[str] =
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    if not per:
-        rows = rows.orderBy(*order).limit(k)
     others = [name for name in rows.columns if name not in per]
+    if not per:
+        leaders = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+        return leaders.select((F.monotonically_increasing_id() + 1).alias("rank"), *others)
     return (
         rows.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
         .where(F.col("rank") <= k)

@@ -1,9 +1,9 @@
 """Summaries of fixed size that can be merged: distinct counts and frequent items."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.ranking import most, top_k
+from footfall.operators.ranking import most
 
 # 2**14 HyperLogLog registers: 16 KB at most, with a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -27,10 +27,13 @@ def frequent_items(counts: DataFrame, item: str, measure: str, counters: int) ->
     al., "Mergeable Summaries", 2012).
     """
     merged = counts.groupBy(item).agg(F.sum(measure).alias(measure))
-    first_left_out = F.when(F.col("rank") > counters, F.col(measure)).otherwise(0)
-    discount = F.max(first_left_out).over(Window.partitionBy())
+    # If there is an item too many, its count is taken off all the others.
+    discount = F.when(F.count("*") > counters, F.min(measure)).otherwise(0)
     return (
-        top_k(merged, counters + 1, most(measure, item))
-        .select(item, (F.col(measure) - discount).alias(measure))
+        merged.orderBy(*most(measure, item))
+        .limit(counters + 1)
+        .agg(F.collect_list(F.struct(item, measure)).alias("items"), discount.alias("discount"))
+        .select(F.inline("items"), "discount")
+        .select(item, (F.col(measure) - F.col("discount")).alias(measure))
         .where(F.col(measure) > 0)
     )

@@ -19,6 +19,7 @@ def folder_top_pages(requests: DataFrame, k: int = 2) -> DataFrame:
         requests.groupBy("path")
         .agg(F.count("*").alias("hits"))
         .select(folder_of(path).alias("folder"), last_segment(path).alias("page_name"), "hits")
+        # Known not to be null, the join key adds no filter, and both sides share one scan.
         .fillna("", "folder")
     )
     totals = counts.groupBy("folder").agg(F.sum("hits").alias("folder_hits"))

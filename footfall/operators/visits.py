@@ -117,11 +117,9 @@ def funnel(
         reached = stages[name] = tries.groupBy(*VISIT).agg(F.min("position").alias("reached_at"))
 
     visit_day = utc_day(F.col("session_start")).alias("visit_day")
-    return (
-        union_all(rows.select(visit_day, F.lit(name).alias("stage")) for name, rows in stages.items())
-        .groupBy("visit_day")
-        .agg(*(F.count_if(F.col("stage") == name).alias(name) for name in stages))
-    )
+    passed = (rows.select(visit_day, F.lit(name).alias("stage")) for name, rows in stages.items())
+    counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
+    return union_all(passed).groupBy("visit_day").agg(*counts)
 
 
 def _position() -> Column:

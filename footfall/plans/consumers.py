@@ -16,7 +16,7 @@ PAGE_TOTALS_GROUP = "page_totals"
 
 
 class Consumer:
-    """Delivers a group's unread records to ``folder/delivered`` and commits to ``folder/ledger``."""
+    """Delivers one group's unread records. ``folder`` holds the deliveries and the ledger."""
 
     def __init__(self, spark: SparkSession, folder: str, group: str):
         self.group = group

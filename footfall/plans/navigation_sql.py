@@ -37,8 +37,8 @@ steps AS (
            min(place) FILTER (path = '/account/signup.jsp' AND place > home) AS form_at,
            max(place) FILTER (path = '/account/welcome.jsp') AS welcome_at
     FROM home GROUP BY host, visit)
-SELECT visit_day, count(*) AS visits, count(home_at) AS reached_home, count(form_at) AS reached_form,
-       count(*) FILTER (welcome_at > form_at) AS reached_welcome
+SELECT visit_day, count(*) AS visits, count(home_at) AS reached_home,
+       count(form_at) AS reached_form, count(*) FILTER (welcome_at > form_at) AS reached_welcome
 FROM steps
 GROUP BY visit_day
 """

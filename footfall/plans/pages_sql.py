@@ -41,7 +41,8 @@ WITH batches AS (SELECT DISTINCT {interval_start(2)} AS batch_start FROM access_
 boards AS (
     SELECT b.batch_start, min({{'deficit': -total_hits, 'page': page}}, 2) AS leaders
     FROM batches b JOIN ({PAGE_TOTAL_HISTORY}) h
-      ON b.batch_start >= h.batch_start AND b.batch_start < coalesce(next_batch_start, 1::BIGINT << 62)
+      ON b.batch_start >= h.batch_start
+     AND b.batch_start < coalesce(next_batch_start, 1::BIGINT << 62)
     GROUP BY ALL)
 SELECT batch_start, rank, leaders[rank].page AS page, -leaders[rank].deficit AS hits
 FROM (SELECT *, generate_subscripts(leaders, 1) AS rank FROM boards)

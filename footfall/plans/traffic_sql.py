@@ -51,7 +51,8 @@ WITH r AS {_REQUESTS},
 heavy AS (
     SELECT host, window_start, count(*) AS n
     FROM {in_windows("r", "request_time")} GROUP BY ALL HAVING n >= 10)
-SELECT host, max(n) AS peak_requests, first(window_start ORDER BY n DESC, window_start) AS peak_start,
+SELECT host, max(n) AS peak_requests,
+       first(window_start ORDER BY n DESC, window_start) AS peak_start,
        count(*) AS heavy_windows, any_value(requests) AS requests
 FROM heavy JOIN (SELECT host, count(*) AS requests FROM r GROUP BY host) USING (host)
 GROUP BY host

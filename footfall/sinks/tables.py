@@ -1,7 +1,7 @@
 """Parquet tables that are safe to write again, by one writer at a time.
 
 After a failure Spark offers a micro-batch again, and people run a load again. Rows are written to a
-hidden folder and renamed into place, so readers never see half a write and a repeat doubles nothing.
+hidden folder and renamed into place, so readers never see half a write and nothing is doubled.
 """
 
 import json

@@ -70,13 +70,14 @@ class TopicFeed(Feed):
     A record arrives when its micro-batch starts, so a backlog counts as arriving all at once and no
     record is ever late. With ``broker_time_slack``, ``arrived_at`` is the record's Kafka timestamp
     instead, time moves only with the records, and windows wait that many seconds for partitions
-    that lag. ``options`` go to Spark's Kafka source, whose connector must be on the class path.
+    that lag. ``options`` go to the ``connector``, which must be on Spark's class path.
     """
 
     brokers: str
     topics: Sequence[str] | str
     broker_time_slack: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def reader_options(self) -> dict[str, str]:
         topics = self.topics if isinstance(self.topics, str) else ",".join(self.topics)
@@ -88,7 +89,7 @@ class TopicFeed(Feed):
         }
 
     def records(self, spark: SparkSession) -> DataFrame:
-        source = spark.readStream.format("kafka").options(**self.reader_options()).load()
+        source = spark.readStream.format(self.connector).options(**self.reader_options()).load()
         records = topic_records(source)
         return stamp_arrival(records) if self.broker_time_slack is None else records
 

@@ -174,7 +174,7 @@ class ExpiringPageTotals(StreamJob):
     closes_windows = False
 
     def settings(self) -> dict[str, str]:
-        # Each task joins its own hits into runs first, so a popular page is not shuffled hit by hit.
+        # Each task joins its hits into runs first, so a popular page is not shuffled hit by hit.
         merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
         return super().settings() | {merge_early: "true"}
 

@@ -28,7 +28,8 @@ WITH hits AS (
     FROM {pages("access_topic")}),
 last_runs AS (
     SELECT * FROM hits
-    QUALIFY micros >= max(micros) FILTER (pause IS NULL OR pause > 600000000) OVER (PARTITION BY page))
+    QUALIFY micros >= max(micros) FILTER (pause IS NULL OR pause > 600000000)
+                      OVER (PARTITION BY page))
 SELECT page, count(*) AS hits, floor(min(micros) / 1000)::BIGINT AS first_ms,
        floor(max(micros) / 1000)::BIGINT AS last_ms
 FROM last_runs

@@ -5,7 +5,7 @@ All lines are made up for the tests, and the corrupted ones are corrupted on pur
 
 import random
 
-from tests.support import T0, access_line, action_line, at, day
+from tests.support import access_line, action_line, at, day
 
 TARGETS = [
     *["/portal/index.jsp"] * 4,

@@ -63,7 +63,8 @@ def test_load_commands_write_their_target(footfall, awkward, tmp_path, command,
 
 
 def test_a_recording_stands_in_for_a_live_feed(footfall, tmp_path):
-    site = write_site(tmp_path, action_socket=[(at(0), "d x u p c register"), (at(9), action_line())])
+    lines = [(at(0), "d x u p c register"), (at(9), action_line())]
+    site = write_site(tmp_path, action_socket=lines)
     recording = ("--recording", ACTION_SOCKET.path(site))
     printed = footfall("stream", "registration-windows", *recording, "--windows", 4, "--no-typed")
     assert printed[0] == "Registrations in the last 4 seconds"

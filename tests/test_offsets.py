@@ -24,7 +24,7 @@ def test_range_join_equals_nested_loops_for_ranges_of_any_length(spark):
     for bits in [0, 3, 6, 11, 12, 13, 24, 40] * 4:
         start = draw.randint(-(2**bits), 2**bits)
         ranges.append((draw.randrange(2), start, start + 2**bits + draw.choice([-1, 0, 1])))
-    edges = {edge for _, start, until in ranges[1:] for edge in (start - 1, start, until - 1, until)}
+    edges = {edge for _, low, high in ranges[1:] for edge in (low - 1, low, high - 1, high)}
     points = [(key, point) for key in range(3) for point in edges]
 
     joined = range_join(

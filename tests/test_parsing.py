@@ -41,7 +41,7 @@ SOUND_REGISTRATIONS = [
 ]
 OTHER_ACTIONS = ["d 1 u p c Register", "d 1 u p c register\r", "d 1  u p c register"]
 UNTIMED_REGISTRATIONS = [
-    f"d {time} u p c register" for time in ("x", "", "1.5", "9223372036854775808", "\t1", "1\n", "١")
+    f"d {time} u p c register" for time in ("x", "", "1.5", 2**63, "\t1", "1\n", "١")
 ]
 SHORT_ACTIONS = {None: "null_line", "": "too_few_tokens", "d 1 u p c ": "too_few_tokens"}
 

@@ -45,7 +45,7 @@ def test_report_scans_once_in_the_jvm_and_stays_parallel(spark, awkward, final_p
 
 
 def test_top_pages_are_counted_before_the_shuffle_and_never_sorted(spark, tmp_path, final_plan):
-    (tmp_path / "log").write_text('h "GET /a HTTP/1.1"\n')
+    (tmp_path / "log").write_text("".join(f'h "GET /{page} HTTP/1.1"\n' for page in "abc"))
     plan = final_plan(pages.file_top_pages(spark, str(tmp_path)))
     assert plan.count("Exchange") == 1
     assert "partial_count" in plan and "TakeOrderedAndProject" in plan

@@ -1,4 +1,4 @@
-"""Streaming jobs give the result of an unbroken run after a crash, a repeated batch and restarts."""
+"""Streaming jobs give the result of an unbroken run despite restarts and a repeated batch."""
 
 import pytest
 

@@ -30,7 +30,8 @@ def test_kafka_rows_become_topic_records(spark):
     source = frame(
         spark,
         [(b"k", "é".encode() + b"\xff", "t", 3, 2**40, at(0)), (None, None, "t", 4, 0, at(0))],
-        "key binary, value binary, topic string, partition int32, offset bigint, timestamp timestamp",
+        "key binary, value binary, topic string, partition int32, offset bigint, "
+        "timestamp timestamp",
     )
     found = topic_records(source)
     assert found.dtypes == frame(spark, [], TOPIC_SCHEMA).dtypes

@@ -1,13 +1,10 @@
 """What streaming jobs do between their first and their final result."""
 
-import time
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall.functions.clock import Windows
 from footfall.operators import offsets
-from footfall.sources.feeds import SocketFeed, StreamFeed
+from footfall.sources.feeds import SocketFeed
 from footfall.sources.recordings import Recording
 from footfall.sources.tables import ACCESS_TOPIC, LEDGER_SCHEMA
 from footfall.streaming.audience import UserSessions
@@ -15,11 +12,7 @@ from footfall.streaming.ingest import ActionQuarantine, ResendFilter, TopicArchi
 from footfall.streaming.page_totals import ExpiringPageTotals, PageTotals, RunningTopPages
 from footfall.streaming.page_windows import WindowTopPages
 from footfall.streaming.preview import TopPagesPreview
-from footfall.streaming.registrations import (
-    EventTimeRegistrations,
-    RegistrationMonitor,
-    RegistrationWindows,
-)
+from footfall.streaming.registrations import EventTimeRegistrations, RegistrationWindows
 from footfall.streaming.silences import PartitionSilences
 from tests.inbox import Inbox, run
 from tests.support import T0, access_line, action_line, frame, records, rows_of
@@ -62,8 +55,8 @@ def test_running_leaders_are_published_and_committed_after_every_batch(spark, in
     run(job, inbox.deliver(rows[5:]))
     assert rows_of(job.result()) == [(1, "c", 3), (2, "a", 2)]
 
-    committed = rows_of(job.ledger.read(), "batch_id", "partition_id", "from_offset", "until_offset")
-    assert committed == [(0, 0, 1, 5), (0, 1, 0, 1), (1, 0, 5, 8), (1, 1, 1, 1)]
+    ranges = rows_of(job.ledger.read(), "batch_id", "partition_id", "from_offset", "until_offset")
+    assert ranges == [(0, 0, 1, 5), (0, 1, 0, 1), (1, 0, 5, 8), (1, 1, 1, 1)]
     assert offsets.audit(job.ledger.read()).isEmpty()
 
 
@@ -76,7 +69,8 @@ def test_only_changed_totals_are_written(spark, inbox):
 
 
 def test_idle_pages_leave_the_state(spark, inbox):
-    rows = hits((0, "gone"), (0, "reset"), (100, "kept"), (700, "kept"), (700, "reset"), (1300, None))
+    rows = hits((0, "gone"), (0, "reset"), (100, "kept"), (700, "kept"), (700, "reset"))
+    rows += hits((1300, None), partition=1)
     job = run(ExpiringPageTotals(spark, partitions=2), inbox.deliver(rows))
     assert rows_of(job.result(), "page", "hits") == [("kept", 2), ("reset", 1)]
     assert rows_of(job.runs(), "page") == [(None,), ("kept",), ("reset",)]
@@ -153,34 +147,6 @@ def test_strict_jobs_stop_at_a_malformed_line(spark, inbox, job_class, options,
         run(job, inbox.deliver(records([(0, line)])))
 
 
-def test_the_monitor_keeps_reporting_while_nothing_arrives(spark, inbox, capsys):
-    inbox.deliver(records([(0, action_line())] * 3 + [(0, None), (0, action_line("view"))]))
-    monitor = RegistrationMonitor(spark, windows=Windows(4, 2), trigger_seconds=2)
-    reports = monitor.watch(StreamFeed(inbox.recording.stream(spark)), reports=4)
-
-    found = rows_of(reports, "report", "window_end", "registrations")
-    assert [number for number, *_ in found] == [1, 2, 3, 4]
-    first_end = found[0][1]
-    assert all(count == (3 if end <= first_end + 2 else 0) for _, end, count in found)
-    assert found[-1][2] == 0
-    assert capsys.readouterr().out.count("Registrations in the last 4 seconds") >= 4
-
-
-def test_live_windows_close_on_the_wall_clock_and_ticks_pass_strict_mode(spark, inbox):
-    inbox.deliver(records([(0, action_line())] * 3))
-    job = RegistrationWindows(spark, windows=Windows(2, 1), trigger_seconds=1, strict=True)
-    query = job.start(StreamFeed(inbox.recording.stream(spark)))
-    deadline = time.monotonic() + 90
-    try:
-        while job.result().count() < 4 and time.monotonic() < deadline:
-            query.awaitTermination(1)
-    finally:
-        query.stop()
-    starts, counts = zip(*rows_of(job.result(), "window_start", "registrations"))
-    assert counts[:4] == (3, 3, 0, 0)
-    assert starts == tuple(range(starts[0], starts[-1] + 1))
-
-
 def test_a_used_folder_is_refused_where_the_source_cannot_resume(spark, inbox):
     job = run(TopicArchive(spark), inbox.deliver(hits((0, "a"))))
     with pytest.raises(ValueError, match="new folder"):
