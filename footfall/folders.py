@@ -64,7 +64,7 @@ class Location:
 
 
 class Draft(Location):
-    """A hidden folder that this run fills and then publishes under its real name.
+    """A hidden folder that this run fills, and removes again unless it gets published.
 
     Only a draft can be removed, so nothing that the library did not create is ever deleted.
     """
@@ -72,11 +72,20 @@ class Draft(Location):
     def __init__(self, parent: Location):
         super().__init__(parent.spark, f"{parent.path}/_drafts/{uuid.uuid4().hex}")
         self.make_folder()
+        self._published = False
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *error) -> None:
+        if not self._published:
+            self.remove()
 
     def publish(self, target: Location) -> None:
         """Make the whole content appear at ``target`` in one step."""
         self.move_to(target)
         self.path, self._path = target.path, target._path
+        self._published = True
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -3,15 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common Log Format with single spaces and a time from 1970 to 2099. More fields may follow.
+from footfall.functions.clock import DAY, HOUR, MINUTE
+
+# Common Log Format with single spaces and a real time from 1970 to 2099. More fields may follow.
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+LEAP_YEAR = r"\d\d(?:[02468][048]|[13579][26])"
+NO_SUCH_DATE = rf"31/(?:Feb|Apr|Jun|Sep|Nov)|30/Feb|29/Feb/(?!{LEAP_YEAR})"
+LOG_DATE = rf"(?!{NO_SUCH_DATE})(?:0[1-9]|[12]\d|3[01])/(?:{'|'.join(MONTHS)})/(?:19[7-9]|20\d)\d"
+LOG_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+LOG_ZONE = r"[+-](?:0\d|1[0-4])[0-5]\d"
+WORD = r'[^ "]++'
 LOG_LINE_PATTERN = (
-    r'^[^ "]++ [^ "]++ [^ "]++ '
-    r"\[\d\d/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/(?:19[7-9]\d|20\d\d)"
-    r":(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-](?:0\d|1[0-4])[0-5]\d\] "
-    r'"[^ "]++ [^ "]++ [^ "]++" '
+    rf"^{WORD} {WORD} {WORD} \[{LOG_DATE}:{LOG_CLOCK} {LOG_ZONE}\] "
+    rf'"{WORD} {WORD} {WORD}" '
     r"\d{3} (?:-|\d{1,12})(?: |\z)"
 )
-LOG_TIME_FORMAT = "'['dd/MMM/yyyy:HH:mm:ss xx']'"
 
 
 def inner_text(pieces: Column, separator: str) -> Column:
@@ -38,9 +44,21 @@ def path_of(target: Column) -> Column:
     return F.substring_index(F.substring_index(target, "?", 1), ";", 1)
 
 
-def log_time(text: Column) -> Column:
-    """A bracketed log time in epoch seconds; null for a date that does not exist."""
-    return F.unix_seconds(F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)))
+def log_time(time: Column, zone: Column) -> Column:
+    """The fields ``[05/Feb/2025:17:15:02`` and ``+0800]`` of a well-formed line in epoch seconds.
+
+    Their parts stand at fixed bytes, and reading these is much cheaper than ``to_timestamp``.
+    """
+
+    def part(field: Column, start: int, length: int) -> Column:
+        return F.substring(field.cast("binary"), start, length).cast("string")
+
+    day, hour, minute, second = (part(time, start, 2).cast("int") for start in (2, 14, 17, 20))
+    month = F.find_in_set(part(time, 5, 3), F.lit(",".join(MONTHS)))
+    days = F.unix_date(F.make_date(part(time, 9, 4).cast("int"), month, day)).cast("long")
+    offset = part(zone, 1, 5).cast("int")
+    offset_hours, offset_minutes = (offset / 100).cast("int"), offset % 100
+    return days * DAY + (hour - offset_hours) * HOUR + (minute - offset_minutes) * MINUTE + second
 
 
 def unless_dash(field: Column) -> Column:

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from footfall.models.holdout import holdout_start
 from footfall.operators import visits
-from footfall.operators.ranking import most, top_k
+from footfall.operators.ranking import top_k_with_total
 from footfall.sources.tables import ACCESS_LOG
 
 
 def likely_successors(moves: DataFrame, k: int = 3) -> DataFrame:
     """Each path's ``k`` most frequent successors, with their probability."""
     counts = visits.move_counts(moves)
-    best = top_k(counts, k, most("moves", "to_path"), per=["from_path"])
-    return visits.with_move_share(best, counts).select(
-        "from_path", "rank", "to_path", F.col("move_share").alias("probability")
-    )
+    best = top_k_with_total(counts, k, "moves", "to_path", per=["from_path"], total="leaving")
+    probability = (F.col("moves") / F.col("leaving")).alias("probability")
+    return best.select("from_path", "rank", "to_path", probability)
 
 
 def hit_rate(successors: DataFrame, moves: DataFrame) -> DataFrame:

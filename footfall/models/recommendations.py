@@ -13,7 +13,7 @@ from footfall.folders import materialize
 from footfall.functions.actions import VIEW, is_known
 from footfall.models.holdout import holdout_start
 from footfall.operators import parsing
-from footfall.operators.joins import broadcast_if_small
+from footfall.operators.joins import broadcast_if_small, with_group_values
 from footfall.operators.ranking import most, rank_all, top_k
 from footfall.sources.tables import ACTION_LOG
 
@@ -28,7 +28,7 @@ def recommend(views: DataFrame, k: int = 10) -> DataFrame:
     """For each user in ``views``, the ``k`` best pages that others viewed and they did not."""
     # A page may be logged under several sections; each reader votes once for where it belongs.
     seen = materialize(views.groupBy("userid", "pageid").agg(F.min("plate").alias("plate")))
-    shelves = broadcast_if_small(materialize(_shelves(seen)))
+    shelves = broadcast_if_small(_shelves(seen))
 
     read = F.col("count")
     depth = read + k
@@ -64,8 +64,7 @@ def _shelves(seen: DataFrame) -> DataFrame:
         .withColumnRenamed("col", "shelf")
     )
     ranked = rank_all(pages, [F.asc("shelf"), *most("readers", "pageid")])
-    totals = ranked.groupBy("shelf").agg(F.min("rank").alias("top"), F.sum("readers").alias("all"))
-    return ranked.join(totals, "shelf").select(
+    return with_group_values(ranked, ["shelf"], top=F.min("rank"), all=F.sum("readers")).select(
         "shelf",
         (F.col("rank") - F.col("top") + 1).alias("place"),
         "pageid",

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from footfall.folders import checkpointed, materialize
 from footfall.operators.joins import is_small
 
-# A breadth-first search takes this many single steps before it tries longer strides.
-SINGLE_STEPS = 5
+# Doubling a search's stride costs about three steps, which pays only once a graph has proved deep.
+SINGLE_STEPS = 16
 # Longer strides may take this many rows, or as many as the graph has edges if that is more.
 ROUTE_BUDGET = 2_000_000
 
@@ -30,11 +30,9 @@ def page_rank(
     leaving = _edges_leaving(nodes)
     size = max(nodes.count(), 1)
     nothing = nodes.select("node", F.lit(0.0).alias("inflow"))
-    # A score is the node's own inflow plus an even part of all score that followed no edge.
-    inflows, even_part = nothing, 1 / size
+    scores = nodes.select("node", F.lit(1 / size).alias("score"))
     for _ in range(iterations):
-        carried = damping * (F.col("inflow") + even_part) * F.col("share")
-        sent = leaving(edges, inflows).select("target", carried)
+        sent = leaving(edges, scores).select("target", damping * F.col("score") * F.col("share"))
         flow = Observation()
         inflows = checkpointed(
             nothing.union(sent)
@@ -42,8 +40,10 @@ def page_rank(
             .agg(F.sum("inflow").alias("inflow"))
             .observe(flow, F.sum("inflow").alias("total"))
         )
+        # All score that followed no edge is shared out evenly.
         even_part = (1 - (flow.get["total"] or 0.0)) / size
-    return inflows.select("node", (F.col("inflow") + even_part).alias("score"))
+        scores = inflows.select("node", (F.col("inflow") + even_part).alias("score"))
+    return scores
 
 
 def distances(

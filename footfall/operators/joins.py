@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.folders import materialize
+
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
 BITS_PER_LEVEL = 6
@@ -32,6 +34,16 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
+def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates of its group to every row. Reads ``rows`` twice; keys must not be null.
+
+    A window would bring each group into one task. Here the aggregates are stored and joined back,
+    by broadcast or else by a plain shuffle join, in which Spark splits a group that is too large.
+    """
+    groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return rows.join(broadcast_if_small(materialize(groups)), list(keys))
+
+
 def range_join(
     points: DataFrame, ranges: DataFrame, on: Sequence[str], point: str, start: str, until: str
 ) -> DataFrame:

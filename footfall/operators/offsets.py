@@ -6,13 +6,13 @@ position in a partition is its greatest ``until_offset`` there.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.folders import materialize
 from footfall.operators.joins import broadcast_if_small, range_join
 from footfall.operators.ranking import rank_all
-from footfall.operators.sequences import chain_spans
+from footfall.operators.sequences import accumulate, chain_spans
 
 PARTITION = ["topic", "partition_id"]
 RECORD = [*PARTITION, "record_offset"]
@@ -121,18 +121,17 @@ def audit(ledger: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .where(F.col("change") != 0)
     )
-    in_order = Window.partitionBy(*READER).orderBy("offset")
-    coverage = F.col("coverage")
-    return (
-        changes.withColumn("coverage", F.sum("change").over(in_order))
+    coverage = F.col("running_total")
+    turns = (
+        accumulate(materialize(changes), READER, "offset", "change")
         .where(_coverage_kind(coverage) != _coverage_kind(coverage - F.col("change")))
-        .select(
-            *READER,
-            F.col("offset").alias("from_offset"),
-            F.lead("offset").over(in_order).alias("until_offset"),
-            _coverage_kind(coverage).alias("kind"),
-        )
-        .where((F.col("kind") != "sound") & F.col("until_offset").isNotNull())
+        .select(*READER, "offset", "change", _coverage_kind(coverage).alias("kind"))
+    )
+    return (
+        accumulate(materialize(turns), READER, "offset", "change")
+        .where((F.col("kind") != "sound") & F.col("next_position").isNotNull())
+        .withColumnsRenamed({"offset": "from_offset", "next_position": "until_offset"})
+        .select(*READER, "from_offset", "until_offset", "kind")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, interval_start
-from footfall.operators.ranking import most, rank_all, running_top_k, top_k
+from footfall.operators.ranking import most, rank_all, running_top_k, top_k, top_k_with_total
 
 BATCH_SECONDS = 2
 
@@ -38,14 +38,8 @@ def rank_pages(hits: DataFrame) -> DataFrame:
 
 def top_pages_with_share(hits: DataFrame, k: int, per: Sequence[str]) -> DataFrame:
     """``top_pages`` of each group, with ``hit_share``: the page's part of the group's hits."""
-    counts = page_counts(hits, per)
-    totals = counts.groupBy(*per).agg(F.sum("hits").alias("all_hits"))
-    return (
-        leading_pages(counts, k, per)
-        .join(totals, list(per))
-        .withColumn("hit_share", F.col("hits") / F.col("all_hits"))
-        .drop("all_hits")
-    )
+    leaders = top_k_with_total(page_counts(hits, per), k, "hits", "page", per, total="all_hits")
+    return leaders.withColumn("hit_share", F.col("hits") / F.col("all_hits")).drop("all_hits")
 
 
 def total_history(hits: DataFrame) -> DataFrame:

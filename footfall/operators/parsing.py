@@ -76,7 +76,7 @@ def requests(lines: DataFrame) -> DataFrame:
     host, _, user, time, zone, method, target, protocol, status, size = (
         F.get("_fields", position) for position in range(10)
     )
-    rows = _computed_once(rows, "request_time", access.log_time(F.concat_ws(" ", time, zone)))
+    rows = rows.withColumn("request_time", access.log_time(time, zone))
     fields = {
         "host": host,
         "remote_user": access.unless_dash(user),
@@ -88,7 +88,7 @@ def requests(lines: DataFrame) -> DataFrame:
         "status": status.cast("int"),
         "response_bytes": access.unless_dash(size).cast("long"),
     }
-    return rows.where(F.col("request_time").isNotNull()).withColumns(fields).drop("_fields")
+    return rows.withColumns(fields).drop("_fields")
 
 
 def action_tokens(lines: DataFrame, on_error: OnError = "drop") -> DataFrame:

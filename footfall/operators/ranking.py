@@ -33,6 +33,16 @@ def top_k(rows: DataFrame, k: int, order: Sequence[Column], per: Sequence[str] =
     )
 
 
+def top_k_with_total(
+    counts: DataFrame, k: int, measure: str, then: str, per: Sequence[str], total: str
+) -> DataFrame:
+    """The ``k`` rows of each group with the most ``measure``, beside the group's ``total``."""
+    totals = counts.groupBy(F.struct(*per).alias("_group")).agg(F.sum(measure).alias(total))
+    leaders = top_k(counts, k, most(measure, then), per)
+    # A struct is never null, so the join adds no filters and both sides share one scan.
+    return leaders.join(totals, F.struct(*per) == F.col("_group")).drop("_group")
+
+
 def rank_all(rows: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows from 1 in a total order, without passing them through one task.
 

@@ -15,6 +15,7 @@ from footfall.operators.joins import union_all
 BUSY_KEY_ROWS = 10_000
 MOST_BUSY_KEYS = 10_000
 SAMPLED_ROWS_OF_BUSY_KEY = 50
+POSITION_BLOCK = 2**20
 TIE_BLOCK_BITS = 14
 TIME_BLOCK_SECONDS = 10 * MINUTE
 
@@ -59,7 +60,7 @@ def chain_spans(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap
 
 
 def sessionize(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
-    """``chain_spans`` for keys of any size. Reads ``spans`` twice.
+    """``chain_spans`` for keys of any size, adding ``session_end`` too. Reads ``spans`` twice.
 
     Spans that start in the same slot of time, ``gap`` wide, cannot be in different sessions. So
     only one summary per slot is chained, and the rows take their session from their slot.
@@ -68,10 +69,38 @@ def sessionize(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap:
     slots = slotted.groupBy(*keys, "_slot").agg(
         F.min(start).alias("_start"), F.max(end).alias("_end")
     )
-    sessions = chain_spans(slots, keys, "_start", "_end", gap).drop("_start", "_end")
+    session_end = F.max("_end").over(Window.partitionBy(*keys, "session_start"))
+    sessions = chain_spans(slots, keys, "_start", "_end", gap).select(
+        *keys, "_slot", "session_start", session_end.alias("session_end")
+    )
     return slotted.join(sessions, [*keys, "_slot"]).drop("_slot")
 
 
+def accumulate(
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, block: int = POSITION_BLOCK
+) -> DataFrame:
+    """Add each key's ``running_total`` of ``value`` and its ``next_position``.
+
+    ``position`` is an integer that is unique within a key. A task sorts at most ``block`` positions
+    of a key, and learns about the other blocks from one summary row each.
+    """
+    rows = rows.withColumn("_block", floor_to(F.col(position), block))
+    across = Window.partitionBy(*keys).orderBy("_block")
+    blocks = (
+        rows.groupBy(*keys, "_block")
+        .agg(F.sum(value).alias("_sum"), F.min(position).alias("_first"))
+        .withColumn("_before", F.sum("_sum").over(across) - F.col("_sum"))
+        .select(*keys, "_block", "_before", F.lead("_first").over(across).alias("_after"))
+    )
+    within = Window.partitionBy(*keys, "_block").orderBy(position)
+    added = {
+        "running_total": F.col("_before") + F.sum(value).over(within),
+        "next_position": F.coalesce(F.lead(position).over(within), "_after"),
+    }
+    joined = rows.join(blocks, [*keys, "_block"])
+    return joined.withColumns(added).drop("_block", "_before", "_after")
+
+
 def neighbours(rows: DataFrame, key: str, time: str, tie: str, busy: bool) -> DataFrame:
     """Every two consecutive rows of a key, as the structs ``previous`` and ``current``.
 

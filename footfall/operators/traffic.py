@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.access import folder_of, last_segment
 from footfall.functions.clock import Windows
-from footfall.operators.ranking import most, top_k
+from footfall.operators.ranking import most, top_k, top_k_with_total
 from footfall.operators.sketches import distinct_estimate, distinct_sketch
 
 ERROR_STATUSES = (400, 599)
@@ -19,11 +19,8 @@ def folder_top_pages(requests: DataFrame, k: int = 2) -> DataFrame:
         requests.groupBy("path")
         .agg(F.count("*").alias("hits"))
         .select(folder_of(path).alias("folder"), last_segment(path).alias("page_name"), "hits")
-        # Known not to be null, the join key adds no filter, and both sides share one scan.
-        .fillna("", "folder")
     )
-    totals = counts.groupBy("folder").agg(F.sum("hits").alias("folder_hits"))
-    return top_k(counts, k, most("hits", "page_name"), per=["folder"]).join(totals, "folder")
+    return top_k_with_total(counts, k, "hits", "page_name", per=["folder"], total="folder_hits")
 
 
 def trending_paths(requests: DataFrame, k: int = 10) -> DataFrame:

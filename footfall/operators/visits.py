@@ -7,13 +7,13 @@ request table or the result of ``clicks``.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.folders import materialize
 from footfall.functions.clock import MINUTE, utc_day
 from footfall.operators import parsing
-from footfall.operators.joins import union_all
+from footfall.operators.joins import with_group_values
 from footfall.operators.sequences import (
     BUSY_KEY_ROWS,
     chain_spans,
@@ -37,7 +37,7 @@ def visits(
 ) -> DataFrame:
     """One row per visit, with its times, size, entry path and exit path."""
 
-    def summarise(rows: DataFrame) -> DataFrame:
+    def summarise(rows: DataFrame, busy: bool) -> DataFrame:
         return rows.groupBy(*VISIT).agg(
             F.max("request_time").alias("end_time"),
             F.count("*").alias("requests"),
@@ -73,22 +73,15 @@ def move_counts(moved: DataFrame) -> DataFrame:
     return moved.groupBy("from_path", "to_path").agg(F.count("*").alias("moves"))
 
 
-def with_move_share(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to some rows of ``counts`` their part of all moves that leave the same path."""
-    leaving = counts.groupBy("from_path").agg(F.sum("moves").alias("leaving"))
+def transitions(moved: DataFrame) -> DataFrame:
+    """``move_counts`` with ``move_share``, the part of all moves that leave the same path."""
     return (
-        pairs.join(leaving, "from_path")
+        with_group_values(materialize(move_counts(moved)), ["from_path"], leaving=F.sum("moves"))
         .withColumn("move_share", F.col("moves") / F.col("leaving"))
         .drop("leaving")
     )
 
 
-def transitions(moved: DataFrame) -> DataFrame:
-    """``moves`` and ``move_share`` for each ``from_path`` and ``to_path``."""
-    counts = move_counts(moved)
-    return with_move_share(counts, counts)
-
-
 def funnel(
     requests: DataFrame,
     steps: Mapping[str, str],
@@ -100,26 +93,24 @@ def funnel(
     ``steps`` maps an output column to the path that the step requests, in order. Other requests
     may lie between two steps.
     """
-    on_step = F.col("path").isin(*steps.values())
 
-    def keep_steps(rows: DataFrame) -> DataFrame:
-        """A visit's step requests, and one blank row in place of all its other requests."""
-        path, position = F.when(on_step, F.col("path")), F.when(on_step, _position())
-        return rows.select(*VISIT, path.alias("path"), position.alias("position")).distinct()
+    def progress(rows: DataFrame, busy: bool) -> DataFrame:
+        """One row per visit, telling whether it took each step."""
+        in_turn = F.lit(True)
+        for name, path in steps.items():
+            taken_at = F.min(F.when((F.col("path") == path) & in_turn, _position()))
+            if busy:
+                rows = with_group_values(rows, VISIT, **{name: taken_at})
+            else:
+                rows = rows.withColumn(name, taken_at.over(Window.partitionBy(*VISIT)))
+            in_turn = _position() > F.col(name)
+        return rows.groupBy(*VISIT).agg(*((F.count(name) > 0).alias(name) for name in steps))
 
-    marks = materialize(_per_visit(requests, keep_steps, pause, busy_rows))
-    stages = {"visits": marks.select(*VISIT).distinct()}
-    reached = None
-    for name, path in steps.items():
-        tries = marks.where(F.col("path") == path)
-        if reached is not None:
-            tries = tries.join(reached, VISIT).where(F.col("position") > F.col("reached_at"))
-        reached = stages[name] = tries.groupBy(*VISIT).agg(F.min("position").alias("reached_at"))
-
-    visit_day = utc_day(F.col("session_start")).alias("visit_day")
-    passed = (rows.select(visit_day, F.lit(name).alias("stage")) for name, rows in stages.items())
-    counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
-    return union_all(passed).groupBy("visit_day").agg(*counts)
+    return (
+        _per_visit(requests, progress, pause, busy_rows)
+        .groupBy(utc_day(F.col("session_start")).alias("visit_day"))
+        .agg(F.count("*").alias("visits"), *(F.count_if(name).alias(name) for name in steps))
+    )
 
 
 def _position() -> Column:
@@ -127,12 +118,12 @@ def _position() -> Column:
 
 
 def _per_visit(
-    requests: DataFrame, work: Callable[[DataFrame], DataFrame], pause: int, busy_rows: int
+    requests: DataFrame, work: Callable[[DataFrame, bool], DataFrame], pause: int, busy_rows: int
 ) -> DataFrame:
-    """Apply ``work`` to the requests labelled with ``session_start``, their visit's first time."""
+    """``split_by_load`` on requests labelled with ``session_start``, their visit's first time."""
 
     def labelled_work(rows: DataFrame, busy: bool) -> DataFrame:
         label = sessionize if busy else chain_spans
-        return work(label(rows, ["host"], "request_time", "request_time", pause))
+        return work(label(rows, ["host"], "request_time", "request_time", pause), busy)
 
     return split_by_load(requests.select(*CLICK_COLUMNS), "host", labelled_work, busy_rows)

@@ -17,6 +17,8 @@ from footfall.folders import Draft, Location
 from footfall.operators.joins import broadcast_if_small
 
 BATCH_PREFIX = "batch="
+NOTE_FILE = "_note.json"
+ATTACHMENT_FOLDER = "_attached/rows"
 
 Note = Mapping[str, Any]
 Combine = Callable[[Column, Column], Column]
@@ -35,16 +37,14 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     where Parquet readers do not look, so a load of the wrong files can be undone.
     """
     table = Location(rows.sparkSession, path)
-    draft = Draft(table)
-    rows.write.mode("append").partitionBy(column).parquet(draft.path)
     replaced = table / f"_replaced/{datetime.now(UTC):%Y-%m-%dT%H-%M-%S.%f}"
-    for name in draft.names():
-        if name.startswith(f"{column}="):
+    with Draft(table) as draft:
+        rows.write.mode("append").partitionBy(column).parquet(draft.path)
+        for name in (name for name in draft.names() if name.startswith(f"{column}=")):
             if (table / name).exists():
                 replaced.make_folder()
                 (table / name).move_to(replaced / name)
             (draft / name).move_to(table / name)
-    draft.remove()
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -92,13 +92,13 @@ class BatchTable:
             # A stateful stream commits its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return False
-        draft = Draft(self.folder)
-        rows.select(*self.columns).write.mode("append").parquet(draft.path)
-        if note is not None:
-            (draft / "_note.json").write_text(json.dumps(note))
-        if attachment is not None:
-            attachment.write.parquet(f"{draft.path}/_attached/rows")
-        draft.publish(target)
+        with Draft(self.folder) as draft:
+            rows.select(*self.columns).write.mode("append").parquet(draft.path)
+            if note is not None:
+                (draft / NOTE_FILE).write_text(json.dumps(note))
+            if attachment is not None:
+                attachment.write.parquet((draft / ATTACHMENT_FOLDER).path)
+            draft.publish(target)
         self._written[batch_id] = draft
         return True
 
@@ -118,12 +118,12 @@ class BatchTable:
 
     def note(self, batch_id: int) -> dict[str, Any]:
         """A batch's note; empty if there is none."""
-        file = self._batch(batch_id) / "_note.json"
+        file = self._batch(batch_id) / NOTE_FILE
         return json.loads(file.read_text()) if file.exists() else {}
 
     def attachment(self, batch_id: int, schema: str) -> DataFrame:
         """A batch's attached table; empty if there is none."""
-        return self._read(schema, [self._batch(batch_id) / "_attached/rows"])
+        return self._read(schema, [self._batch(batch_id) / ATTACHMENT_FOLDER])
 
     def retire(self, before: int) -> None:
         """Remove superseded batches that this object wrote. Those of earlier runs stay."""

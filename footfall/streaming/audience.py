@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,7 @@ from footfall.functions.actions import VIEW, is_known, known_user
 from footfall.functions.clock import MILLIS, MINUTE, Windows, floor_to, window_bounds
 from footfall.operators import parsing
 from footfall.operators.sequences import sessionize
+from footfall.sinks.tables import UpsertTable
 from footfall.sources.feeds import Feed
 from footfall.sources.recordings import Recording
 from footfall.sources.tables import ACTION_TOPIC
@@ -65,7 +66,7 @@ class UserSessions(StreamJob):
     pause_seconds: int = 30 * MINUTE
 
     @cached_property
-    def sessions(self):
+    def sessions(self) -> UpsertTable:
         schema = "userid string, start_ms bigint, plate string, end_ms bigint, actions bigint"
         return self.upsert_table("sessions", schema, keys=["userid", "start_ms", "plate"])
 
@@ -93,12 +94,11 @@ class UserSessions(StreamJob):
             .select(*self.sessions.columns)
         )
         with cached(spans), cached(self._within_reach(spans, pause)) as touched:
-            session_end = F.max("end_ms").over(Window.partitionBy("userid", "start_ms"))
             merged = (
                 sessionize(spans.unionByName(touched), ["userid"], "start_ms", "end_ms", pause)
-                .groupBy("userid", F.col("session_start").alias("start_ms"), "plate")
-                .agg(F.max("end_ms").alias("end_ms"), F.sum("actions").alias("actions"))
-                .withColumn("end_ms", session_end)
+                .groupBy("userid", "session_start", "session_end", "plate")
+                .agg(F.sum("actions").alias("actions"))
+                .withColumnsRenamed({"session_start": "start_ms", "session_end": "end_ms"})
             )
             self.sessions.upsert(batch_id, merged, delete=touched)
 

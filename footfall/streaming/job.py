@@ -97,14 +97,8 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        settings = {
-            name: value
-            for name, value in self.settings().items()
-            if self.spark.conf.get(name, None) is None
-        }
-        if self.partitions:
-            settings[SHUFFLE_PARTITIONS] = str(self.partitions)
-        with session_settings(self.spark, settings):
+        required = {SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}
+        with session_settings(self.spark, required, defaults=self.settings()):
             return writer.start()
 
     def replay(self, *recordings: Recording, runs: int = 1) -> DataFrame | None:
@@ -113,9 +107,9 @@ class StreamJob(ABC):
         One run reads the recordings where they lie. With more, the records are handed over in that
         many instalments by arrival time, and the job stops and restarts between them.
         """
-        work = Location(self.spark, self.path("replay"))
         if Location(self.spark, self.path("checkpoint")).exists():
             raise ValueError(f"{self.folder} holds an earlier run; a replay needs a new folder")
+        work = Location(self.spark, scratch_folder(self.spark, "replay"))
         feeds = []
         for number, recording in enumerate(recordings):
             inbox = Recording(((work / f"inbox-{number}").path,), recording.schema)

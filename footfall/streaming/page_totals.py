@@ -19,6 +19,7 @@ from footfall.operators.parsing import page_hits
 from footfall.operators.ranking import most
 from footfall.operators.sketches import frequent_items
 from footfall.sinks.console import report
+from footfall.sinks.tables import BatchTable, UpsertTable
 from footfall.sources.feeds import Feed
 from footfall.sources.recordings import Recording
 from footfall.sources.tables import ACCESS_LOG, ACCESS_TOPIC, LEDGER_SCHEMA
@@ -35,7 +36,7 @@ class PageTotals(StreamJob):
     large_state = True
 
     @cached_property
-    def totals(self):
+    def totals(self) -> UpsertTable:
         return self.upsert_table("totals", PAGE_COUNT_SCHEMA, keys=["page"])
 
     def writer(self, feed: Feed) -> DataStreamWriter:
@@ -59,7 +60,7 @@ class Leaderboard(StreamJob):
     measures = ("hits",)
 
     @cached_property
-    def rankings(self):
+    def rankings(self) -> BatchTable:
         measures = ", ".join(f"{name} bigint" for name in self.measures)
         return self.batch_table("rankings", f"rank bigint, page string, {measures}")
 
@@ -92,7 +93,7 @@ class RunningTopPages(Leaderboard):
     earlier_commits: DataFrame | None = None
 
     @cached_property
-    def ledger(self):
+    def ledger(self) -> BatchTable:
         return self.batch_table("ledger", LEDGER_SCHEMA)
 
     def writer(self, feed: Feed) -> DataStreamWriter:
@@ -229,7 +230,7 @@ class HeavyPages(StreamJob):
         super().__post_init__()
 
     @cached_property
-    def summaries(self):
+    def summaries(self) -> BatchTable:
         return self.batch_table("summaries", PAGE_COUNT_SCHEMA)
 
     def writer(self, feed: Feed) -> DataStreamWriter:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.clock import Windows, window_bounds
 from footfall.operators.pages import BATCH_SECONDS, leading_pages
 from footfall.operators.parsing import page_hits
+from footfall.sinks.tables import BatchTable
 from footfall.sources.feeds import Feed
 from footfall.sources.recordings import Recording
 from footfall.sources.tables import ACCESS_TOPIC
@@ -50,7 +51,7 @@ class WindowTopPages(WindowPageCounts):
     k: int = 2
 
     @cached_property
-    def rankings(self):
+    def rankings(self) -> BatchTable:
         schema = "window_start bigint, window_end bigint, rank bigint, page string, hits bigint"
         return self.batch_table("rankings", schema)
 

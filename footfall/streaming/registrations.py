@@ -13,6 +13,7 @@ from footfall.functions.clock import MICROS, MINUTE, Windows, window_bounds
 from footfall.operators import parsing
 from footfall.operators.joins import union_all
 from footfall.operators.windows import Fill, covered_starts, with_zeros
+from footfall.sinks.tables import BatchTable, UpsertTable
 from footfall.sources.feeds import Feed, StreamFeed
 from footfall.sources.recordings import Recording
 from footfall.sources.tables import ACCESS_TOPIC, ACTION_SOCKET, ACTION_TOPIC, TOPIC_SCHEMA
@@ -62,7 +63,7 @@ class RegistrationWindows(RegistrationJob):
     fill: Fill = "all"
 
     @cached_property
-    def counts(self):
+    def counts(self) -> BatchTable:
         return self.batch_table("counts", WINDOW_COUNT_SCHEMA)
 
     def writer(self, feed: Feed) -> DataStreamWriter:
@@ -102,7 +103,7 @@ class RegistrationMonitor(RegistrationJob):
     echo: bool = True
 
     @cached_property
-    def reports(self):
+    def reports(self) -> BatchTable:
         return self.batch_table("reports", f"report bigint, source string, {WINDOW_COUNT_SCHEMA}")
 
     def writer(self, *feeds: Feed) -> DataStreamWriter:
@@ -155,7 +156,7 @@ class RegistrationSpikes(RegistrationJob):
     minimum: int = 3
 
     @cached_property
-    def alerts(self):
+    def alerts(self) -> BatchTable:
         return self.batch_table("alerts", f"{WINDOW_COUNT_SCHEMA}, baseline bigint")
 
     def writer(self, feed: Feed) -> DataStreamWriter:
@@ -218,12 +219,12 @@ class EventTimeRegistrations(StreamJob):
     windows: Windows = Windows()
 
     @cached_property
-    def counts(self):
+    def counts(self) -> UpsertTable:
         schema = f"{WINDOW_COUNT_SCHEMA}, late_registrations bigint"
         return self.upsert_table("counts", schema, keys=["window_start", "window_end"])
 
     @cached_property
-    def late_records(self):
+    def late_records(self) -> BatchTable:
         return self.batch_table("late_records", f"{TOPIC_SCHEMA}, event_time timestamp")
 
     def writer(self, feed: Feed) -> DataStreamWriter:

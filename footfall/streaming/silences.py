@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.clock import MICROS, MILLIS, floor_to
 from footfall.operators.offsets import PARTITION
 from footfall.sinks.console import report
+from footfall.sinks.tables import BatchTable
 from footfall.sources.feeds import Feed
 from footfall.sources.recordings import Recording
 from footfall.sources.tables import ACTION_TOPIC
@@ -30,7 +31,7 @@ class PartitionSilences(StreamJob):
     quiet_seconds: int = 30
 
     @cached_property
-    def ended(self):
+    def ended(self) -> BatchTable:
         return self.batch_table("ended", SILENCE_SCHEMA)
 
     def writer(self, feed: Feed) -> DataStreamWriter:

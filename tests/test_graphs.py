@@ -22,7 +22,7 @@ def graph(spark, size, edges, schema="source string, target string"):
     return nodes, frame(spark, edges, schema)
 
 
-@pytest.mark.parametrize("length, budget", [(400, graphs.ROUTE_BUDGET), (13, 0)])
+@pytest.mark.parametrize("length, budget", [(400, graphs.ROUTE_BUDGET), (26, 0)])
 def test_depth_along_a_paginated_list(spark, length, budget):
     draw = random.Random(length)
     pairs = {(page, page + 1) for page in range(length)}

@@ -1,7 +1,9 @@
 """The line parsers. All lines are made up, and the malformed ones are so on purpose."""
 
+import calendar
 import re
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -147,6 +149,17 @@ def test_request_fields_are_typed_and_the_zone_is_applied(spark):
     assert request[4:] == ("PUT", "/a;x=1?y", "/a", "HTTP/2.0", 7, None)
 
 
+def test_exactly_the_real_dates_of_1970_to_2099_are_accepted(spark):
+    lines, expected = [], []
+    for year, month, day in product(range(1969, 2101), range(1, 13), (0, 1, 19, *range(28, 33))):
+        stamp = f"{day:02}/{calendar.month_abbr[month]}/{year}:23:59:58 -0030"
+        if 1970 <= year <= 2099 and 1 <= day <= calendar.monthrange(year, month)[1]:
+            expected.append((len(lines), calendar.timegm((year, month, day, 23, 59, 58)) + 1800))
+        lines.append(f'h - - [{stamp}] "GET / HTTP/1.1" 200 1')
+    found = parsing.requests(lines_frame(spark, lines))
+    assert rows_of(found, "line_id", "request_time") == expected
+
+
 def test_a_very_long_target_is_parsed_whole(spark):
     target = "/" + "x" * 500_000
     assert parsing.requests(lines_frame(spark, [access_line(target)])).first().path == target

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from footfall.models import next_path
 from footfall.plans import actions, consumers, navigation, pages, traffic
 
 SINGLE_PASS_REPORTS = [
@@ -17,14 +18,17 @@ SINGLE_PASS_REPORTS = [
     traffic.heavy_hosts,
     traffic.approx_path_visitors,
     navigation.visit_sessions,
-    navigation.path_transitions,
+    navigation.signup_funnel,
+    next_path.next_path_prediction,
     actions.registration_windows_event_time,
     actions.registration_clock_comparison,
     actions.section_top_pages,
     actions.user_retention,
     consumers.offset_ranges,
-    consumers.offset_ledger_audit,
 ]
+# These store a small intermediate result and join it with its own summary.
+STAGED_REPORTS = [navigation.path_transitions, consumers.offset_ledger_audit]
+NOT_PARALLEL = "Python|Pandas|Cartesian|NestedLoop|SinglePartition"
 
 
 @pytest.fixture
@@ -41,7 +45,14 @@ def final_plan(capsys):
 def test_report_scans_once_in_the_jvm_and_stays_parallel(spark, awkward, final_plan, report):
     plan = final_plan(report(spark, awkward))
     assert plan.count("FileScan") == 1
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search(NOT_PARALLEL, plan)
+
+
+@pytest.mark.parametrize("report", STAGED_REPORTS)
+def test_staged_report_does_not_go_back_to_the_raw_table(spark, awkward, final_plan, report):
+    result = report(spark, awkward)
+    assert not any(awkward in file for file in result.inputFiles())
+    assert not re.search(NOT_PARALLEL, final_plan(result))
 
 
 def test_top_pages_are_counted_before_the_shuffle_and_never_sorted(spark, tmp_path, final_plan):

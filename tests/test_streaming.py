@@ -123,6 +123,20 @@ def test_the_archive_gives_back_every_record_and_can_be_replayed(spark, awkward)
     assert rows_of(second.records(), *ACCESS_TOPIC.columns) == rows_of(recording.table(spark))
 
 
+@pytest.mark.parametrize("fill, skipped", [("all", 0), ("after_first", 2)])
+def test_each_window_adds_a_batch_to_the_one_before(spark, inbox, fill, skipped):
+    per_batch = [0, 0, 1, 1, 0, 2, 0, 0, 2]
+    rows = records(
+        (5 * batch + second, action_line("register" if second < count else "view"))
+        for batch, count in enumerate(per_batch)
+        for second in range(5)
+    )
+    job = run(RegistrationWindows(spark, fill=fill), inbox.deliver(rows[:9]))
+    inbox.deliver(rows[9:]).finish()
+    series = [count for *_, count in rows_of(run(job, inbox).result())]
+    assert series == [0, 0, 1, 2, 1, 2, 2, 0, 2, 2][skipped:]
+
+
 @pytest.mark.parametrize("fill, windows", [("all", 6), ("after_first", 0), ("none", 0)])
 def test_a_feed_without_registrations(spark, inbox, fill, windows):
     inbox.deliver(records([(0, None), (20, action_line("view"))])).finish()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.folders import materialize, shared_folder
 from footfall.sinks.tables import BatchTable, UpsertTable, write_table
-from tests.support import frame, rows_of
+from tests.support import files_in, frame, rows_of
 
 SCHEMA = "page string, hits bigint"
 
@@ -36,12 +36,13 @@ def test_a_batch_takes_effect_once_and_reads_as_plain_parquet(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "table"))) == [("a", 1, 0), ("b", 3, 10)]
 
 
-def test_a_failed_batch_leaves_nothing_visible(spark, tmp_path):
+def test_a_failed_batch_leaves_nothing_behind(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     failing = spark.range(1).select(F.raise_error("lost").cast("long"))
     with pytest.raises(PySparkException):
         table.write(0, counts(spark, a=1), attachment=failing)
     assert table.batch_ids() == []
+    assert not files_in(tmp_path)
     assert table.read().isEmpty()
     assert table.write(0, counts(spark, a=2))
     assert rows_of(table.read()) == [("a", 2)]
