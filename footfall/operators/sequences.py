@@ -108,22 +108,27 @@ def neighbours(rows: DataFrame, key: str, time: str, tie: str, busy: bool) -> Da
     rows are first paired within a second and a block of tie values, so that even a flood within
     one second is split; then these blocks are paired within ten minutes, and those within the key.
     """
-    others = [name for name in rows.columns if name not in (key, time, tie)]
-    runs = rows.select(key, F.struct(time, tie, *others).alias("first"))
-    first = last = F.col("first")
+    columns = [time, tie, *(name for name in rows.columns if name not in (key, time, tie))]
     levels: list[list[Column]] = [[]]
     if busy:
         levels = [
-            [first[time], F.shiftright(first[tie], TIE_BLOCK_BITS)],
-            [floor_to(first[time], TIME_BLOCK_SECONDS)],
+            [F.col(time), F.shiftright(tie, TIE_BLOCK_BITS)],
+            [floor_to(F.col(time), TIME_BLOCK_SECONDS)],
             [],
         ]
-    pairs = []
+    # A run of rows is given by its first row, and from the second level on also by its last.
+    runs, last_row, pairs = rows, "", []
     for level in levels:
         block = {f"_block_{number}": part for number, part in enumerate(level)}
+        in_order = Window.partitionBy(key, *block).orderBy(time, tie)
+        first, last = F.struct(*columns), F.struct(*(last_row + name for name in columns))
+        before = (F.lag(last_row + name).over(in_order).alias(name) for name in columns)
         runs = runs.withColumns(block)
-        previous = F.lag(last).over(Window.partitionBy(key, *block).orderBy(first))
-        pairs.append(runs.select(key, previous.alias("previous"), first.alias("current")))
-        runs = runs.groupBy(key, *block).agg(F.min(first).alias("first"), F.max(last).alias("last"))
-        last = F.col("last")
-    return union_all(pairs).where(F.col("previous").isNotNull())
+        pairs.append(runs.select(key, F.struct(*before).alias("previous"), first.alias("current")))
+        runs = (
+            runs.groupBy(key, *block)
+            .agg(F.min(first).alias("_first"), F.max(last).alias("_last"))
+            .select(key, "_first.*", "_last")
+        )
+        last_row = "_last."
+    return union_all(pairs).where(F.col("previous")[time].isNotNull())

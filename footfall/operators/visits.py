@@ -7,7 +7,7 @@ request table or the result of ``clicks``.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.folders import materialize
@@ -22,7 +22,8 @@ from footfall.operators.sequences import (
     split_by_load,
 )
 
-CLICK_COLUMNS = ("host", "request_time", "line_id", "path")
+CLICK_ORDER = ("request_time", "line_id")
+CLICK_COLUMNS = ("host", *CLICK_ORDER, "path")
 VISIT_PAUSE = 30 * MINUTE
 VISIT = ["host", "session_start"]
 
@@ -42,8 +43,8 @@ def visits(
             F.max("request_time").alias("end_time"),
             F.count("*").alias("requests"),
             F.count_distinct("path").alias("paths"),
-            F.min_by("path", _position()).alias("entry_path"),
-            F.max_by("path", _position()).alias("exit_path"),
+            F.min_by("path", F.struct(*CLICK_ORDER)).alias("entry_path"),
+            F.max_by("path", F.struct(*CLICK_ORDER)).alias("exit_path"),
         )
 
     summaries = _per_visit(requests, summarise, pause, busy_rows)
@@ -96,14 +97,18 @@ def funnel(
 
     def progress(rows: DataFrame, busy: bool) -> DataFrame:
         """One row per visit, telling whether it took each step."""
+        # All requests of a visit that are no step shrink to one row.
+        step = F.when(F.col("path").isin(*steps.values()), F.struct(*CLICK_ORDER, "path"))
+        rows = rows.select(*VISIT, step.alias("step")).distinct()
+        rows = materialize(rows) if busy else rows
         in_turn = F.lit(True)
         for name, path in steps.items():
-            taken_at = F.min(F.when((F.col("path") == path) & in_turn, _position()))
+            taken_at = F.min(F.when((F.col("step.path") == path) & in_turn, F.col("step")))
             if busy:
                 rows = with_group_values(rows, VISIT, **{name: taken_at})
             else:
                 rows = rows.withColumn(name, taken_at.over(Window.partitionBy(*VISIT)))
-            in_turn = _position() > F.col(name)
+            in_turn = F.col("step") > F.col(name)
         return rows.groupBy(*VISIT).agg(*((F.count(name) > 0).alias(name) for name in steps))
 
     return (
@@ -113,10 +118,6 @@ def funnel(
     )
 
 
-def _position() -> Column:
-    return F.struct("request_time", "line_id")
-
-
 def _per_visit(
     requests: DataFrame, work: Callable[[DataFrame, bool], DataFrame], pause: int, busy_rows: int
 ) -> DataFrame:

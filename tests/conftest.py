@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,6 +23,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start ``work`` for all selected values of a test parameter, a few at a time.
+
+    Jobs on tiny data leave most cores idle. Sharing the session also shows that jobs do not disturb
+    each other.
+    """
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    def start(parameter: str, work) -> dict:
+        tests = (item for item in request.session.items if item.module is request.module)
+        cases = (item.callspec.params for item in tests if hasattr(item, "callspec"))
+        return {case[parameter]: pool.submit(work, case[parameter]) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     """A data folder whose rows sit on every boundary."""

@@ -62,14 +62,14 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("job_class", JOBS)
-def test_crash_and_restart_change_nothing(spark, awkward, tmp_path, job_class):
-    feeds, expected = JOBS[job_class]
+def run_with_a_crash(spark, site, folder, job_class):
+    """Feed a job in three runs. The second crashes after its last output, before committing it."""
+    feeds, _ = JOBS[job_class]
     options = {
         WindowTopPages: {"windows": Windows(10, 5)},
-        BackfilledTopPages: {"history": ACCESS_LOG.read(spark, awkward)},
+        BackfilledTopPages: {"history": ACCESS_LOG.read(spark, site)},
     }.get(job_class, {})
-    inboxes = [Inbox(spark, tmp_path / f"feed-{number}") for number in range(len(feeds))]
+    inboxes = [Inbox(spark, folder / f"feed-{number}") for number in range(len(feeds))]
 
     for third in range(3):
         for inbox, rows in zip(inboxes, feeds):
@@ -77,7 +77,21 @@ def test_crash_and_restart_change_nothing(spark, awkward, tmp_path, job_class):
             inbox.deliver(rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
             if third == 2 and job_class.closes_windows:
                 inbox.finish()
-        job = run(job_class(spark, str(tmp_path / "job"), partitions=2, **options), *inboxes)
+        job = run(job_class(spark, str(folder / "job"), partitions=2, **options), *inboxes)
         if third == 1:
             lose_last_commit(job)
-    assert_matches_sql(job.result(), awkward, expected)
+    return job.result()
+
+
+@pytest.fixture(scope="module")
+def results(spark, awkward, tmp_path_factory, side_by_side):
+    folder = tmp_path_factory.mktemp("jobs")
+    return side_by_side(
+        "job_class", lambda job: run_with_a_crash(spark, awkward, folder / job.__name__, job)
+    )
+
+
+@pytest.mark.parametrize("job_class", JOBS)
+def test_crash_and_restart_change_nothing(results, awkward, job_class):
+    _, expected = JOBS[job_class]
+    assert_matches_sql(results[job_class].result(), awkward, expected)

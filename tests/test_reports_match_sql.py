@@ -100,9 +100,14 @@ REPORTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward, side_by_side):
+    return side_by_side("report", lambda report: report(spark, awkward))
+
+
 @pytest.mark.parametrize("report", REPORTS)
-def test_report_matches_sql(spark, awkward, report):
-    assert assert_matches_sql(report(spark, awkward), awkward, REPORTS[report]) > 0
+def test_report_matches_sql(results, awkward, report):
+    assert assert_matches_sql(results[report].result(), awkward, REPORTS[report]) > 0
 
 
 def test_top_pages_of_text_files_match_sql(spark, awkward, tmp_path):
