@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall import catalog
 from footfall.functions.clock import Windows
+from footfall.operators.audience import rolling_active_users
 from footfall.operators.windows import Fill
 from footfall.plans import consumers, loads, pages
 from footfall.session import build_session
@@ -106,6 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_output_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", help="write all rows to this new Parquet table")
     command.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+    command.add_argument("--sort", nargs="+", metavar="COLUMN", help="order of the printed rows")
 
 
 def _add_feed_options(command: argparse.ArgumentParser) -> None:
@@ -144,9 +146,9 @@ def _add_loads(commands) -> None:
     command = _command(commands, "load-requests", _load_requests, **paths)
     command.add_argument("--day", action="append", type=date.fromisoformat, help="only this day")
     _command(commands, "screen-access", _screen_access, **paths)
-    _command(commands, "update-path-hits", _update_path_hits, **paths)
-    _command(commands, "update-daily-users", _update_daily_users, **paths)
-    _command(commands, "update-page-totals", _update_page_totals, **paths)
+    _add_output_options(_command(commands, "update-path-hits", _update_path_hits, **paths))
+    _add_output_options(_command(commands, "update-daily-users", _update_daily_users, **paths))
+    _add_output_options(_command(commands, "update-page-totals", _update_page_totals, **paths))
     command = _command(commands, "deliver", _deliver, **paths, group="consumer group")
     command.add_argument("--earlier-commits", metavar="LEDGER", help="Parquet ledger to start from")
 
@@ -174,7 +176,7 @@ def _top_pages(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report over the raw tables of a site."""
-    _output(args.subject(spark, args.data_dir), args)
+    _output(catalog.summary(args.subject), args.subject(spark, args.data_dir), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -194,13 +196,13 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or export what a streaming job has published; give it the job's own options."""
     if not args.folder:
         args.fail("name the job's --folder")
-    _output(_job(spark, args).result(), args)
+    _output(f"Published in {args.folder}", _job(spark, args).result(), args)
 
 
-def _output(rows: DataFrame, args: argparse.Namespace) -> None:
+def _output(caption: str, rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows = write_table(rows, args.output)
-    report(catalog.summary(args.subject), rows, args.rows)
+    report(caption, rows.orderBy(*args.sort) if args.sort else rows, args.rows)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
@@ -263,20 +265,24 @@ def _screen_access(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _update_path_hits(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new days of the access log into the table of daily hits per path."""
-    days = loads.daily_path_hits_table(spark, args.target).load(spark.read.parquet(args.source))
-    print(f"Loaded {len(days)} new days.")
+    summary = loads.daily_path_hits_table(spark, args.target)
+    days = summary.load(spark.read.parquet(args.source))
+    _output(f"Daily path hits after {len(days)} new days", summary.table.read(), args)
 
 
 def _update_daily_users(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new days of the action log into the table of daily user sketches."""
-    days = loads.daily_users_table(spark, args.target).load(spark.read.parquet(args.source))
-    print(f"Loaded {len(days)} new days.")
+    summary = loads.daily_users_table(spark, args.target)
+    days = summary.load(spark.read.parquet(args.source))
+    users = rolling_active_users(summary.table.read())
+    _output(f"Active users after {len(days)} new days", users, args)
 
 
 def _update_page_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the unread records of a stored topic to a table of page totals."""
-    added = consumers.ResumableTotals(spark, args.target).catch_up(spark.read.parquet(args.source))
-    print(f"Updated {added.count()} pages.")
+    totals = consumers.ResumableTotals(spark, args.target)
+    added = totals.catch_up(spark.read.parquet(args.source))
+    _output(f"Page totals after {added.count()} changes", totals.table.read(), args)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,13 +1,18 @@
 """Results for people to read."""
 
+from itertools import chain, islice
+
 from pyspark.sql import DataFrame
 
 
 def report(caption: str, rows: DataFrame, limit: int | None = None) -> None:
     """Print rows under a caption, tab-separated: all of them, or the first ``limit``."""
+    fetched = rows.toLocalIterator() if limit is None else iter(rows.take(limit))
+    # Fetching starts first, so that a query that fails prints no heading.
+    first = list(islice(fetched, 1))
     print(caption)
     print(*rows.columns, sep="\t")
-    for row in rows.toLocalIterator() if limit is None else rows.take(limit):
+    for row in chain(first, fetched):
         print(*map(_printable, row), sep="\t")
     print(flush=True)
 

@@ -89,10 +89,8 @@ class StreamJob(ABC):
 
     def start(self, *feeds: Feed) -> StreamingQuery:
         """Start or resume the job. It runs until stopped, unless all feeds are bounded."""
-        checkpoint = Location(self.spark, self.path("checkpoint"))
-        if checkpoint.exists() and not all(feed.resumable for feed in feeds):
-            raise ValueError(f"this feed cannot resume the run in {self.folder}; use a new folder")
-        writer = self.writer(*feeds).option("checkpointLocation", checkpoint.path)
+        checkpoint = self._checkpoint(may_resume=all(feed.resumable for feed in feeds))
+        writer = self.writer(*feeds).option("checkpointLocation", checkpoint)
         if all(feed.bounded for feed in feeds):
             writer = writer.trigger(availableNow=True)
         else:
@@ -107,8 +105,7 @@ class StreamJob(ABC):
         One run reads the recordings where they lie. With more, the records are handed over in that
         many instalments by arrival time, and the job stops and restarts between them.
         """
-        if Location(self.spark, self.path("checkpoint")).exists():
-            raise ValueError(f"{self.folder} holds an earlier run; a replay needs a new folder")
+        self._checkpoint(may_resume=False)
         work = Location(self.spark, scratch_folder(self.spark, "replay"))
         feeds = []
         for number, recording in enumerate(recordings):
@@ -154,6 +151,18 @@ class StreamJob(ABC):
             if not rows.isEmpty():
                 report(caption, rows.orderBy(*order))
 
+    def _checkpoint(self, may_resume: bool) -> str:
+        """The checkpoint's path, after making sure that running in this folder loses nothing."""
+        folder = Location(self.spark, self.folder)
+        checkpoint = folder / "checkpoint"
+        if not checkpoint.exists() and folder.names():
+            # Batches would be numbered from 0 again, and the tables would take them for repeats.
+            raise ValueError(f"{self.folder} has content but no checkpoint; use a new folder")
+        if not may_resume and (checkpoint / "offsets").names():
+            raise ValueError(f"this feed cannot resume the run in {self.folder}; use a new folder")
+        checkpoint.make_folder()
+        return checkpoint.path
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -34,8 +34,8 @@ def side_by_side(request):
 
     def start(parameter: str, work) -> dict:
         tests = (item for item in request.session.items if item.module is request.module)
-        cases = (item.callspec.params for item in tests if hasattr(item, "callspec"))
-        return {case[parameter]: pool.submit(work, case[parameter]) for case in cases}
+        values = (item.callspec.params[parameter] for item in tests if hasattr(item, "callspec"))
+        return {value: pool.submit(work, value) for value in dict.fromkeys(values)}
 
     yield start
     pool.shutdown(cancel_futures=True)

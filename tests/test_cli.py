@@ -40,7 +40,8 @@ def test_text_files_can_be_imported_loaded_and_reported_on(spark, footfall, log_
     footfall("import-logs", "access_log", log_file, site)
     loaded = footfall("load-requests", ACCESS_LOG.path(site), tmp_path / "requests")
     assert loaded == ["Loaded 5 requests and left out 1 lines."]
-    assert len(footfall("report", "page_ranking", site, "--rows", 1, "--output", output)) == 3
+    options = ("--rows", 1, "--sort", "hits", "--output", output)
+    assert footfall("report", "page_ranking", site, *options)[2:] == ["\t1\t3"]
     assert spark.read.parquet(str(output)).count() == 3
 
 

@@ -169,6 +169,13 @@ def test_a_used_folder_is_refused_where_the_source_cannot_resume(spark, inbox):
         job.replay(inbox.recording)
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, inbox):
+    job = PageTotals(spark)
+    job.totals.upsert(0, frame(spark, [("a", 1)], "page string, hits bigint"))
+    with pytest.raises(ValueError, match="no checkpoint"):
+        job.start(inbox)
+
+
 def test_a_job_leaves_the_sessions_settings_as_they_were(spark, inbox):
     before = dict(spark.conf.getAll)
     run(PageTotals(spark, partitions=1), inbox.deliver(hits((0, "a"))))

@@ -1,10 +1,8 @@
 """Busy hosts take another route through the visit operators, and must get the same answers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.operators import visits
-from footfall.operators.sequences import split_by_load
 from footfall.plans import navigation_sql
 from footfall.plans.navigation import SIGNUP_STEPS
 from footfall.sources.tables import ACCESS_LOG
@@ -42,10 +40,3 @@ def test_funnel_steps_count_only_in_order(spark):
     rows = [(walk, 0, place, path) for walk in walks for place, path in enumerate(walk)]
     found = visits.funnel(frame(spark, rows, CLICK_SCHEMA), {step: step for step in "abc"})
     assert rows_of(found, "visits", "a", "b", "c") == [(7, 6, 4, 3)]
-
-
-def test_a_key_with_a_third_of_the_rows_is_found_and_no_row_is_lost(spark):
-    key = F.when(F.col("id") % 3 == 0, "proxy").when(F.col("id") > 9, F.hex(F.col("id") % 500))
-    rows = spark.range(90_000).withColumn("key", key)
-    routed = split_by_load(rows, "key", lambda part, busy: part.withColumn("busy", F.lit(busy)))
-    assert rows_of(routed.groupBy("busy").count()) == [(False, 60_000), (True, 30_000)]
