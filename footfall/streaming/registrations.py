@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -104,7 +104,7 @@ class RegistrationMonitor(RegistrationJob):
 
     @cached_property
     def reports(self) -> BatchTable:
-        return self.batch_table("reports", f"report bigint, source string, {WINDOW_COUNT_SCHEMA}")
+        return self.batch_table("reports", f"source string, {WINDOW_COUNT_SCHEMA}")
 
     def writer(self, *feeds: Feed) -> DataStreamWriter:
         rows = union_all(
@@ -122,24 +122,31 @@ class RegistrationMonitor(RegistrationJob):
         return current.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
-        return self.reports.read()
+        """Each source's reports, numbered from 1. Of two on the same window the fuller counts."""
+        number = F.row_number().over(Window.partitionBy("source").orderBy("window_start"))
+        return (
+            self.reports.read()
+            .groupBy("source", "window_start", "window_end")
+            .agg(F.max("registrations").alias("registrations"))
+            .select(number.cast("long").alias("report"), "*")
+        )
 
     def watch(self, *feeds: Feed, reports: int) -> DataFrame:
-        """Run on the wall clock for a number of triggers, and return what was reported."""
-        first = self.reports.last_id() + 1
-        wanted = range(first, first + reports)
-        query = self.start(*feeds)
+        """Run on the wall clock until there are that many reports, and return them."""
+        query, checked = self.start(*feeds), None
         try:
             while not query.awaitTermination(0.1):
                 progress = query.lastProgress
-                if progress is not None and progress.batchId >= wanted[-1]:
-                    break
+                if progress is not None and progress.batchId != checked:
+                    checked = progress.batchId
+                    if self.result().count() >= reports * len(feeds):
+                        break
         finally:
             query.stop()
-        return self.reports.read_batches(*wanted)
+        return self.result().where(F.col("report") <= reports)
 
     def _publish(self, current: DataFrame, batch_id: int) -> None:
-        self.reports.write(batch_id, current.withColumn("report", F.lit(batch_id + 1).cast("long")))
+        self.reports.write(batch_id, current)
         self.announce(self.caption(), self.reports, batch_id, "source", "window_start")
 
 
@@ -317,8 +324,8 @@ def topic_registration_windows_incremental(spark: SparkSession, data_dir: str) -
 def live_registration_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's first three reports, 5 seconds apart, on the recorded socket and topic.
 
-    The recordings arrive as one backlog and then nothing follows, so each count is reported twice
-    and then drops to 0.
+    The recordings arrive as one backlog and then nothing follows, so the first report counts all
+    their registrations and the third counts none.
     """
     tables = {"socket": ACTION_SOCKET, "topic": ACTION_TOPIC}
     feeds = [StreamFeed(Recording.of(data_dir, table).stream(spark)) for table in tables.values()]
