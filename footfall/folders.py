@@ -29,6 +29,13 @@ class Location:
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """Names of the folder's entries; none if the folder does not exist."""
         if not self.exists():
@@ -55,10 +62,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

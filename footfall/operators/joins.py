@@ -11,6 +11,7 @@ from footfall.folders import materialize
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
 BITS_PER_LEVEL = 6
+BUSY_KEYS = 1000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -34,6 +35,19 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
+def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """Inner-join ``rows`` with a table of one short row per key, however busy some keys are.
+
+    The table's column ``weight`` says how many rows have each key. The busiest ``BUSY_KEYS`` keys
+    are broadcast, so their rows stay where they are; no key that is shuffled holds more than a
+    thousandth of the rows. Both sides are read twice.
+    """
+    keys = list(keys)
+    busiest = table.orderBy(F.desc(weight), *keys).limit(BUSY_KEYS)
+    others = rows.join(F.broadcast(busiest.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(busiest), keys).unionByName(others.join(table, keys))
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of its group to every row. Reads ``rows`` twice; keys must not be null.
 
