@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import corpus, language_id, mixing, quality
+from footfall.folders import scratch_folder
+from footfall.llm import corpus, embedding_dedup, language_id, mixing, quality
 from footfall.llm.byte_bpe import BytePairCodec
+from footfall.llm.jaccard_join import JaccardJoin
+from footfall.llm.lm_scoring import TrigramModel
 from footfall.llm.text import fold
+from footfall.llm.token_counts import count_tokens
 from footfall.llm.tokenizer_files import tokenizer_path
+from footfall.llm.warc_reader import read_archives, resolve_payloads
+from footfall.llm.warc_writer import write_archives
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_BPE_FILE = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 
 # The standard mix: sources in name order weigh 5, 2, 1, 5, ... and share 150% of all words.
 STANDARD_MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
@@ -36,6 +44,51 @@ def token_round_trips(
     )
 
 
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's length in bytes and in tokens, and whether it overflows a context."""
+    tokenizer = tokenizer_path(WORD_BPE_FILE, tokenizer_dir)
+    return count_tokens(corpus.documents(spark, data_dir), tokenizer).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model learned from six documents in seven."""
+    model = TrigramModel.train(corpus.documents(spark, data_dir), fold("doc_id", 7) != 2)
+    return model.score_own_corpus().select(
+        "doc_id",
+        (~F.col("in_training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.tokens.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine from 0.95, its group, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicates(corpus.embeddings(spark, data_dir))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and describe every page's record."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(corpus.pages(spark, data_dir), folder)
+    return resolve_payloads(read_archives(spark, folder)).select(
+        F.col("key").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long"),
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, its boilerplate, and whether it is kept."""
     return quality.apply_rules(corpus.documents(spark, data_dir)).select(
@@ -43,6 +96,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: 5-word shingles, Jaccard similarity from 0.75."""
+    return JaccardJoin(corpus.documents(spark, data_dir)).groups()
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from every document."""
     return mixing.plan_mix(corpus.documents(spark, data_dir), **STANDARD_MIX).select(
