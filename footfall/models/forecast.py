@@ -1,11 +1,12 @@
 """Hourly forecast of a week: the week's expected total, spread over its learned rhythm.
 
-Spark reduces the log to hourly counts. The model is fitted on those of the last ``HISTORY_WEEKS``,
-a fixed number of values whatever the size of the log.
+Every hour before the forecast week counts. A week weighs less the older it is, the fewer of its
+hours have data, and the further its total lies from the usual, so campaigns, outages and stray
+timestamps fade smoothly. Spark does the sums and hands over a fixed number of them.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.folders import materialize
@@ -16,9 +17,9 @@ from footfall.operators import parsing
 from footfall.sources.tables import ACTION_LOG
 
 HOURS_PER_WEEK = WEEK // HOUR
-HISTORY_WEEKS = 8
-# Leading weeks below this part of the newest are stray timestamps or the log's ragged start.
-COVERED_WEEK_SHARE = 0.5
+WEEKLY_DECAY = 2 / 3
+# A week this many usual deviations from the usual total keeps a quarter of its weight.
+OUTLIER_DEVIATIONS = 4
 TREND_DAMPING = 0.5
 
 
@@ -30,55 +31,91 @@ def hourly_counts(actions: DataFrame) -> DataFrame:
 
 def forecast_week(counts: DataFrame, start: int) -> DataFrame:
     """``predicted`` for the 168 hours from ``start``, using only the hourly counts before it."""
-    first = start - HISTORY_WEEKS * WEEK
-    history = np.zeros(HISTORY_WEEKS * HOURS_PER_WEEK)
-    for row in counts.where(F.col("hour_start").between(first, start - 1)).collect():
-        history[(row.hour_start - first) // HOUR] = row.actual
-    predicted = next_week(history.reshape(HISTORY_WEEKS, HOURS_PER_WEEK))
+    hours_back = ((start - F.col("hour_start")) / HOUR).cast("long")
+    past = counts.where((hours_back > 0) & (F.col("actual") > 0)).select(
+        F.ceil(hours_back / HOURS_PER_WEEK).alias("age"),
+        F.pmod(-hours_back, HOURS_PER_WEEK).alias("hour"),
+        "actual",
+    )
+    weeks = _weighted_weeks(past)
+    predicted = np.zeros(HOURS_PER_WEEK) if weeks is None else _next_week(past, weeks)
     hour = F.col("id")
     return counts.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).select(
         (start + hour * HOUR).alias("hour_start"), F.lit(predicted)[hour].alias("predicted")
     )
 
 
-def next_week(weeks: np.ndarray) -> np.ndarray:
-    """The expected hourly counts of the week after the given ones, which come oldest first."""
-    weeks = weeks[weeks.any(axis=1)]
-    if not len(weeks):
-        return np.zeros(HOURS_PER_WEEK)
-    totals = weeks.sum(axis=1)
-    first = np.argmax(totals >= COVERED_WEEK_SHARE * totals[-1])
-    return _next_total(totals[first:]) * _rhythm(weeks[first:])
-
-
-def _next_total(totals: np.ndarray) -> float:
-    """The mean total, moved along a damped linear trend as far as that stands out from noise."""
-    if len(totals) < 3:
-        return totals.mean()
-    age = np.arange(len(totals)) - (len(totals) - 1) / 2
-    slope = age @ totals / (age @ age)
-    residuals = totals - totals.mean() - slope * age
-    # Counts vary by at least their mean, however well a line happens to fit.
-    slope_variance = max(residuals @ residuals / (len(totals) - 2), totals.mean()) / (age @ age)
-    trust = slope**2 / (slope**2 + slope_variance)
-    return max(totals.mean() + trust * slope * (age[-1] + TREND_DAMPING), 0.0)
+def _weighted_weeks(past: DataFrame) -> DataFrame | None:
+    """Each week's ``total``, its ``agreement`` with the usual one, and its ``weight``."""
+    weeks = materialize(
+        past.groupBy("age").agg(F.sum("actual").alias("total"), F.count("*").alias("hours"))
+    )
+    newest = weeks.agg(F.min("age")).first()[0]
+    if newest is None:
+        return None
+    evidence = F.pow(WEEKLY_DECAY, F.col("age") - newest) * F.col("hours") / HOURS_PER_WEEK
+
+    def median(value: Column) -> float:
+        return weeks.agg(F.percentile(value, 0.5, F.ceil(evidence * 10**9))).first()[0]
+
+    usual = median(F.col("total"))
+    deviation = F.abs(F.log(F.col("total") / usual))
+    # Counts vary by at least the root of their mean, however well the weeks happen to agree.
+    spread = OUTLIER_DEVIATIONS * (median(deviation) + usual**-0.5)
+    agreement = (1 + (deviation / spread) ** 2) ** -2
+    return weeks.withColumns({"agreement": agreement, "weight": evidence * agreement})
+
+
+def _next_week(past: DataFrame, weeks: DataFrame) -> np.ndarray:
+    weight, age, total = F.col("weight"), F.col("age"), F.col("total").cast("double")
+    terms = (weight, age, total, age * age, age * total, total * total)
+    all_weight, newest, *means = weeks.agg(
+        F.sum(weight),
+        F.min(F.struct(age, "total", "agreement")),
+        *(F.sum(weight * term) / F.sum(weight) for term in terms),
+    ).first()
+    effective_weeks = all_weight / means[0]
+    expected = _trend(*means[1:], effective_weeks)
+    # If the newest week is the odd one, that may be a lasting change, so it is partly believed.
+    expected += (1 - newest.agreement) * (1 - WEEKLY_DECAY) * (newest.total - expected)
+
+    share = F.col("actual") / total
+    moments = np.zeros((HOURS_PER_WEEK, 2))
+    by_hour = past.join(weeks, "age").groupBy("hour")
+    for hour, *sums in by_hour.agg(F.sum(weight * share), F.sum(weight * share**2)).collect():
+        moments[hour] = sums
+    return expected * _rhythm(*moments.T / all_weight, effective_weeks)
+
+
+def _trend(
+    age: float, total: float, age_square: float, product: float, total_square: float, weeks: float
+) -> float:
+    """The mean total, moved along a damped linear trend as far as that stands out from noise.
+
+    The arguments are weighted means over the weeks, and how many weeks the weights amount to.
+    """
+    if weeks <= 2:
+        return total
+    age_variance = age_square - age**2
+    slope = (product - age * total) / age_variance
+    unexplained = (total_square - total**2 - slope**2 * age_variance) * weeks / (weeks - 2)
+    trust = slope**2 / (slope**2 + max(unexplained, total) / (weeks * age_variance))
+    return max(total + trust * slope * (1 - TREND_DAMPING - age), 0.0)
 
 
-def _rhythm(weeks: np.ndarray) -> np.ndarray:
-    """Each hour's share of a week.
+def _rhythm(own: np.ndarray, own_square: np.ndarray, weeks: float) -> np.ndarray:
+    """Each hour's share of a week, from the weighted means of its share and of that squared.
 
     Weekday share times time-of-day share is smooth but misses patterns such as a Monday morning
     peak. Each hour's own share is mixed in as far as its departure repeats from week to week.
     """
-    own = weeks.sum(axis=0) / weeks.sum()
     by_day = own.reshape(7, 24)
     smooth = np.outer(by_day.sum(axis=1), by_day.sum(axis=0)).ravel()
     departure = np.sum((own - smooth) ** 2)
-    if len(weeks) < 2 or departure == 0:
+    if np.isclose(weeks, 1) or departure == 0:
         return smooth
-    shares = weeks / weeks.sum(axis=1, keepdims=True)
-    noise = shares.var(axis=0, ddof=1).sum() / len(weeks)
-    return smooth + max(1 - noise / departure, 0) * (own - smooth)
+    noise = np.sum(own_square - own**2) / (weeks - 1)
+    return smooth + np.clip(1 - noise / departure, 0, 1) * (own - smooth)
 
 
 def registration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ times its share of the shelf's readers. A user's best unseen pages then lie with
 ``k + seen`` places of each shelf, so users are never paired with the whole catalogue.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.folders import materialize
 from footfall.functions.actions import VIEW, is_known
 from footfall.models.holdout import holdout_start
 from footfall.operators import parsing
-from footfall.operators.joins import broadcast_if_small, with_group_values
+from footfall.operators.joins import lookup_join, with_group_values
 from footfall.operators.ranking import most, rank_all, top_k
 from footfall.sources.tables import ACTION_LOG
 
@@ -28,13 +28,15 @@ def recommend(views: DataFrame, k: int = 10) -> DataFrame:
     """For each user in ``views``, the ``k`` best pages that others viewed and they did not."""
     # A page may be logged under several sections; each reader votes once for where it belongs.
     seen = materialize(views.groupBy("userid", "pageid").agg(F.min("plate").alias("plate")))
-    shelves = broadcast_if_small(_shelves(seen))
+    pages = materialize(_pages(seen))
+    shelves = _shelves(pages)
 
     read = F.col("count")
     depth = read + k
     chunk = F.col("chunk")
     lookups = (
-        seen.join(shelves, "pageid")
+        lookup_join(seen, pages, ["pageid"], weight="readers")
+        .select("userid", _each_shelf())
         .groupBy("userid", "shelf")
         .count()
         # In chunks, so that someone who has read everything does not make one huge array.
@@ -45,7 +47,7 @@ def recommend(views: DataFrame, k: int = 10) -> DataFrame:
     )
     interest = F.when(F.col("shelf") == SITE_SHELF, SITE_INTEREST).otherwise(read)
     candidates = (
-        lookups.join(shelves, ["shelf", "place"])
+        lookup_join(lookups, shelves, ["shelf", "place"], weight="demand")
         .groupBy("userid", "pageid")
         .agg(F.max(interest * F.col("share")).alias("score"))
         .join(seen, ["userid", "pageid"], "left_anti")
@@ -53,20 +55,29 @@ def recommend(views: DataFrame, k: int = 10) -> DataFrame:
     return top_k(candidates, k, most("score", "pageid"), per=["userid"]).drop("score")
 
 
-def _shelves(seen: DataFrame) -> DataFrame:
-    """Each page's ``place`` and ``share`` on its section's shelf and on the site's."""
-    pages = (
-        seen.groupBy("pageid", "plate")
-        .count()
-        .groupBy("pageid")
-        .agg(F.sum("count").alias("readers"), F.max(F.struct("count", "plate")).alias("home"))
-        .select("pageid", "readers", F.explode(F.array("home.plate", F.lit(SITE_SHELF))))
-        .withColumnRenamed("col", "shelf")
-    )
-    ranked = rank_all(pages, [F.asc("shelf"), *most("readers", "pageid")])
+def _pages(seen: DataFrame) -> DataFrame:
+    """Each page's ``readers``, and the section that most of them found it in."""
+    home = F.max(F.struct("count", "plate"))["plate"]
+    votes = seen.groupBy("pageid", "plate").count()
+    return votes.groupBy("pageid").agg(F.sum("count").alias("readers"), home.alias("home"))
+
+
+def _each_shelf() -> Column:
+    return F.explode(F.array("home", F.lit(SITE_SHELF))).alias("shelf")
+
+
+def _shelves(pages: DataFrame) -> DataFrame:
+    """Each page's ``place`` and ``share`` on its section's shelf and on the site's.
+
+    ``demand`` estimates how many users look there: most for the first places of large shelves.
+    """
+    shelved = pages.select("pageid", "readers", _each_shelf())
+    ranked = rank_all(shelved, [F.asc("shelf"), *most("readers", "pageid")])
+    place = F.col("rank") - F.col("top") + 1
     return with_group_values(ranked, ["shelf"], top=F.min("rank"), all=F.sum("readers")).select(
         "shelf",
-        (F.col("rank") - F.col("top") + 1).alias("place"),
+        place.alias("place"),
+        (F.col("all") / place).alias("demand"),
         "pageid",
         (F.col("readers") / F.col("all")).alias("share"),
     )

@@ -9,29 +9,24 @@ from pyspark.sql.types import ArrayType
 from footfall.folders import materialize
 from footfall.functions.actions import VIEW, is_known
 from footfall.operators import parsing
-from footfall.operators.ranking import most, top_k
+from footfall.operators.joins import lookup_join
+from footfall.operators.ranking import most, rank_all
 from footfall.sources.tables import ACTION_LOG
 
-# Sections with a dimension of their own. Any rarer ones are hashed into the spare dimensions, which
-# bounds the size of a profile and of the cluster centres.
-NAMED_SECTIONS = 4_096
-SPARE_DIMENSIONS = 1_024
 MOST_ATTEMPTS = 10
 
 
 def section_profiles(views: DataFrame) -> DataFrame:
-    """Each known user's ``views`` and sparse ``profile``: a size, indices, and shares as values."""
+    """Each known user's ``views`` and sparse ``profile``: a size, indices, and shares as values.
+
+    Every section has a dimension of its own, however rare it is.
+    """
     counts = materialize(views.where(is_known("userid")).groupBy("userid", "plate").count())
     readers = counts.groupBy("plate").agg(F.count("*").alias("readers"))
-    sections = materialize(top_k(readers, NAMED_SECTIONS, most("readers", "plate")))
-    named = sections.count()
-    width = named + SPARE_DIMENSIONS if named == NAMED_SECTIONS else named
-
-    spare = NAMED_SECTIONS + F.pmod(F.xxhash64("plate"), F.lit(SPARE_DIMENSIONS))
+    sections = materialize(rank_all(readers, most("readers", "plate")))
     users = (
-        counts.join(F.broadcast(sections), "plate", "left")
-        .groupBy("userid", F.coalesce(F.col("rank") - 1, spare).alias("index"))
-        .agg(F.sum("count").alias("count"))
+        lookup_join(counts, sections, ["plate"], weight="readers")
+        .withColumn("index", F.col("rank") - 1)
         .groupBy("userid")
         .agg(
             F.sum("count").alias("views"),
@@ -39,7 +34,7 @@ def section_profiles(views: DataFrame) -> DataFrame:
         )
     )
     profile = F.struct(
-        F.lit(width).alias("size"),
+        F.lit(sections.count()).alias("size"),
         F.col("entries.index").alias("indices"),
         F.transform("entries.count", lambda count: count / F.col("views")).alias("values"),
     )

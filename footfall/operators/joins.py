@@ -48,14 +48,21 @@ def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: s
     return rows.join(F.broadcast(busiest), keys).unionByName(others.join(table, keys))
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """The join of ``split_join``, by one broadcast if the whole table is measured to be small."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys))
+    return split_join(rows, table, keys, weight)
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates of its group to every row. Reads ``rows`` twice; keys must not be null.
+    """Add aggregates of its group to every row. Reads ``rows`` repeatedly; keys must not be null.
 
-    A window would bring each group into one task. Here the aggregates are stored and joined back,
-    by broadcast or else by a plain shuffle join, in which Spark splits a group that is too large.
+    A window would bring each group into one task. Here the aggregates are stored and joined back.
     """
-    groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return rows.join(broadcast_if_small(materialize(groups)), list(keys))
+    named = (value.alias(name) for name, value in aggregates.items())
+    groups = materialize(rows.groupBy(*keys).agg(*named, F.count("*").alias("_rows")))
+    return lookup_join(rows, groups, keys, weight="_rows").drop("_rows")
 
 
 def range_join(
