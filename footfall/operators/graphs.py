@@ -1,23 +1,58 @@
 """Iterative measures on a directed graph given as ``node`` rows and ``source``/``target`` rows.
 
 Every iteration ends in a checkpoint in the shared folder, so plans stay short and a lost executor
-costs one iteration at most. While the nodes are small enough to broadcast, the edges never move.
+costs one iteration at most. The edges are shuffled once at most, however many iterations there are.
 """
 
-from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.folders import checkpointed, materialize
-from footfall.operators.joins import is_small
+from footfall.operators.joins import broadcast_if_small, is_small, union_all
+from footfall.session import session_settings
 
+# A node with more edges than this has them spread over several tasks.
+HUB_EDGES = 100_000
+# A search keeps its reached nodes in at most this many tables.
+MOST_TABLES = 16
 # Doubling a search's stride costs about three steps, which pays only once a graph has proved deep.
 SINGLE_STEPS = 16
 # Longer strides may take this many rows, or as many as the graph has edges if that is more.
 ROUTE_BUDGET = 2_000_000
 
 
+class Edges:
+    """Stored edges, to be joined again and again with rows about their sources."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = materialize(rows)
+
+    def leaving(self, nodes: DataFrame, few: bool) -> DataFrame:
+        """Join with rows of ``node``. ``few`` nodes are broadcast; more go to where edges lie."""
+        nodes = nodes.withColumnRenamed("node", "source")
+        if few:
+            return self.rows.join(F.broadcast(nodes), "source")
+        salts = F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1))
+        copies = nodes.join(self._hubs, "source", "left").withColumn("salt", salts)
+        return self.layout.join(copies.hint("shuffle_hash"), ["source", "salt"])
+
+    @cached_property
+    def layout(self) -> DataFrame:
+        """The edges partitioned by source, with those of a hub divided by a ``salt``."""
+        salt = F.pmod(F.xxhash64("target"), F.coalesce("salts", F.lit(1)))
+        salted = self.rows.join(self._hubs, "source", "left").withColumn("salt", salt)
+        # A checkpoint remembers its partitioning only if its plan is not adaptive.
+        with session_settings(self.rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            return checkpointed(salted.drop("salts").repartition("source", "salt"))
+
+    @cached_property
+    def _hubs(self) -> DataFrame:
+        salts = self.rows.groupBy("source").agg(F.ceil(F.count("*") / HUB_EDGES).alias("salts"))
+        return broadcast_if_small(materialize(salts.where(F.col("salts") > 1)))
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -26,13 +61,13 @@ def page_rank(
     An edge's ``share`` is the part of its source's score that it carries. A node without outgoing
     edges spreads its score evenly over all nodes.
     """
-    nodes, edges = materialize(nodes), materialize(edges)
-    leaving = _edges_leaving(nodes)
-    size = max(nodes.count(), 1)
+    nodes, links = materialize(nodes), Edges(edges)
+    size, few = max(nodes.count(), 1), is_small(nodes)
     nothing = nodes.select("node", F.lit(0.0).alias("inflow"))
     scores = nodes.select("node", F.lit(1 / size).alias("score"))
     for _ in range(iterations):
-        sent = leaving(edges, scores).select("target", damping * F.col("score") * F.col("share"))
+        carried = damping * F.col("score") * F.col("share")
+        sent = links.leaving(scores, few).select("target", carried)
         flow = Observation()
         inflows = checkpointed(
             nothing.union(sent)
@@ -53,43 +88,46 @@ def distances(
 
     The search is breadth-first and has no depth limit. Most of a site is near its home page, but
     paginated lists form chains thousands long. Past the first levels the search therefore doubles
-    its stride whenever the table of routes up to that length fits the budget.
+    its stride whenever the table of routes up to that length fits the budget. A step writes only
+    the nodes that it newly reaches.
     """
     nodes = materialize(nodes)
-    routes = materialize(edges.select("source", "target", F.lit(1).alias("length")))
-    budget = max(budget, routes.count())
-    leaving = _edges_leaving(nodes)
+    routes = Edges(edges.select("source", "target", F.lit(1).alias("length")))
+    budget = max(budget, routes.rows.count())
     depth = F.col("depth")
 
-    depths = nodes.where(F.col("node") == origin).select("node", F.lit(0).alias("depth"))
-    reached, stride = 0, 1
+    newest = nodes.where(F.col("node") == origin).select("node", F.lit(0).alias("depth"))
+    tables = [(1, newest)]
+    level, stride, next_doubling = 0, 1, SINGLE_STEPS
     while True:
-        found = leaving(routes, depths.where(depth == reached))
-        reached += stride
-        frontier = Observation()
-        depths = checkpointed(
-            depths.union(found.select("target", depth + F.col("length")))
-            .groupBy("node")
-            .agg(F.min(depth).alias("depth"))
-            .observe(frontier, F.count_if(depth == reached).alias("size"))
+        frontier, reached = newest.where(depth == level), union_all(rows for _, rows in tables)
+        level += stride
+        sizes = Observation()
+        newest = checkpointed(
+            routes.leaving(frontier, is_small(frontier))
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.min(depth + F.col("length")).alias("depth"))
+            .join(reached, "node", "left_anti")
+            .observe(sizes, F.count("*").alias("new"), F.count_if(depth == level).alias("frontier"))
         )
-        if not frontier.get["size"]:
-            return nodes.join(depths, "node", "left")
-        if reached >= SINGLE_STEPS:
-            routes = materialize(routes.join(depths, F.col("target") == F.col("node"), "left_anti"))
-            if _doubled_size(routes, stride) <= budget:
-                routes, stride = materialize(_doubled(routes, stride)), 2 * stride
-
-
-def _edges_leaving(nodes: DataFrame) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The join of edges with rows about their sources, chosen once from the size of all nodes."""
-    small = is_small(nodes)
-
-    def join(edges: DataFrame, sources: DataFrame) -> DataFrame:
-        side = F.broadcast(sources) if small else sources
-        return edges.join(side, F.col("source") == F.col("node"))
-
-    return join
+        tables = _fewer_tables([*tables, (sizes.get["new"], newest)])
+        if not sizes.get["frontier"]:
+            return nodes.join(reached.union(newest), "node", "left")
+        if level >= next_doubling:
+            onward = routes.rows.join(reached.toDF("target", "depth"), "target", "left_anti")
+            if _doubled_size(onward, stride) <= budget:
+                routes, stride = Edges(_doubled(materialize(onward), stride)), 2 * stride
+            else:
+                next_doubling = 2 * level
+
+
+def _fewer_tables(tables: list[tuple[int, DataFrame]]) -> list[tuple[int, DataFrame]]:
+    """Of too many tables, given with their sizes, merge the smaller half."""
+    if len(tables) <= MOST_TABLES:
+        return tables
+    by_size = sorted(tables, key=lambda table: table[0])
+    sizes, smaller = zip(*by_size[: MOST_TABLES // 2])
+    return [(sum(sizes), materialize(union_all(smaller))), *by_size[MOST_TABLES // 2 :]]
 
 
 def _doubled(routes: DataFrame, stride: int) -> DataFrame:
@@ -97,7 +135,7 @@ def _doubled(routes: DataFrame, stride: int) -> DataFrame:
     full = routes.where(F.col("length") == stride).select("source", F.col("target").alias("via"))
     longer = full.join(routes.withColumnRenamed("source", "via"), "via")
     return (
-        routes.union(longer.select("source", "target", F.col("length") + stride))
+        routes.unionByName(longer.drop("via").withColumn("length", F.col("length") + stride))
         .groupBy("source", "target")
         .agg(F.min("length").alias("length"))
     )

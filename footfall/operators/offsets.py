@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.folders import materialize
-from footfall.operators.joins import broadcast_if_small, range_join
-from footfall.operators.ranking import rank_all
+from footfall.operators.joins import broadcast_if_small, is_small, range_join
 from footfall.operators.sequences import accumulate, chain_spans
 
 PARTITION = ["topic", "partition_id"]
@@ -30,13 +29,8 @@ def offset_ranges(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def as_commits(ranges: DataFrame, group: str, batch_id: int) -> DataFrame:
     """Offset ranges as the ledger rows of one batch of one group."""
-    return ranges.select(
-        F.lit(group).alias("consumer_group"),
-        *PARTITION,
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        "from_offset",
-        "until_offset",
-    )
+    batch = {"consumer_group": F.lit(group), "batch_id": F.lit(batch_id).cast("long")}
+    return ranges.withColumns(batch)
 
 
 def commits_of(ledger: DataFrame, group: str) -> DataFrame:
@@ -75,17 +69,29 @@ def committed_batches(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def lag(records: DataFrame, ledger: DataFrame) -> DataFrame:
-    """How far every group of the ledger is behind in every partition that has records."""
-    committed = positions(ledger, per=["consumer_group"])
-    backlog = (
-        records.join(broadcast_if_small(committed), PARTITION)
-        .groupBy(*READER, "committed_offset")
-        .agg(F.count_if(_is_unread()).alias("backlog"))
+    """How far every group of the ledger is behind in every partition that has records.
+
+    The committed positions cut a partition into stretches. Each record is counted once, into its
+    stretch, and a group's backlog is the sum of the stretches from its position on. The result is
+    the product of groups and partitions, which is formed only after counting.
+    """
+    committed = materialize(positions(ledger, per=["consumer_group"]))
+    cuts = committed.groupBy(*PARTITION).agg(F.collect_set("committed_offset").alias("cuts"))
+    offset = F.col("record_offset")
+    start = F.array_max(F.filter("cuts", lambda cut: cut <= offset))
+    partitions = (
+        records.join(F.broadcast(cuts) if is_small(committed) else cuts, PARTITION, "left")
+        .withColumn("start", start)
+        .transform(offset_ranges, per=["start"])
+        .groupBy(*PARTITION)
+        .agg(
+            F.min("from_offset").alias("from_offset"),
+            F.max("until_offset").alias("until_offset"),
+            F.collect_list(F.struct("start", "records")).alias("stretches"),
+        )
     )
-    # Groups are numbered so that each partition can fetch them with an ordinary equality join.
-    groups = rank_all(ledger.select("consumer_group").distinct(), [F.asc("consumer_group")])
-    numbers = F.sequence(F.lit(1), F.lit(groups.count()))
-    readers = offset_ranges(records).withColumn("rank", F.explode(numbers)).join(groups, "rank")
+    groups = committed.select("consumer_group").distinct()
+    readers = partitions.crossJoin(broadcast_if_small(groups))
 
     position, end = F.col("committed_offset"), F.col("until_offset")
     state = (
@@ -95,11 +101,12 @@ def lag(records: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(position == end, "caught_up")
         .otherwise("behind")
     )
-    return readers.join(backlog, READER, "left").select(
+    ahead = F.filter("stretches", lambda one: position.isNull() | (one["start"] >= position))
+    return readers.join(committed, READER, "left").select(
         *READER,
         position,
         end.alias("end_offset"),
-        F.coalesce("backlog", "records").alias("unread"),
+        F.aggregate(ahead["records"], F.lit(0).cast("long"), lambda a, b: a + b).alias("unread"),
         state.alias("state"),
     )
 

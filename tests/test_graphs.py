@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from footfall.operators import graphs
+from footfall.session import session_settings
 from tests.support import frame, rows_of
 
 
@@ -43,6 +44,7 @@ def test_nothing_is_reachable_from_a_missing_origin(spark):
 
 def test_page_rank_without_broadcast_equals_the_matrix_iteration(spark, monkeypatch):
     monkeypatch.setattr(graphs, "is_small", lambda nodes: False)
+    monkeypatch.setattr(graphs, "HUB_EDGES", 1)
     edges = [("0", "1", 0.25), ("0", "2", 0.75), ("1", "0", 1.0), ("3", "2", 1.0)]
     steps = np.array([[0, 0.25, 0.75, 0, 0], np.eye(5)[0], [0.2] * 5, np.eye(5)[2], [0.2] * 5])
     expected = np.full(5, 0.2)
@@ -52,3 +54,28 @@ def test_page_rank_without_broadcast_equals_the_matrix_iteration(spark, monkeypa
     nodes, links = graph(spark, 5, edges, "source string, target string, share double")
     scores = [score for _, score in rows_of(graphs.page_rank(nodes, links, iterations=4))]
     assert scores == pytest.approx(expected)
+
+
+def test_laid_out_edges_stay_in_place_and_hubs_are_split(spark, monkeypatch, capsys):
+    monkeypatch.setattr(graphs, "HUB_EDGES", 10)
+    nodes, links = graph(spark, 200, [("0", str(target)) for target in range(200)])
+    edges = graphs.Edges(links)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = edges.leaving(nodes, few=False)
+        joined.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert rows_of(joined, "source", "target") == rows_of(links)
+    assert edges.layout.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_a_level_writes_only_its_new_nodes(spark, monkeypatch):
+    written, write = [], graphs.checkpointed
+
+    def counting(rows):
+        stored = write(rows)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graphs, "checkpointed", counting)
+    graphs.distances(*graph(spark, 4, ["01", "02", "10", "12", "23", "30"]), "0")
+    assert written == [2, 1, 0]
