@@ -42,6 +42,12 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob pattern, relative to the folder."""
+        matches = self._files.globStatus((self / pattern)._path) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in matches]
+
     def make_folder(self, temporary: bool = False) -> None:
         """Create the folder. A new temporary one is removed when the application ends."""
         is_new = not self.exists()

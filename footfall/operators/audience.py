@@ -1,5 +1,7 @@
 """Audience reports, from the rows of ``parsing.user_actions`` or ``parsing.timed_actions``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,11 +55,11 @@ def retention(actions: DataFrame) -> DataFrame:
     )
 
 
-def daily_user_sketches(actions: DataFrame) -> DataFrame:
+def daily_user_sketches(actions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row of bounded size per day: the known users' ``actions`` and a sketch of the users."""
     return (
         actions.where(is_known("userid"))
-        .groupBy("action_day")
+        .groupBy(*per, "action_day")
         .agg(F.count("*").alias("actions"), distinct_sketch("userid").alias("users"))
     )
 

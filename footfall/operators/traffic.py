@@ -1,5 +1,7 @@
 """Traffic reports, from the rows that ``parsing.requests`` returns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,9 +92,9 @@ def bursting_hosts(
     )
 
 
-def daily_path_hits(requests: DataFrame) -> DataFrame:
+def daily_path_hits(requests: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Hits per request day and path, with those that were filed on a later day."""
-    return requests.groupBy("request_day", "path").agg(
+    return requests.groupBy(*per, "request_day", "path").agg(
         F.count("*").alias("hits"),
         F.count_if(F.col("file_day") > F.col("request_day")).alias("late_hits"),
         F.max("file_day").alias("last_file_day"),

@@ -1,22 +1,27 @@
 """Loads that turn raw log lines into stored tables."""
 
 import logging
+import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from operator import add
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.folders import materialize, scratch_folder
 from footfall.functions.actions import ACTION_FIELDS
 from footfall.operators import audience, parsing, traffic
-from footfall.sinks.tables import Combine, UpsertTable, replace_partitions, write_table
+from footfall.operators.joins import broadcast_if_small
+from footfall.sinks.tables import Combine, PartitionedTable, UpsertTable, write_table
 from footfall.sources.tables import ACCESS_LOG, ACTION_LOG
 
 log = logging.getLogger(__name__)
 
+# For each way of combining two values, the aggregate that combines many.
+AGGREGATES = {add: F.sum, F.greatest: F.max, F.hll_union: F.hll_union_agg}
+
 
 def load_page_hits(lines: DataFrame, path: str, strict: bool = False) -> DataFrame:
     """Write request, target and page of access lines as a new table, and return it."""
@@ -45,64 +50,89 @@ class RequestLoad:
     left_out: int
 
 
-def load_requests(
-    lines: DataFrame, path: str, only_days: Collection[date] | None = None
-) -> RequestLoad:
-    """Write well-formed access lines to a table with a folder per ``request_day``.
+def load_requests(lines: DataFrame, path: str) -> RequestLoad:
+    """Write well-formed access lines to a table with folders by ``request_day`` and ``file_day``.
 
-    A load replaces the days that it writes and leaves the others. Lines are filed up to days late,
-    so when only some files are offered, name in ``only_days`` the days that they cover in full.
+    A load replaces what earlier loads took from the same files and leaves all else. So files may
+    come one at a time, late or twice, and late lines join the days that they belong to.
     """
-    if only_days is not None and not only_days:
-        raise ValueError("only_days must name at least one day")
-    offered, loaded = Observation(), Observation()
-    count = F.count("*").alias("rows")
-    rows = parsing.requests(lines.observe(offered, count))
-    if only_days:
-        rows = rows.where(F.col("request_day").isin(*only_days))
-    rows = rows.select("line_id", *parsing.REQUEST_COLUMNS)
-    table = replace_partitions(rows.observe(loaded, count), path, "request_day")
+    file = _file_columns(lines)
+    files = materialize(lines.groupBy(*file).count())
+    days, offered = distinct_days(files, "file_day"), broadcast_if_small(files.select(*file))
+    rows = parsing.requests(lines).select("line_id", *parsing.REQUEST_COLUMNS, *file)
+    table = PartitionedTable(lines.sparkSession, path, rows.schema, ["request_day", "file_day"])
+
+    def of_those_days(how: str) -> DataFrame:
+        return table.read().where(F.col("file_day").isin(days)).join(offered, file, how)
 
-    left_out = offered.get["rows"] - loaded.get["rows"]
-    log.info("loaded %d requests into %s, left out %d lines", loaded.get["rows"], path, left_out)
-    return RequestLoad(table, loaded.get["rows"], left_out)
+    if days:
+        table.replace(rows.unionByName(of_those_days("left_anti")), "file_day", days)
+    loaded = of_those_days("left_semi").count()
+    left_out = (files.agg(F.sum("count")).first()[0] or 0) - loaded
+    log.info("loaded %d requests into %s, left out %d lines", loaded, path, left_out)
+    return RequestLoad(table.read().drop(*file), loaded, left_out)
 
 
 @dataclass
 class DailySummary:
-    """A summary table, keyed by a day first, that is kept current as daily log files land.
+    """A summary table by day that is kept current as daily log files land.
 
-    ``summarise`` turns lines into rows of the table, and ``combine`` merges their values into the
-    stored ones, so late lines reach the earlier days they belong to. The file days that have been
-    loaded are stored in the same step as their counts.
+    ``summarise`` turns lines into rows of the table for each file, and ``combine`` merges their
+    values into the stored ones, so late lines reach the earlier days they belong to. The files that
+    have been loaded are stored in the same step as their counts.
+
+    What each file added is kept too. A file that is offered again with more lines, such as a day of
+    a log that names no servers, then has its earlier sums taken back.
     """
 
     table: UpsertTable
-    summarise: Callable[[DataFrame], DataFrame]
+    summarise: Callable[[DataFrame, list[str]], DataFrame]
     combine: Mapping[str, Combine]
 
-    def loaded_days(self) -> set[date]:
-        note = self.table.changes.note(self.table.changes.last_id())
-        return set(map(date.fromisoformat, note.get("file_days", [])))
-
     def load(self, lines: DataFrame, file_days: Collection[date] | None = None) -> list[date]:
-        """Merge the given file days, by default all of ``lines``; return those that were new.
+        """Merge the files of ``file_days``, by default all, that are new or have grown.
 
-        A file day is loaded once, so offer it only when all its files are there.
+        Returns the days of those files. Of the others, no line is read.
         """
-        loaded = self.loaded_days()
-        offered = distinct_days(lines, "file_day") if file_days is None else file_days
-        new_days = sorted(set(offered) - loaded)
-        if new_days:
-            added = materialize(self.summarise(lines.where(F.col("file_day").isin(new_days))))
-            day = self.table.keys[0]
-            touched = F.col(day).isin(distinct_days(added, day))
-            self.table.upsert(
-                self.table.changes.last_id() + 1,
-                self.table.combined(added, self.combine, within=touched),
-                note={"file_days": [str(each) for each in sorted(loaded.union(new_days))]},
+        if file_days is not None:
+            lines = lines.where(F.col("file_day").isin(list(file_days)))
+        changes, file = self.table.changes, _file_columns(lines)
+        last_id, load = changes.last_id(), uuid.uuid4().hex
+        files = lines.groupBy(*file).agg(F.count("*").alias("lines"), F.lit(load).alias("load"))
+        loaded = changes.attachment(last_id, files.schema.toDDL())
+        fresh = materialize(
+            files.join(loaded.toDF(*file, "loaded_lines", "earlier_load"), file, "left").where(
+                F.col("lines") > F.coalesce("loaded_lines", F.lit(0))
             )
-        return new_days
+        )
+        if not (days := distinct_days(fresh, "file_day")):
+            return days
+
+        names = broadcast_if_small(fresh.select(*file))
+        unread = lines.where(F.col("file_day").isin(days)).join(names, file, "left_semi")
+        added = write_table(self.summarise(unread, file), self._added_by(load))
+        sums = [name for name, function in self.combine.items() if function is add]
+        for (earlier,) in fresh.select("earlier_load").dropna().distinct().collect():
+            grown = fresh.where(F.col("earlier_load") == earlier)
+            before = lines.sparkSession.read.parquet(self._added_by(earlier))
+            undone = before.withColumns({name: -F.col(name) for name in sums})
+            added = added.unionByName(undone.join(grown, file, "left_semi"))
+        totals = (AGGREGATES[function](name).alias(name) for name, function in self.combine.items())
+        added = materialize(added.groupBy(*self.table.keys).agg(*totals))
+        self.table.upsert(
+            last_id + 1,
+            self.table.combined(added, self.combine),
+            attachment=loaded.join(names, file, "left_anti").union(fresh.select(*files.columns)),
+        )
+        return days
+
+    def _added_by(self, load: str) -> str:
+        return f"{self.table.changes.folder.path}/_by_file/{load}"
+
+
+def _file_columns(lines: DataFrame) -> list[str]:
+    """The columns that tell a log's files apart."""
+    return ["file_day", "server_name"] if "server_name" in lines.columns else ["file_day"]
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -114,8 +144,8 @@ def daily_path_hits_table(spark: SparkSession, path: str) -> DailySummary:
     """Hits per request day and path, kept from access lines."""
     schema = "request_day date, path string, hits bigint, late_hits bigint, last_file_day date"
     return DailySummary(
-        UpsertTable(spark, path, schema, keys=["request_day", "path"]),
-        lambda lines: traffic.daily_path_hits(parsing.requests(lines)),
+        UpsertTable(spark, path, schema, ["request_day", "path"], part=F.unix_date("request_day")),
+        lambda lines, file: traffic.daily_path_hits(parsing.requests(lines), file),
         {"hits": add, "late_hits": add, "last_file_day": F.greatest},
     )
 
@@ -125,7 +155,7 @@ def daily_users_table(spark: SparkSession, path: str) -> DailySummary:
     schema = "action_day date, actions bigint, users binary"
     return DailySummary(
         UpsertTable(spark, path, schema, keys=["action_day"]),
-        lambda lines: audience.daily_user_sketches(parsing.timed_actions(lines)),
+        lambda lines, file: audience.daily_user_sketches(parsing.timed_actions(lines), file),
         {"actions": add, "users": F.hll_union},
     )
 

@@ -5,7 +5,8 @@ hidden folder and renamed into place, so readers never see half a write and noth
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -19,9 +20,13 @@ from footfall.operators.joins import broadcast_if_small
 BATCH_PREFIX = "batch="
 NOTE_FILE = "_note.json"
 ATTACHMENT_FOLDER = "_attached/rows"
+SUPERSEDED_FOLDER = "_superseded"
+FOLD_EVERY = 32
 
 Note = Mapping[str, Any]
 Combine = Callable[[Column, Column], Column]
+# For each part of a table, its snapshots from the oldest, each with the foldings that it holds.
+Layout = dict[int, list[tuple[int, int]]]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -30,22 +35,49 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Write a folder per value of ``column``, in place of any it had, and return the whole table.
+class PartitionedTable:
+    """A plain Parquet table with a level of folders for each of ``columns``.
 
-    Unlike an overwrite, this destroys nothing. Superseded folders are kept under ``_replaced``,
-    where Parquet readers do not look, so a load of the wrong files can be undone.
+    Unlike an overwrite, replacing folders destroys nothing. Superseded ones are kept under
+    ``_replaced``, where Parquet readers do not look, so a load of the wrong files can be undone. A
+    replacement that was interrupted is finished when the table is next opened.
     """
-    table = Location(rows.sparkSession, path)
-    replaced = table / f"_replaced/{datetime.now(UTC):%Y-%m-%dT%H-%M-%S.%f}"
-    with Draft(table) as draft:
-        rows.write.mode("append").partitionBy(column).parquet(draft.path)
-        for name in (name for name in draft.names() if name.startswith(f"{column}=")):
-            if (table / name).exists():
-                replaced.make_folder()
-                (table / name).move_to(replaced / name)
-            (draft / name).move_to(table / name)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, columns: Sequence[str]):
+        self.folder, self.schema, self.columns = Location(spark, path), schema, list(columns)
+        self.folder.make_folder()
+        self._finish_replacement()
+
+    def read(self) -> DataFrame:
+        rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        return rows.select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, column: str, values: Sequence[object]) -> None:
+        """Put ``rows`` in place of all folders where ``column`` has one of ``values``."""
+        folders = "/".join(f"{name}=*" for name in self.columns)
+        chosen = folders.replace(f"{column}=*", f"{column}={{{','.join(map(str, values))}}}")
+        with Draft(self.folder) as draft:
+            writer = rows.hint("rebalance", *self.columns).write.partitionBy(*self.columns)
+            writer.parquet((draft / "new").path)
+            moves = {"old": self.folder.find(chosen), "new": (draft / "new").find(folders)}
+            (draft / NOTE_FILE).write_text(json.dumps(moves))
+            draft.publish(self.folder / "_pending")
+        self._finish_replacement()
+
+    def _finish_replacement(self) -> None:
+        pending = self.folder / "_pending"
+        if not pending.exists():
+            return
+        moves = json.loads((pending / NOTE_FILE).read_text())
+        for names, source, target in (
+            (moves["old"], self.folder, pending / "old"),
+            (moves["new"], pending / "new", self.folder),
+        ):
+            for name in (name for name in names if not (target / name).exists()):
+                (target / name.rpartition("/")[0]).make_folder()
+                (source / name).move_to(target / name)
+        (self.folder / "_replaced").make_folder()
+        pending.move_to(self.folder / f"_replaced/{datetime.now(UTC):%Y-%m-%dT%H-%M-%S.%f}")
 
 
 def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
@@ -85,15 +117,17 @@ class BatchTable:
         rows: DataFrame,
         note: Note | None = None,
         attachment: DataFrame | None = None,
+        partition_by: Sequence[str] = (),
     ) -> bool:
         """Add a batch unless it is present, and tell whether it was added."""
-        target = self._batch(batch_id)
+        target = self.batch_folder(batch_id)
         if target.exists():
             # A stateful stream commits its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return False
         with Draft(self.folder) as draft:
-            rows.select(*self.columns).write.mode("append").parquet(draft.path)
+            writer = rows.select(*self.columns, *partition_by).write.partitionBy(*partition_by)
+            writer.mode("append").parquet(draft.path)
             if note is not None:
                 (draft / NOTE_FILE).write_text(json.dumps(note))
             if attachment is not None:
@@ -102,6 +136,19 @@ class BatchTable:
         self._written[batch_id] = draft
         return True
 
+    def write_folding(self, batch_id: int, rows: DataFrame, every: int = FOLD_EVERY) -> None:
+        """``write``, where each ``every``-th batch takes in those before it, and so on by powers.
+
+        The number of folders then grows with the logarithm of the number of batches. Until the
+        folded batches are retired their rows are there twice, so repeated rows must do no harm.
+        """
+        span = 1
+        while (batch_id + 1) % (span * every) == 0:
+            span *= every
+        folded = [n for n in self.batch_ids() if batch_id - span < n < batch_id] if span > 1 else []
+        self.write(batch_id, rows.unionByName(self.read_batches(*folded)) if folded else rows)
+        self.retire_batches(folded)
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
         paths = [self.folder.path] if self.folder.exists() else []
@@ -114,35 +161,51 @@ class BatchTable:
 
     def read_batches(self, *batch_ids: int) -> DataFrame:
         """The rows of those of the given batches that are present."""
-        return self._read(self.schema, [self._batch(batch_id) for batch_id in batch_ids])
+        return self.read_folders(map(self.batch_folder, batch_ids))
 
     def note(self, batch_id: int) -> dict[str, Any]:
         """A batch's note; empty if there is none."""
-        file = self._batch(batch_id) / NOTE_FILE
+        file = self.batch_folder(batch_id) / NOTE_FILE
         return json.loads(file.read_text()) if file.exists() else {}
 
     def attachment(self, batch_id: int, schema: str) -> DataFrame:
         """A batch's attached table; empty if there is none."""
-        return self._read(schema, [self._batch(batch_id) / ATTACHMENT_FOLDER])
+        return self.read_folders([self.batch_folder(batch_id) / ATTACHMENT_FOLDER], schema)
 
     def retire(self, before: int) -> None:
-        """Remove superseded batches that this object wrote. Those of earlier runs stay."""
-        for batch_id in [batch_id for batch_id in self._written if batch_id < before]:
-            self._written.pop(batch_id).remove()
+        """``retire_batches`` for all batches below a number."""
+        self.retire_batches(batch_id for batch_id in self.batch_ids() if batch_id < before)
+
+    def retire_batches(self, batch_ids: Iterable[int]) -> None:
+        """Take batches out of the table. Only those that this object wrote are deleted.
 
-    def _batch(self, batch_id: int) -> Location:
+        Those of earlier runs are kept under ``_superseded``, where nothing reads or lists them.
+        """
+        for batch_id in batch_ids:
+            if batch_id in self._written:
+                self._written.pop(batch_id).remove()
+            else:
+                (self.folder / SUPERSEDED_FOLDER).make_folder()
+                self.batch_folder(batch_id).move_to(self.folder / f"{SUPERSEDED_FOLDER}/{batch_id}")
+
+    def batch_folder(self, batch_id: int) -> Location:
         return self.folder / f"{BATCH_PREFIX}{batch_id}"
 
-    def _read(self, schema: str, folders: Sequence[Location]) -> DataFrame:
+    def read_folders(self, folders: Iterable[Location], schema: str | None = None) -> DataFrame:
+        """The rows of those of the given folders that are present."""
         present = (folder.path for folder in folders if folder.exists())
-        return read_parquet(self.spark, schema, *present)
+        return read_parquet(self.spark, schema or self.schema, *present)
 
 
 class UpsertTable:
-    """A table with one row per key, where a batch writes only the rows that it changes.
+    """A table with one row per key, where the cost of a batch follows the batch and not the table.
+
+    Changed rows are appended, and reading keeps the newest row of each key. ``part`` is an integer
+    worked out from the keys, such as a day, that divides the table; a lookup reads only its parts.
 
-    Changed rows are appended, and reading keeps the newest row of each key. After
-    ``compact_every`` batches they are folded into a snapshot, which bounds the work of a reader.
+    After ``compact_every`` batches the changes are folded into a snapshot of the parts that they
+    touch. It takes in a part's older snapshots only while those hold no more foldings than itself,
+    so a part has few snapshots and a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -151,14 +214,16 @@ class UpsertTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_every: int = 50,
+        compact_every: int = 20,
+        part: Column | None = None,
     ):
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
         self.values = [name for name in self.columns if name not in self.keys]
         self.compact_every = compact_every
+        self.part = (F.lit(0) if part is None else part).alias("part")
         self.changes = BatchTable(spark, f"{path}/changes", f"{schema}, _version bigint")
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", self.changes.schema)
 
     def upsert(
         self,
@@ -167,8 +232,12 @@ class UpsertTable:
         delete: DataFrame | None = None,
         note: Note | None = None,
         attachment: DataFrame | None = None,
+        oldest_part: float = -math.inf,
     ) -> None:
-        """Remove the keys of ``delete``, then insert or replace ``rows``."""
+        """Remove the keys of ``delete``, then insert or replace ``rows``.
+
+        Parts below ``oldest_part`` have expired, and are dropped when changes are next folded.
+        """
         # An even version is a deletion, and the odd one after it is a row of the same batch.
         changes = rows.select(*self.columns, _version(2 * batch_id + 1))
         if delete is not None:
@@ -177,20 +246,11 @@ class UpsertTable:
         self.changes.write(batch_id, changes, note, attachment)
         folded = self.snapshots.last_id()
         if batch_id - folded >= self.compact_every:
-            self.snapshots.write(batch_id, self.read())
-            # The generation before this snapshot stays, for readers that are under way.
-            self.snapshots.retire(before=folded)
-            self.changes.retire(before=folded + 1)
-
-    def combined(
-        self, rows: DataFrame, combine: Mapping[str, Combine], within: Column | None = None
-    ) -> DataFrame:
-        """``rows`` with each value combined with the stored value of the same key, if any.
-
-        Stored rows are looked up by key, or else by ``within``, a condition on the keys that all of
-        ``rows`` meet and that lets the scan skip files.
-        """
-        stored = self.read(rows.select(*self.keys)) if within is None else self.read().where(within)
+            self._fold(folded, batch_id, oldest_part)
+
+    def combined(self, rows: DataFrame, combine: Mapping[str, Combine]) -> DataFrame:
+        """``rows`` with each value combined with the stored value of the same key, if any."""
+        stored = self.read(rows.select(*self.keys), parts=rows.select(self.part))
         stored = stored.select(*self.keys, F.struct(*self.values).alias("_stored"))
         old = F.col("_stored")
         merged = {
@@ -199,26 +259,66 @@ class UpsertTable:
         }
         return rows.join(stored, self.keys, "left").withColumns(merged).drop("_stored")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those that occur in ``matching``.
+    def read(self, matching: DataFrame | None = None, parts: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that occur in ``matching`` and ``parts``.
 
         ``matching`` holds some or all key columns. It is applied during the scan, so a lookup
-        shuffles only the rows that it finds.
+        shuffles only the rows that it finds. ``parts`` has one column, the parts to look in.
         """
         folded = self.snapshots.last_id()
         recent = [batch_id for batch_id in self.changes.batch_ids() if batch_id > folded]
-        rows = self.changes.read_batches(*recent)
-        if folded >= 0:
-            snapshot = self.snapshots.read_batches(folded)
-            rows = rows.unionByName(snapshot.select("*", _version(2 * folded + 1)))
-        parts = len(recent) + (folded >= 0)
-        if parts and matching is not None:
+        changes, layout = self.changes.read_batches(*recent), self._layout(folded)
+        if parts is not None and (recent or layout):
+            wanted = {part for (part,) in parts.distinct().collect()}
+            changes = changes.where(self.part.isin(wanted))
+            layout = {part: layout[part] for part in wanted & layout.keys()}
+        rows = changes.unionByName(self._snapshot_rows(layout))
+        layers = len(recent) + max(map(len, layout.values()), default=0)
+        if layers and matching is not None:
             rows = rows.join(broadcast_if_small(matching), matching.columns, "left_semi")
-        if parts > 1:
-            newest = (F.max_by(name, "_version").alias(name) for name in self.values)
-            rows = rows.groupBy(*self.keys).agg(F.max("_version").alias("_version"), *newest)
-        return rows.where(F.col("_version") % 2 == 1).select(*self.columns)
+        return (self._newest(rows) if layers > 1 else rows).where(_is_live()).select(*self.columns)
+
+    def _layout(self, snapshot_id: int) -> Layout:
+        return {int(part): held for part, held in self.snapshots.note(snapshot_id).items()}
+
+    def _snapshot_rows(self, layout: Layout) -> DataFrame:
+        return self.snapshots.read_folders(
+            self.snapshots.batch_folder(snapshot_id) / f"part={part}"
+            for part, held in layout.items()
+            for snapshot_id, _ in held
+        )
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = (F.max_by(name, "_version").alias(name) for name in self.values)
+        return rows.groupBy(*self.keys).agg(F.max("_version").alias("_version"), *newest)
+
+    def _fold(self, folded: int, batch_id: int, oldest_part: float) -> None:
+        changes = self.changes.read_batches(*range(folded + 1, batch_id + 1))
+        changes = changes.where(self.part >= oldest_part)
+        before = self._layout(folded)
+        after = {part: list(held) for part, held in before.items() if part >= oldest_part}
+        taken_in = {}
+        for (part,) in changes.select(self.part).distinct().collect():
+            held, foldings, taken_in[part] = after.setdefault(part, []), 1, []
+            while held and held[-1][1] <= foldings:
+                taken_in[part].append(held.pop())
+                foldings += taken_in[part][-1][1]
+            held.append((batch_id, foldings))
+        # A deletion must stay for as long as an older snapshot may hold its row.
+        layered = self.part.isin([part for part in taken_in if len(after[part]) > 1])
+        rows = self._newest(changes.unionByName(self._snapshot_rows(taken_in)))
+        rows = rows.where(_is_live() | layered).select("*", self.part)
+        self.snapshots.write(batch_id, rows, note=after, partition_by=["part"])
+
+        # The generation before this snapshot stays, for readers that are under way.
+        in_use = {number for held in (*before.values(), *after.values()) for number, _ in held}
+        self.snapshots.retire_batches(set(self.snapshots.batch_ids()) - in_use - {folded, batch_id})
+        self.changes.retire(before=folded + 1)
 
 
 def _version(number: int) -> Column:
     return F.lit(number).cast("long").alias("_version")
+
+
+def _is_live() -> Column:
+    return F.col("_version") % 2 == 1

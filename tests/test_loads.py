@@ -1,25 +1,56 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from footfall.folders import Location
 from footfall.plans import loads, loads_sql
 from footfall.sources.tables import ACCESS_LOG, ACTION_LOG
-from tests.support import access_line, assert_matches_sql, day, files_in, lines_frame, rows_of
+from tests.support import (
+    access_line,
+    assert_matches_sql,
+    day,
+    files_in,
+    frame,
+    lines_frame,
+    rows_of,
+)
 
 
-def test_a_rerun_replaces_its_days_and_leaves_the_others(spark, tmp_path):
-    def load(lines, only_days=None):
-        return loads.load_requests(lines_frame(spark, lines), str(tmp_path), only_days)
+def log_file(spark, number, *lines, server="web"):
+    rows = [(line_id, server, day(number), line) for line_id, line in enumerate(lines)]
+    return frame(spark, rows, ACCESS_LOG.schema)
 
-    first = load([access_line("/a"), access_line("/b", 86_400), "cut line", ""])
-    assert (first.loaded, first.left_out) == (2, 2)
+
+def test_a_rerun_replaces_its_files_and_leaves_the_others(spark, tmp_path):
+    def load(*file, **options):
+        return loads.load_requests(log_file(spark, *file, **options), str(tmp_path))
+
+    first = load(0, access_line("/a"), "cut line", "")
+    assert (first.loaded, first.left_out) == (1, 2)
+    load(1, access_line("/late"), access_line("/b", 86_400))
+    table = load(1, access_line("/c", 86_400), server="slow").table
     assert (tmp_path / f"request_day={day(1)}").is_dir()
+    assert rows_of(table, "path") == [("/a",), ("/b",), ("/c",), ("/late",)]
+
+    table = load(1, access_line("/d", 86_400)).table
+    assert rows_of(table, "request_day", "path") == [(day(0), "/a"), (day(1), "/c"), (day(1), "/d")]
+    superseded = map(str, tmp_path.glob("_replaced/*/old/*/*/*.parquet"))
+    assert set(rows_of(spark.read.parquet(*superseded), "path")) == {("/b",), ("/c",), ("/late",)}
+
+
+def test_an_interrupted_replacement_is_finished_by_the_next_load(spark, tmp_path, monkeypatch):
+    move = Location.move_to
 
-    table = load([access_line("/c", 86_400)]).table
-    assert rows_of(table, "request_day", "path") == [(day(0), "/a"), (day(1), "/c")]
-    table = load([access_line("/late"), access_line("/d", 86_400)], only_days=[day(1)]).table
-    assert rows_of(table, "request_day", "path") == [(day(0), "/a"), (day(1), "/d")]
-    superseded = map(str, tmp_path.glob("_replaced/*/request_day=*/*.parquet"))
-    assert rows_of(spark.read.parquet(*superseded), "path") == [("/b",), ("/c",)]
+    def crash_before_new_folders(source, target):
+        if "/_pending/new/" in source.path:
+            raise OSError("power cut")
+        move(source, target)
+
+    loads.load_requests(log_file(spark, 0, access_line("/old")), str(tmp_path))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(Location, "move_to", crash_before_new_folders)
+        loads.load_requests(log_file(spark, 0, access_line("/new")), str(tmp_path))
+    table = loads.load_requests(log_file(spark, 1, access_line("/next")), str(tmp_path)).table
+    assert rows_of(table, "path") == [("/new",), ("/next",)]
 
 
 def test_every_line_is_either_accepted_or_quarantined(spark, awkward, tmp_path):
@@ -52,10 +83,19 @@ def test_increments_in_any_order_equal_one_load(spark, awkward, tmp_path):
     assert_matches_sql(table.read(), awkward, loads_sql.DAILY_PATH_HITS)
 
 
+@pytest.mark.parametrize("on_time", ["server_name = 'a'", "line_id % 3 = 0"])
+def test_late_and_grown_files_are_merged(spark, awkward, tmp_path, on_time):
+    lines = ACCESS_LOG.read(spark, awkward)
+    summary = loads.daily_path_hits_table(spark, str(tmp_path))
+    summary.load(lines.where(on_time))
+    summary.load(lines)
+    assert_matches_sql(summary.table.read(), awkward, loads_sql.DAILY_PATH_HITS)
+
+
 def test_late_actions_merge_into_their_days_sketch(spark, sample_site, tmp_path):
     lines = ACTION_LOG.read(spark, sample_site)
     summary = loads.daily_users_table(spark, str(tmp_path))
-    summary.load(lines, loads.distinct_days(lines, "file_day")[::2])
+    summary.load(lines.where("line_id % 5 > 0"), loads.distinct_days(lines, "file_day")[::2])
     summary.load(lines)
     stored = summary.table.read().selectExpr("action_day", "actions", "hll_sketch_estimate(users)")
     at_once = loads.approx_rolling_active_users(spark, sample_site)

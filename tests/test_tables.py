@@ -48,7 +48,7 @@ def test_a_failed_batch_leaves_nothing_behind(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 2)]
 
 
-@pytest.mark.parametrize("compact_every", [2, 50])
+@pytest.mark.parametrize("compact_every", [1, 2, 50])
 def test_upserts_and_deletions_survive_compaction(spark, tmp_path, compact_every):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["page"], compact_every)
     batches = [({"a": 1, "b": 2}, "b"), ({"a": None, "c": 3}, ""), ({"c": 1}, "bc"), ({}, "")]
@@ -65,8 +65,30 @@ def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["page"], compact_every=1)
     for batch_id in (1, 2, 3):
         table.upsert(batch_id, table.combined(counts(spark, a=1, b=1), {"hits": add}))
-    assert (table.changes.batch_ids(), table.snapshots.batch_ids()) == ([0, 3], [2, 3])
+    assert (table.changes.batch_ids(), table.snapshots.batch_ids()) == ([3], [2, 3])
     assert rows_of(table.read()) == [("a", 4), ("b", 3)]
+    (kept,) = tmp_path.glob("*/_superseded/*")
+    assert rows_of(spark.read.parquet(str(kept)), "page", "hits") == [("a", 1)]
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_parts(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["page"], 1, part=F.length("page"))
+    table.upsert(0, spark.range(50_000).selectExpr("string(id) AS page", "1L AS hits"))
+    merged = table.combined(counts(spark, **{"7": 2}), {"hits": add})
+    assert {file.split("/")[-2] for file in merged.inputFiles()} == {"part=1"}
+    table.upsert(1, merged)
+    table.upsert(2, counts(spark, **{"8": 5}))
+    assert [table.snapshots.read_batches(number).count() for number in (1, 2)] == [10, 1]
+    assert rows_of(table.read().where("hits > 1")) == [("7", 3), ("8", 5)]
+    assert table.read().count() == 50_000
+
+
+def test_folding_keeps_few_folders_across_restarts(spark, tmp_path):
+    for batch_id in range(13):
+        table = BatchTable(spark, str(tmp_path), SCHEMA)
+        table.write_folding(batch_id, counts(spark, a=batch_id), every=3)
+    assert table.batch_ids() == [8, 11, 12]
+    assert rows_of(table.read()) == [("a", batch_id) for batch_id in range(13)]
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
