@@ -5,16 +5,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.models import crawlers, forecast, next_path, recommendations, segments
+from footfall.models import (
+    crawlers,
+    forecast,
+    next_path,
+    path_sets,
+    recommendations,
+    returns,
+    segments,
+)
 from footfall.plans import actions, consumers, loads, navigation, pages, traffic
 from footfall.streaming import (
     audience,
     ingest,
+    page_history,
     page_totals,
     page_windows,
     preview,
     registrations,
+    signups,
     silences,
+    takeover,
 )
 from footfall.streaming.job import StreamJob
 
@@ -23,14 +34,17 @@ Report = Callable[[SparkSession, str], DataFrame]
 REPORT_MODULES = (
     *(pages, traffic, navigation, actions, consumers, loads),
     *(page_windows, page_totals, registrations, ingest, audience, silences),
-    *(forecast, next_path, segments, recommendations, crawlers),
+    *(page_history, takeover, signups),
+    *(forecast, next_path, segments, recommendations, crawlers, returns, path_sets),
 )
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "preview-top-pages": preview.TopPagesPreview,
     "window-top-pages": page_windows.WindowTopPages,
     "window-page-counts": page_windows.WindowPageCounts,
+    "page-count-history": page_history.PageCountHistory,
     "running-top-pages": page_totals.RunningTopPages,
+    "consumer-takeover": takeover.ConsumerTakeover,
     "backfilled-top-pages": page_totals.BackfilledTopPages,
     "page-totals": page_totals.PageTotals,
     "expiring-page-totals": page_totals.ExpiringPageTotals,
@@ -40,6 +54,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "registration-spikes": registrations.RegistrationSpikes,
     "event-time-registrations": registrations.EventTimeRegistrations,
     "hits-and-registrations": registrations.HitsAndRegistrations,
+    "signup-outcomes": signups.SignupOutcomes,
     "section-windows": audience.SectionWindows,
     "user-sessions": audience.UserSessions,
     "archive": ingest.TopicArchive,

@@ -4,7 +4,6 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Sequence
-from datetime import date
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +45,7 @@ SWITCH = {"action": argparse.BooleanOptionalAction}
 JOB_OPTIONS = {
     "folder": {"help": "home of the checkpoint and the output; give the same one to resume"},
     "trigger_seconds": {"type": int, "help": "time between micro-batches"},
+    "echo_rows": {"type": int, "help": "rows printed of each batch; the tables keep all"},
     "strict": {**SWITCH, "help": "stop at a malformed line"},
     "partitions": {"type": int, "help": "parallelism of the state, fixed at the first start"},
     "k": {"type": int, "help": "length of a ranking"},
@@ -66,6 +66,8 @@ JOB_OPTIONS = {
     "pause_seconds": {"type": int, "help": "longest pause within a session"},
     "within_seconds": {"type": int, "help": "period in which an equal line is a resend"},
     "quiet_seconds": {"type": int, "help": "longest pause that is no silence"},
+    "fold_after_seconds": {"type": int, "help": "age at which a minute or hour is folded"},
+    "patience_seconds": {"type": int, "help": "time after which an open form is abandoned"},
 }
 
 
@@ -117,6 +119,13 @@ def _add_feed_options(command: argparse.ArgumentParser) -> None:
     feeds.add_argument("--topic", **each, help="Kafka topics, comma-separated")
     feeds.add_argument("--broker-time-slack", type=int, help="use Kafka's times; seconds to wait")
     feeds.add_argument("--kafka-option", **each, type=assignment, metavar="NAME=VALUE")
+    feeds.add_argument(
+        "--topic-partitions",
+        **each,
+        type=assignment,
+        metavar="TOPIC=COUNT",
+        help="for a takeover, a topic that has more partitions than the ledger knows",
+    )
     feeds.add_argument("--socket", **each, type=socket_address, metavar="HOST:PORT")
     feeds.add_argument("--recording", **each, help="Parquet records to replay in place of a feed")
     command.add_argument("--quiet", action="store_true", help="publish to the tables only")
@@ -143,8 +152,7 @@ def _add_loads(commands) -> None:
     for name, run in (("load-hits", _load_hits), ("load-actions", _load_actions)):
         command = _command(commands, name, run, **paths)
         command.add_argument("--strict", action="store_true", help="stop at a malformed line")
-    command = _command(commands, "load-requests", _load_requests, **paths)
-    command.add_argument("--day", action="append", type=date.fromisoformat, help="only this day")
+    _command(commands, "load-requests", _load_requests, **paths)
     _command(commands, "screen-access", _screen_access, **paths)
     _add_output_options(_command(commands, "update-path-hits", _update_path_hits, **paths))
     _add_output_options(_command(commands, "update-daily-users", _update_daily_users, **paths))
@@ -218,10 +226,12 @@ def _live_feeds(args: argparse.Namespace) -> dict[str, Feed]:
     """The live feeds by name, after checking that the job gets the feeds it takes."""
     if args.topic and not args.brokers:
         args.fail("--topic needs --brokers")
-    feeds = {
-        topic: TopicFeed(args.brokers, topic, args.broker_time_slack, dict(args.kafka_option))
-        for topic in args.topic
+    settings = {
+        "broker_time_slack": args.broker_time_slack,
+        "options": dict(args.kafka_option),
+        "partition_counts": {topic: int(count) for topic, count in args.topic_partitions},
     }
+    feeds = {topic: TopicFeed(args.brokers, topic, **settings) for topic in args.topic}
     feeds |= {f"{feed.host}:{feed.port}": feed for feed in args.socket}
     if bool(feeds) == bool(args.recording):
         args.fail("give either live feeds (--topic, --socket) or recordings (--recording)")
@@ -251,8 +261,8 @@ def _load_actions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_requests(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write access lines to a typed request table by day, replacing the days written."""
-    load = loads.load_requests(spark.read.parquet(args.source), args.target, args.day)
+    """Write access lines to a typed request table by day, replacing files loaded before."""
+    load = loads.load_requests(spark.read.parquet(args.source), args.target)
     print(f"Loaded {load.loaded} requests and left out {load.left_out} lines.")
 
 
@@ -264,18 +274,18 @@ def _screen_access(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _update_path_hits(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge new days of the access log into the table of daily hits per path."""
+    """Merge new files of the access log into the table of daily hits per path."""
     summary = loads.daily_path_hits_table(spark, args.target)
     days = summary.load(spark.read.parquet(args.source))
-    _output(f"Daily path hits after {len(days)} new days", summary.table.read(), args)
+    _output(f"Daily path hits after new files of {len(days)} days", summary.table.read(), args)
 
 
 def _update_daily_users(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge new days of the action log into the table of daily user sketches."""
+    """Merge new files of the action log into the table of daily user sketches."""
     summary = loads.daily_users_table(spark, args.target)
     days = summary.load(spark.read.parquet(args.source))
     users = rolling_active_users(summary.table.read())
-    _output(f"Active users after {len(days)} new days", users, args)
+    _output(f"Active users after new files of {len(days)} days", users, args)
 
 
 def _update_page_totals(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -51,6 +51,15 @@ def visits(
     return summaries.withColumnRenamed("session_start", "start_time")
 
 
+def visited_paths(
+    requests: DataFrame, pause: int = VISIT_PAUSE, busy_rows: int = BUSY_KEY_ROWS
+) -> DataFrame:
+    """One row for each visit and each path that it requests."""
+    return _per_visit(
+        requests, lambda rows, busy: rows.select(*VISIT, "path").distinct(), pause, busy_rows
+    )
+
+
 def moves(
     requests: DataFrame, pause: int = VISIT_PAUSE, busy_rows: int = BUSY_KEY_ROWS
 ) -> DataFrame:

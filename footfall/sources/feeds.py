@@ -4,16 +4,19 @@ Spark closes a window only when later rows arrive, so on its own it would publis
 source is quiet. A feed's clock sends ticks that move time on regardless.
 """
 
+import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A tick at this instant in epoch seconds, far beyond the year 9999, says that a feed is over.
 END_OF_FEED = 10**12
+# In Kafka's starting offsets, this stands for the earliest record of a partition.
+EARLIEST_OFFSET = -2
 
 
 class Feed(ABC):
@@ -23,17 +26,39 @@ class Feed(ABC):
     bounded = False
     # Whether the source can deliver again from a checkpointed position.
     resumable = True
+    # If set, windows go by the records' own times and wait this many seconds for those that lag.
+    time_slack: int | None = None
+    # Whether records whose own times a watermark cannot take have been set aside already.
+    screened = False
 
     @abstractmethod
+    def timed_records(self, spark: SparkSession) -> DataFrame:
+        """The stream of records, with the ``arrived_at`` that the source gives them, if any."""
+
     def records(self, spark: SparkSession) -> DataFrame:
-        """The stream of records."""
+        """The stream of records, on the feed's clock."""
+        records = self.timed_records(spark)
+        return stamp_arrival(records) if self.time_slack is None else records
+
+    def sent_at(self) -> Column:
+        """The time of a timed record, but no later than the micro-batch that reads it.
+
+        A sender's wrong clock thus cannot move a job's time into the future.
+        """
+        return F.least("arrived_at", F.current_timestamp())
+
+    def starting_at(self, positions: Mapping[tuple[str, int], int]) -> "Feed":
+        """This feed from an offset in each given topic partition, if the source can seek."""
+        return self
 
     def disorder_seconds(self) -> int:
         """How far a record's ``arrived_at`` may lie behind those of earlier micro-batches."""
-        return 0
+        return self.time_slack or 0
 
     def ticks(self, spark: SparkSession) -> DataFrame | None:
         """A stream of ``arrived_at`` values that no later record will precede."""
+        if self.time_slack is not None:
+            return None
         pulse = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
         return stamp_arrival(pulse.load()).select("arrived_at")
 
@@ -65,12 +90,16 @@ class Feed(ABC):
 
 @dataclass
 class TopicFeed(Feed):
-    """Kafka topics, from the job's checkpoint or else from the earliest offset.
+    """Kafka topics, from the job's checkpoint, else from given positions, else from the earliest.
+
+    For a windowed job a record arrives when its micro-batch starts, so a backlog counts as arriving
+    all at once and no record is ever late. With ``broker_time_slack``, ``arrived_at`` is the
+    record's Kafka timestamp instead, time moves only with the records, and windows wait that many
+    seconds for partitions that lag. Jobs that judge when a record was sent always use its
+    timestamp. ``options`` go to the ``connector``, which must be on Spark's class path.
 
-    A record arrives when its micro-batch starts, so a backlog counts as arriving all at once and no
-    record is ever late. With ``broker_time_slack``, ``arrived_at`` is the record's Kafka timestamp
-    instead, time moves only with the records, and windows wait that many seconds for partitions
-    that lag. ``options`` go to the ``connector``, which must be on Spark's class path.
+    Kafka wants a starting offset for every partition. A topic is taken to have those up to the
+    highest with a position; ``partition_counts`` names the topics that have more.
     """
 
     brokers: str
@@ -78,26 +107,37 @@ class TopicFeed(Feed):
     broker_time_slack: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
+    partition_counts: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def time_slack(self) -> int | None:
+        return self.broker_time_slack
+
+    @property
+    def topic_names(self) -> list[str]:
+        return self.topics.split(",") if isinstance(self.topics, str) else list(self.topics)
 
     def reader_options(self) -> dict[str, str]:
-        topics = self.topics if isinstance(self.topics, str) else ",".join(self.topics)
         return {
             "kafka.bootstrap.servers": self.brokers,
-            "subscribe": topics,
+            "subscribe": ",".join(self.topic_names),
             "startingOffsets": "earliest",
             **self.options,
         }
 
-    def records(self, spark: SparkSession) -> DataFrame:
+    def timed_records(self, spark: SparkSession) -> DataFrame:
         source = spark.readStream.format(self.connector).options(**self.reader_options()).load()
-        records = topic_records(source)
-        return stamp_arrival(records) if self.broker_time_slack is None else records
+        return topic_records(source)
 
-    def disorder_seconds(self) -> int:
-        return self.broker_time_slack or 0
-
-    def ticks(self, spark: SparkSession) -> DataFrame | None:
-        return super().ticks(spark) if self.broker_time_slack is None else None
+    def starting_at(self, positions: Mapping[tuple[str, int], int]) -> Feed:
+        if not any(topic in self.topic_names for topic, _ in positions):
+            return self
+        starts = {}
+        for topic in self.topic_names:
+            known = (partition + 1 for name, partition in positions if name == topic)
+            count = max([self.partition_counts.get(topic, 1), *known])
+            starts[topic] = {n: positions.get((topic, n), EARLIEST_OFFSET) for n in range(count)}
+        return replace(self, options={"startingOffsets": json.dumps(starts), **self.options})
 
 
 @dataclass
@@ -108,7 +148,7 @@ class SocketFeed(Feed):
     port: int
     resumable = False
 
-    def records(self, spark: SparkSession) -> DataFrame:
+    def timed_records(self, spark: SparkSession) -> DataFrame:
         source = spark.readStream.format("socket").options(host=self.host, port=self.port).load()
         return stamp_arrival(source.select(F.col("value").alias("line")))
 
@@ -118,9 +158,11 @@ class StreamFeed(Feed):
     """Any streaming DataFrame with a ``line`` column, standing in for a live socket or topic."""
 
     stream: DataFrame
+    time_slack: int | None = None
+    screened: bool = False
 
-    def records(self, spark: SparkSession) -> DataFrame:
-        return stamp_arrival(self.stream)
+    def timed_records(self, spark: SparkSession) -> DataFrame:
+        return self.stream if "arrived_at" in self.stream.columns else stamp_arrival(self.stream)
 
 
 def stamp_arrival(rows: DataFrame) -> DataFrame:

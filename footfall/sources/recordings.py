@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.folders import Location
@@ -40,9 +40,15 @@ class RecordedFeed(Feed):
     clock: Location
     bounded = True
 
-    def records(self, spark: SparkSession) -> DataFrame:
+    def timed_records(self, spark: SparkSession) -> DataFrame:
         return self.recording.stream(spark)
 
+    def records(self, spark: SparkSession) -> DataFrame:
+        return self.timed_records(spark)
+
+    def sent_at(self) -> Column:
+        return F.col("arrived_at")
+
     def disorder_seconds(self) -> int:
         # Keeps a session open at the very instant at which a record could still extend it.
         return 1

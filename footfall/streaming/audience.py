@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.actions import VIEW, is_known, known_user
-from footfall.functions.clock import MILLIS, MINUTE, Windows, floor_to, window_bounds
+from footfall.functions.clock import DAY, MILLIS, MINUTE, Windows, floor_to, window_bounds
 from footfall.operators import parsing
 from footfall.operators.sequences import sessionize
 from footfall.sinks.tables import UpsertTable
@@ -28,6 +28,7 @@ class SectionWindows(StreamJob):
 
     windows: Windows = Windows()
     large_state = True
+    has_watermark = True
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         actions = parsing.user_actions(feed.watermarked(self.spark), self.on_error())
@@ -60,15 +61,17 @@ class UserSessions(StreamJob):
 
     No action is too late: it may extend an old session or join two. Sessions can thus never leave a
     state store, so they are kept in a table, one row per session and section, and a micro-batch
-    rewrites only those within reach of its actions.
+    rewrites only those within reach of its actions. The table is divided by day. A session is filed
+    under every day on which an action could join it, so a micro-batch reads just its own days.
     """
 
     pause_seconds: int = 30 * MINUTE
 
     @cached_property
     def sessions(self) -> UpsertTable:
-        schema = "userid string, start_ms bigint, plate string, end_ms bigint, actions bigint"
-        return self.upsert_table("sessions", schema, keys=["userid", "start_ms", "plate"])
+        schema = "day bigint, userid string, start_ms bigint, plate string, end_ms bigint"
+        keys = ["day", "userid", "start_ms", "plate"]
+        return self.upsert_table("sessions", f"{schema}, actions bigint", keys, part=F.col("day"))
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         actions = parsing.timed_actions(feed.records(self.spark), self.on_error())
@@ -78,6 +81,7 @@ class UserSessions(StreamJob):
     def result(self) -> DataFrame:
         return (
             self.sessions.read()
+            .where(F.col("day") == _day(F.col("start_ms")))
             .groupBy("userid", "start_ms", "end_ms")
             .agg(F.sum("actions").alias("actions"), F.count("*").alias("sections"))
         )
@@ -91,8 +95,9 @@ class UserSessions(StreamJob):
                 F.max("timestamp").alias("end_ms"),
                 F.count("*").alias("actions"),
             )
-            .select(*self.sessions.columns)
+            .select(*self.sessions.columns[1:])
         )
+        in_reach = F.sequence(_day(F.col("start_ms") - pause), _day(F.col("end_ms") + pause))
         with cached(spans), cached(self._within_reach(spans, pause)) as touched:
             merged = (
                 sessionize(spans.unionByName(touched), ["userid"], "start_ms", "end_ms", pause)
@@ -100,19 +105,28 @@ class UserSessions(StreamJob):
                 .agg(F.sum("actions").alias("actions"))
                 .withColumnsRenamed({"session_start": "start_ms", "session_end": "end_ms"})
             )
-            self.sessions.upsert(batch_id, merged, delete=touched)
+            new, old = (rows.withColumn("day", F.explode(in_reach)) for rows in (merged, touched))
+            self.sessions.upsert(batch_id, new, delete=old)
 
     def _within_reach(self, spans: DataFrame, pause: int) -> DataFrame:
-        reach = spans.groupBy("userid").agg(
-            (F.min("start_ms") - pause).alias("earliest"), (F.max("end_ms") + pause).alias("latest")
+        start, end = F.col("start_ms"), F.col("end_ms")
+        spans = spans.withColumn("day", F.explode(F.sequence(_day(start), _day(end))))
+        reach = spans.groupBy("day", "userid").agg(
+            (F.min(start) - pause).alias("earliest"), (F.max(end) + pause).alias("latest")
         )
+        stored = self.sessions.read(spans.select("day", "userid"), parts=spans.select("day"))
         return (
-            reach.join(self.sessions.read(matching=spans.select("userid")), "userid")
-            .where((F.col("end_ms") >= F.col("earliest")) & (F.col("start_ms") <= F.col("latest")))
-            .select(*self.sessions.columns)
+            reach.join(stored, ["day", "userid"])
+            .where((end >= F.col("earliest")) & (start <= F.col("latest")))
+            .select(*self.sessions.columns[1:])
+            .distinct()
         )
 
 
+def _day(millis: Column) -> Column:
+    return F.floor(millis / (DAY * MILLIS))
+
+
 def stream_section_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and viewers of each site section in the last 10 seconds, every 5 seconds."""
     return SectionWindows(spark).replay(Recording.of(data_dir, ACTION_TOPIC))
@@ -120,4 +134,4 @@ def stream_section_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions in the action topic; half an hour without an action ends one."""
-    return UserSessions(spark).replay(Recording.of(data_dir, ACTION_TOPIC), runs=2)
+    return UserSessions(spark).replay(Recording.of(data_dir, ACTION_TOPIC))

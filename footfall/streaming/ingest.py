@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.clock import HOUR, MICROS, MINUTE, Windows, interval_start
+from footfall.functions.clock import HOUR, MICROS, MINUTE, floor_to, interval_start
 from footfall.operators import parsing
 from footfall.operators.joins import union_all
 from footfall.operators.offsets import PARTITION, RECORD
@@ -30,7 +30,7 @@ REJECTED_SCHEMA = f"{ORIGIN_SCHEMA}, reason string, line string"
 
 @dataclass(kw_only=True)
 class TopicArchive(StreamJob):
-    """Store every record unchanged, in folders by topic and arrival hour."""
+    """Store every record unchanged, in folders by topic and the hour of its own time."""
 
     def writer(self, feed: Feed) -> DataStreamWriter:
         # The topic also stays in the files, since a folder name cannot hold every text exactly.
@@ -38,7 +38,7 @@ class TopicArchive(StreamJob):
             "topic_name": F.url_encode("topic"),
             "hour_start": interval_start("arrived_at", HOUR),
         }
-        records = feed.records(self.spark).withColumns(folders)
+        records = feed.timed_records(self.spark).withColumns(folders)
         return self.append_to("archive", records).partitionBy(*folders)
 
     def records(self) -> DataFrame:
@@ -74,7 +74,7 @@ class Router(StreamJob):
         return {route: self.batch_table(route, schema) for route, schema in self.schemas.items()}
 
     def writer(self, feed: Feed) -> DataStreamWriter:
-        return feed.records(self.spark).writeStream.foreachBatch(self._store)
+        return feed.timed_records(self.spark).writeStream.foreachBatch(self._store)
 
     def _store(self, records: DataFrame, batch_id: int) -> None:
         with cached(records):
@@ -125,38 +125,56 @@ class SharedTopicSplit(Router):
 class ResendFilter(StreamJob):
     """Copy a feed without the records whose line last arrived at most ``within_seconds`` before.
 
-    Each resend prolongs the period, which ``dropDuplicatesWithinWatermark`` does not offer. Time is
-    cut into slots one period wide: only a line's first record in a slot can be new, and whether it
-    is depends on the line's last arrival in the slot before. That is a plain windowed aggregation,
-    so a flood of one line shrinks to a row per task before the shuffle.
+    Times are the records' own, so a backlog is filtered as it was sent. Each resend prolongs the
+    period, which ``dropDuplicatesWithinWatermark`` does not offer. Time is cut into slots one
+    period wide: only a line's first record in a slot can be new, so a flood of one line shrinks to
+    a row per task before the shuffle. The slots of the last two periods are carried along. No
+    record is too late; one that lags by more than a period is at worst kept although resent.
     """
 
     within_seconds: int = MINUTE
-    large_state = True
+
+    @cached_property
+    def kept(self) -> BatchTable:
+        return self.batch_table("kept", f"{RECORD_KEY_SCHEMA}, line string")
+
+    @cached_property
+    def seen(self) -> BatchTable:
+        return self.batch_table("seen", "line string, first bigint, last bigint")
 
     def writer(self, feed: Feed) -> DataStreamWriter:
-        period = self.within_seconds * MICROS
-        instant = F.unix_micros("arrived_at")
-        in_slot = instant >= F.unix_micros("window.start") + period
-        two_slots = Windows(2 * self.within_seconds, self.within_seconds)
-        before = F.col("before")
-        kept = (
-            feed.watermarked(self.spark)
-            .where(F.col("line").isNotNull())
-            .select("*", two_slots.over("arrived_at"))
-            .groupBy("window", "line")
-            .agg(
-                F.min(F.when(in_slot, F.struct(instant.alias("instant"), *RECORD))).alias("first"),
-                F.max(F.when(~in_slot, instant)).alias("before"),
-            )
-            .where(F.col("first").isNotNull())
-            .where(before.isNull() | (F.col("first.instant") - before > period))
-            .select(*(f"first.{name}" for name in RECORD), "line")
-        )
-        return self.append_to("kept", kept)
+        records = feed.timed_records(self.spark).where(F.col("line").isNotNull())
+        rows = records.select(*RECORD, "line", F.unix_micros(feed.sent_at()).alias("instant"))
+        return rows.writeStream.foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
-        return self.appended("kept", f"{RECORD_KEY_SCHEMA}, line string")
+        return self.kept.read()
+
+    def _publish(self, records: DataFrame, batch_id: int) -> None:
+        period = self.within_seconds * MICROS
+        slots = records.groupBy("line", floor_to(F.col("instant"), period)).agg(
+            F.min("instant").alias("first"),
+            F.max("instant").alias("last"),
+            F.min(F.struct("instant", *RECORD)).alias("opener"),
+        )
+        # The earlier batches that can still matter, each with its newest instant.
+        recent = dict(self.seen.note(batch_id - 1).get("recent", []))
+        in_order = Window.partitionBy("line").orderBy("first", F.asc_nulls_first("opener"))
+        before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        with cached(slots):
+            openers = (
+                slots.unionByName(self.seen.read_batches(*recent), allowMissingColumns=True)
+                .withColumn("is_new", before.isNull() | (F.col("first") - before > period))
+                .where(F.col("is_new") & F.col("opener").isNotNull())
+            )
+            self.kept.write(batch_id, openers.select("opener.*", "line"))
+            usual, newest = slots.agg(F.percentile_approx("last", 0.5, 100), F.max("last")).first()
+            carried = list(recent.items())
+            if newest is not None:
+                carried = [one for one in carried if one[1] >= usual - 2 * period]
+                carried.append((batch_id, newest))
+            self.seen.write(batch_id, slots, note={"recent": carried})
+        self.seen.retire(before=min([batch_id - 1, *recent]))
 
 
 def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,8 @@ from footfall.sinks.console import report
 from footfall.sinks.tables import BatchTable, UpsertTable, read_parquet
 from footfall.sources.feeds import Feed
 from footfall.sources.recordings import RecordedFeed, Recording
+from footfall.sources.tables import TOPIC_SCHEMA
+from footfall.streaming.relays import Relay, RelayedQuery, ScreeningRelay
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # State that grows with the traffic is kept on disk, and only its changes are checkpointed.
@@ -43,11 +44,12 @@ class StreamJob(ABC):
     """A streaming query whose checkpoint and output tables lie together in ``folder``.
 
     A job started on a folder that it used before goes on where it stopped. Without a folder it gets
-    a scratch folder that lasts as long as the application. ``echo`` prints results as they are
-    published, and ``strict`` stops the job at a malformed line instead of skipping it.
+    a scratch folder that lasts as long as the application. ``echo`` prints the first
+    ``echo_rows`` of each batch as it is published, and ``strict`` stops the job at a malformed line
+    instead of skipping it.
 
     ``partitions`` is the parallelism of the job's state and is fixed at the first start. It
-    defaults to the session's shuffle partitions if those are set, and else to its cores.
+    defaults to the session's shuffle partitions; a local session that sets none uses its cores.
     """
 
     spark: SparkSession
@@ -55,6 +57,7 @@ class StreamJob(ABC):
     _: KW_ONLY
     trigger_seconds: int = 5
     echo: bool = False
+    echo_rows: int = 10
     strict: bool = False
     partitions: int | None = None
 
@@ -62,6 +65,8 @@ class StreamJob(ABC):
     large_state = False
     # Whether the end of a replay moves time on, so that the last windows are published.
     closes_windows = True
+    # Whether the job's query has a watermark, behind which Spark discards records.
+    has_watermark = False
 
     def __post_init__(self):
         self.folder = self.folder or scratch_folder(self.spark, "job")
@@ -76,11 +81,11 @@ class StreamJob(ABC):
 
     def settings(self) -> dict[str, str]:
         """Spark settings for the query. Those that the session sets itself take precedence."""
-        chosen = {
-            SHUFFLE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism),
-            # A cached micro-batch lives for seconds, too short to repay compressing it.
-            "spark.sql.inMemoryColumnarStorage.compressed": "false",
-        }
+        # A cached micro-batch lives for seconds, too short to repay compressing it.
+        chosen = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+        context = self.spark.sparkContext
+        if context.master.startswith("local"):
+            chosen[SHUFFLE_PARTITIONS] = str(context.defaultParallelism)
         if self.large_state:
             chosen |= LARGE_STATE_SETTINGS
         if Location(self.spark, self.folder).is_local():
@@ -89,7 +94,9 @@ class StreamJob(ABC):
 
     def start(self, *feeds: Feed) -> StreamingQuery:
         """Start or resume the job. It runs until stopped, unless all feeds are bounded."""
-        checkpoint = self._checkpoint(may_resume=all(feed.resumable for feed in feeds))
+        checkpoint = self._checkpoint(may_resume=True)
+        relays = [self._relay(feed, self.path(f"feed-{n}")) for n, feed in enumerate(feeds)]
+        feeds = [relay.output() if relay else feed for relay, feed in zip(relays, feeds)]
         writer = self.writer(*feeds).option("checkpointLocation", checkpoint)
         if all(feed.bounded for feed in feeds):
             writer = writer.trigger(availableNow=True)
@@ -97,7 +104,8 @@ class StreamJob(ABC):
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         required = {SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}
         with session_settings(self.spark, required, defaults=self.settings()):
-            return writer.start()
+            query = writer.start()
+            return RelayedQuery(query, list(filter(None, relays))) if any(relays) else query
 
     def replay(self, *recordings: Recording, runs: int = 1) -> DataFrame | None:
         """Run the job over recordings, one for each feed, and return the final result.
@@ -107,30 +115,39 @@ class StreamJob(ABC):
         """
         self._checkpoint(may_resume=False)
         work = Location(self.spark, scratch_folder(self.spark, "replay"))
-        feeds = []
-        for number, recording in enumerate(recordings):
-            inbox = Recording(((work / f"inbox-{number}").path,), recording.schema)
-            feeds.append(RecordedFeed(recording if runs == 1 else inbox, work / f"clock-{number}"))
-
-        instalments = _instalments(self.spark, recordings, runs)
-        for instalment in instalments:
-            for recording, feed in zip(recordings, feeds):
-                if runs > 1:
-                    due = recording.table(self.spark).where(instalment)
-                    due.write.mode("append").parquet(*feed.recording.paths)
-                if instalment is instalments[-1] and self.closes_windows:
+        instalment = _instalment(self.spark, recordings, runs)
+        feeds, places = [], [work / f"feed-{number}" for number in range(len(recordings))]
+        for recording, place in zip(recordings, places):
+            if runs > 1:
+                rows = recording.table(self.spark).withColumn("run", instalment)
+                rows.write.partitionBy("run").parquet((place / "held").path)
+                (place / "inbox").make_folder()
+                recording = Recording(((place / "inbox/*").path,), recording.schema)
+            feeds.append(RecordedFeed(recording, place / "clock"))
+
+        for run in range(runs):
+            for feed, place in zip(feeds, places):
+                if (due := place / f"held/run={run}").exists():
+                    due.move_to(place / f"inbox/{run}")
+                if run == runs - 1 and self.closes_windows:
                     feed.finish()
             self.start(*feeds).awaitTermination()
         return self.result()
 
+    def set_aside(self, feed: int = 0) -> DataFrame:
+        """A feed's records whose own times were too far off for a window, with the ``reason``."""
+        return self.batch_table(f"feed-{feed}/set_aside", f"{TOPIC_SCHEMA}, reason string").read()
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def batch_table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, self.path(name), schema)
 
-    def upsert_table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self.spark, self.path(name), schema, keys)
+    def upsert_table(
+        self, name: str, schema: str, keys: Sequence[str], part: Column | None = None
+    ) -> UpsertTable:
+        return UpsertTable(self.spark, self.path(name), schema, keys, part=part)
 
     def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Append a stream to a table through Spark's own exactly-once file sink."""
@@ -145,11 +162,18 @@ class StreamJob(ABC):
         return "fail" if self.strict else lenient
 
     def announce(self, caption: str, table: BatchTable, batch_id: int, *order: str) -> None:
-        """Print a published batch if the job echoes and the batch has rows."""
+        """Print the first rows of a published batch if the job echoes and the batch has any."""
         if self.echo:
             rows = table.read_batches(batch_id)
             if not rows.isEmpty():
-                report(caption, rows.orderBy(*order))
+                report(caption, rows.orderBy(*order), self.echo_rows)
+
+    def _relay(self, feed: Feed, folder: str) -> Relay | None:
+        if not feed.resumable:
+            return Relay(self.spark, feed, folder)
+        if self.has_watermark and feed.time_slack is not None and not feed.screened:
+            return ScreeningRelay(self.spark, feed, folder)
+        return None
 
     def _checkpoint(self, may_resume: bool) -> str:
         """The checkpoint's path, after making sure that running in this folder loses nothing."""
@@ -159,7 +183,7 @@ class StreamJob(ABC):
             # Batches would be numbered from 0 again, and the tables would take them for repeats.
             raise ValueError(f"{self.folder} has content but no checkpoint; use a new folder")
         if not may_resume and (checkpoint / "offsets").names():
-            raise ValueError(f"this feed cannot resume the run in {self.folder}; use a new folder")
+            raise ValueError(f"a replay cannot resume the run in {self.folder}; use a new folder")
         checkpoint.make_folder()
         return checkpoint.path
 
@@ -174,15 +198,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _instalments(spark: SparkSession, recordings: Sequence[Recording], runs: int) -> list[Column]:
-    """Conditions that cut the recordings by arrival time into parts of about equal size."""
+def _instalment(spark: SparkSession, recordings: Sequence[Recording], runs: int) -> Column:
+    """The run, from 0, of each record if the recordings are cut evenly by arrival time."""
     if runs < 1:
         raise ValueError("a replay takes at least one run")
-    cuts = []
+    instant, cuts = F.unix_micros("arrived_at"), []
     if runs > 1:
         times = union_all(recording.table(spark).select("arrived_at") for recording in recordings)
         shares = [run / runs for run in range(1, runs)]
-        found = times.agg(F.percentile_approx(F.unix_micros("arrived_at"), shares, 100)).first()[0]
-        cuts = [F.col("arrived_at") <= F.timestamp_micros(F.lit(cut)) for cut in found or []]
-    reached = [F.lit(False), *cuts, F.lit(True)]
-    return [~before & until for before, until in pairwise(reached)]
+        cuts = times.agg(F.percentile_approx(instant, shares, 100)).first()[0] or []
+    return sum(((instant > cut).cast("int") for cut in cuts), F.lit(0))

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.clock import MICROS, MILLIS, MINUTE
+from footfall.functions.clock import MICROS, MILLIS, MINUTE, floor_to
 from footfall.operators import offsets
 from footfall.operators.offsets import PARTITION
 from footfall.operators.pages import BATCH_SECONDS, leading_pages, page_counts
 from footfall.operators.parsing import page_hits
 from footfall.operators.ranking import most
+from footfall.operators.sequences import chain_spans
 from footfall.operators.sketches import frequent_items
 from footfall.sinks.console import report
 from footfall.sinks.tables import BatchTable, UpsertTable
@@ -26,6 +27,8 @@ from footfall.sources.tables import ACCESS_LOG, ACCESS_TOPIC, LEDGER_SCHEMA
 from footfall.streaming.job import StreamJob, cached
 
 PAGE_COUNT_SCHEMA = "page string, hits bigint"
+# Superseded rankings stay for this many batches, for readers that are under way.
+KEPT_RANKINGS = 10
 
 
 @dataclass(kw_only=True)
@@ -78,30 +81,48 @@ class Leaderboard(StreamJob):
         )
         self.rankings.write(batch_id, leading_pages(contenders, self.k))
         self.announce(f"Top {self.k} pages so far", self.rankings, batch_id, "rank")
+        self.rankings.retire(before=batch_id - KEPT_RANKINGS)
 
 
 @dataclass(kw_only=True)
 class RunningTopPages(Leaderboard):
     """Publish the leading pages of a topic, and after each output commit the offsets it covers.
 
-    ``earlier_commits`` is a ledger to take over from: records below the position that ``group`` has
-    there are skipped. Every batch commits a range for every known partition, empty if it was idle,
-    so the newest batch of ``ledger`` alone gives the whole position.
+    ``earlier_commits`` is a ledger to take over from. It is read once, at the first start, and the
+    feed begins at the positions that ``group`` has there. Every batch commits a range for every
+    known partition, empty if it was idle, so the newest batch of ``ledger`` gives all positions.
     """
 
     group: str = "running_top_pages"
     earlier_commits: DataFrame | None = None
+    ledger_schema = LEDGER_SCHEMA
 
     @cached_property
     def ledger(self) -> BatchTable:
-        return self.batch_table("ledger", LEDGER_SCHEMA)
+        return self.batch_table("ledger", self.ledger_schema)
+
+    @cached_property
+    def taken_over(self) -> BatchTable:
+        schema = "topic string, partition_id bigint, until_offset bigint"
+        return self.batch_table("taken_over", schema)
 
     def writer(self, feed: Feed) -> DataStreamWriter:
-        records = feed.records(self.spark)
-        if self.earlier_commits is not None:
-            records = offsets.unread(records, offsets.commits_of(self.earlier_commits, self.group))
-        # One aggregation holds a row per page and a row per partition, so both advance together.
-        progress = (
+        if self.earlier_commits is not None and not self.taken_over.batch_ids():
+            positions = offsets.positions(offsets.commits_of(self.earlier_commits, self.group))
+            self.taken_over.write(0, positions.toDF(*self.taken_over.columns))
+        if self.taken_over.batch_ids():
+            start = self.taken_over.read()
+            positions = {(topic, number): offset for topic, number, offset in start.collect()}
+            # A source that cannot seek delivers the records before the positions too.
+            records = offsets.unread(feed.starting_at(positions).records(self.spark), start)
+        else:
+            records = feed.records(self.spark)
+        changes = self.progress(records).writeStream.outputMode("update")
+        return changes.foreachBatch(self._publish_and_commit)
+
+    def progress(self, records: DataFrame) -> DataFrame:
+        """One aggregation with a row per page and a row per partition, so both advance together."""
+        return (
             page_hits(records, self.on_error("keep"))
             .groupingSets([["page"], PARTITION], "page", *PARTITION)
             .agg(
@@ -110,23 +131,26 @@ class RunningTopPages(Leaderboard):
                 (F.max("record_offset") + 1).alias("next_offset"),
             )
         )
-        return progress.writeStream.outputMode("update").foreachBatch(self._publish_and_commit)
+
+    def ranges(self, read: DataFrame, positions: DataFrame) -> DataFrame:
+        """The ranges to commit, from the rows of ``progress`` and each partition's ``position``."""
+        return read.join(positions, PARTITION, "full").select(
+            *PARTITION,
+            F.coalesce("position", "first_offset").alias("from_offset"),
+            F.coalesce("next_offset", "position").alias("until_offset"),
+        )
 
     def _publish_and_commit(self, changed: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            last = self.ledger.read_batches(batch_id - 1).where(F.col("batch_id") == batch_id - 1)
+        else:
+            last = self.taken_over.read()
+        positions = offsets.positions(last.coalesce(1)).toDF(*PARTITION, "position")
         with cached(changed):
             self.publish_leaders(changed.where(F.col("page").isNotNull()), batch_id)
-            previous = self.ledger.read_batches(batch_id - 1)
-            ranges = (
-                changed.where(F.col("topic").isNotNull())
-                .join(previous, PARTITION, "full")
-                .select(
-                    *PARTITION,
-                    F.coalesce("until_offset", "first_offset").alias("from_offset"),
-                    F.coalesce("next_offset", "until_offset").alias("until_offset"),
-                )
-            )
+            ranges = self.ranges(changed.where(F.col("topic").isNotNull()), positions)
             commits = offsets.as_commits(ranges, self.group, batch_id)
-            self.ledger.write(batch_id, commits.coalesce(1))
+            self.ledger.write_folding(batch_id, commits.coalesce(1))
 
 
 @dataclass(kw_only=True)
@@ -165,52 +189,68 @@ class BackfilledTopPages(Leaderboard):
 class ExpiringPageTotals(StreamJob):
     """Totals that forget a page after ``idle_seconds`` without a hit.
 
-    A page's run of hits is a session window, which Spark drops from its state once it has been idle
-    for that long. The state is thus the table of current totals, and ``result`` reads it.
+    The totals are published in a table, which is divided into slots of time one idle period wide.
+    A page's run of hits is filed under the slot of its last hit. A micro-batch therefore looks only
+    into neighbouring slots and writes the runs that it extends. Older slots are dropped whole.
     """
 
     trigger_seconds: int = BATCH_SECONDS
     idle_seconds: int = 10 * MINUTE
-    large_state = True
     closes_windows = False
+    has_watermark = True
 
-    def settings(self) -> dict[str, str]:
-        # Each task joins its hits into runs first, so a popular page is not shuffled hit by hit.
-        merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-        return super().settings() | {merge_early: "true"}
+    @cached_property
+    def runs(self) -> UpsertTable:
+        """Runs of hits, with their times in epoch microseconds. A page's newest row counts."""
+        schema = "slot bigint, page string, hits bigint, first bigint, last bigint"
+        return self.upsert_table("runs", schema, ["slot", "page"], part=F.col("slot"))
 
     def writer(self, feed: Feed) -> DataStreamWriter:
-        instant = F.unix_micros("arrived_at")
-        # Lines without a page form a run of their own, since they too tell how late it is.
-        runs = (
-            page_hits(feed.watermarked(self.spark), self.on_error("keep"))
-            .groupBy("page", F.session_window("arrived_at", f"{self.idle_seconds} seconds"))
-            .agg(F.count("*"), F.min(instant), F.max(instant))
-        )
-        return runs.writeStream.format("noop")
-
-    def runs(self) -> DataFrame:
-        """The runs that the job holds now, with their times in epoch microseconds."""
-        state = self.spark.read.format("statestore").load(self.path("checkpoint"))
-        # In the state, a value is named after its aggregate function.
-        return state.select(
-            "key.page",
-            F.col("value.count").alias("hits"),
-            F.col("value.min").alias("first"),
-            F.col("value.max").alias("last"),
-        )
+        # Ticks and lines without a page stay, since they too tell how late it is.
+        rows = feed.with_ticks(self.spark, lambda lines: page_hits(lines, self.on_error("keep")))
+        hits = rows.select("page", F.unix_micros("arrived_at").alias("instant"))
+        return hits.writeStream.foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
-        runs = self.runs()
-        now = runs.agg(F.max("last")).scalar()
-        alive = F.col("last") >= now - self.idle_seconds * MICROS
-        return runs.where(F.col("page").isNotNull() & alive).select(
+        alive_from = self.runs.changes.note(self.runs.changes.last_id()).get("alive_from")
+        return _newest_runs(self.runs.read().where(F.col("last") >= F.lit(alive_from))).select(
             "page",
             "hits",
             F.floor(F.col("first") / MILLIS).alias("first_ms"),
             F.floor(F.col("last") / MILLIS).alias("last_ms"),
         )
 
+    def _publish(self, hits: DataFrame, batch_id: int) -> None:
+        idle, slot, last = self.idle_seconds * MICROS, F.col("slot"), F.col("last")
+        spans = hits.groupBy("page", floor_to(F.col("instant"), idle).alias("slot")).agg(
+            F.count("*").alias("hits"),
+            F.min("instant").alias("first"),
+            F.max("instant").alias("last"),
+        )
+        with cached(spans):
+            before = F.lit(self.runs.changes.note(batch_id - 1).get("alive_from", -(2**62)))
+            alive_from = spans.agg(F.greatest(F.max(last) - idle, before)).first()[0]
+            slots = spans.select(F.explode(F.array(slot - idle, slot, slot + idle)))
+            stored = _newest_runs(self.runs.read(spans.select("page"), parts=slots))
+            together = spans.where(F.col("page").isNotNull()).drop("slot").unionByName(stored)
+            runs = (
+                chain_spans(together, ["page"], "first", "last", idle)
+                .groupBy("page", F.col("session_start").alias("first"))
+                .agg(F.sum("hits").alias("hits"), F.max(last).alias("last"))
+                .where(last >= alive_from)
+                .withColumn("slot", floor_to(last, idle))
+            )
+            note = {"alive_from": alive_from}
+            self.runs.upsert(batch_id, runs, note=note, oldest_part=alive_from - 2 * idle)
+        if self.echo:
+            leaders = self.result().orderBy(*most("hits", "page"))
+            report(f"Pages hit in the last {self.idle_seconds} seconds", leaders, self.echo_rows)
+
+
+def _newest_runs(runs: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("last", "first", "hits")).alias("run")
+    return runs.groupBy("page").agg(newest).select("page", "run.*")
+
 
 @dataclass(kw_only=True)
 class HeavyPages(StreamJob):
@@ -255,7 +295,8 @@ class HeavyPages(StreamJob):
             self.summaries.write(batch_id, summary, note={"total_hits": total})
         self.summaries.retire(before=batch_id - 1)
         if self.echo:
-            report("Heavy pages", self.result().orderBy(*most("estimated_hits", "page")))
+            heaviest = self.result().orderBy(*most("estimated_hits", "page"))
+            report("Heavy pages", heaviest, self.echo_rows)
 
     def _total_after(self, batch_id: int) -> int:
         return self.summaries.note(batch_id).get("total_hits", 0)

@@ -24,6 +24,7 @@ class WindowPageCounts(StreamJob):
     trigger_seconds: int = BATCH_SECONDS
     windows: Windows = Windows.tumbling(BATCH_SECONDS)
     large_state = True
+    has_watermark = True
 
     def counts(self, feed: Feed) -> DataFrame:
         return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.actions import REGISTER, token_is
-from footfall.functions.clock import MICROS, MINUTE, Windows, window_bounds
+from footfall.functions.clock import DAY, MICROS, MINUTE, Windows, window_bounds
 from footfall.operators import parsing
 from footfall.operators.joins import union_all
 from footfall.operators.windows import Fill, covered_starts, with_zeros
@@ -35,6 +35,7 @@ class RegistrationJob(StreamJob):
     windows: Windows = Windows()
     typed: bool = True
     partitions: int | None = COUNTER_PARTITIONS
+    has_watermark = True
 
     def flagged(self, lines: DataFrame) -> DataFrame:
         """All rows, with ``is_registration``. Malformed ones stay: they show that time passed."""
@@ -96,10 +97,12 @@ class RegistrationMonitor(RegistrationJob):
     """Report on live feeds at every trigger, also while nothing arrives. ``sources`` names them.
 
     A report does not wait for its window to close: it covers the micro-batch just read and those
-    before it, back to the window's length.
+    before it, back to the window's length. With ``fill="after_first"`` a source is not reported on
+    until its first registration.
     """
 
     sources: tuple[str, ...] = ("feed",)
+    fill: Fill = "all"
     echo: bool = True
 
     @cached_property
@@ -146,7 +149,15 @@ class RegistrationMonitor(RegistrationJob):
         return self.result().where(F.col("report") <= reports)
 
     def _publish(self, current: DataFrame, batch_id: int) -> None:
-        self.reports.write(batch_id, current)
+        has_any = F.col("registrations") > 0
+        if self.fill == "after_first":
+            with cached(current):
+                begun = set(self.reports.note(batch_id - 1).get("begun", []))
+                begun.update(current.where(has_any).agg(F.collect_set("source")).first()[0])
+                shown = current.where(F.col("source").isin(begun))
+                self.reports.write(batch_id, shown, note={"begun": sorted(begun)})
+        else:
+            self.reports.write(batch_id, current if self.fill == "all" else current.where(has_any))
         self.announce(self.caption(), self.reports, batch_id, "source", "window_start")
 
 
@@ -219,7 +230,9 @@ class EventTimeRegistrations(StreamJob):
 
     A record is late if it arrived more than ``allowed_delay_seconds`` after its own timestamp. A
     watermark on event time could not do this: one record dated next year would make all others
-    late. Windows are therefore rows of a table, which any record can still add to.
+    late. Windows are therefore rows of a table, which any record can still add to. It is divided
+    by day, and a micro-batch reads only the days that it adds to. Arrival is the time that the
+    topic gave a record, so the job's own downtime makes nothing late.
     """
 
     allowed_delay_seconds: int = 35
@@ -228,14 +241,15 @@ class EventTimeRegistrations(StreamJob):
     @cached_property
     def counts(self) -> UpsertTable:
         schema = f"{WINDOW_COUNT_SCHEMA}, late_registrations bigint"
-        return self.upsert_table("counts", schema, keys=["window_start", "window_end"])
+        day = F.floor(F.col("window_start") / DAY)
+        return self.upsert_table("counts", schema, ["window_start", "window_end"], part=day)
 
     @cached_property
     def late_records(self) -> BatchTable:
         return self.batch_table("late_records", f"{TOPIC_SCHEMA}, event_time timestamp")
 
     def writer(self, feed: Feed) -> DataStreamWriter:
-        records = feed.records(self.spark)
+        records = feed.timed_records(self.spark)
         registrations = parsing.with_behavior(parsing.timed_actions(records, self.on_error()))
         rows = registrations.select(*records.columns, "event_time")
         return rows.writeStream.foreachBatch(self._publish)
@@ -268,6 +282,7 @@ class HitsAndRegistrations(StreamJob):
     form_page: str = "signup.jsp"
     windows: Windows = Windows()
     partitions: int | None = COUNTER_PARTITIONS
+    has_watermark = True
 
     def writer(self, access: Feed, actions: Feed) -> DataStreamWriter:
         hits = parsing.page_hits(access.watermarked(self.spark), self.on_error())
@@ -316,9 +331,9 @@ def topic_registration_windows_by_token(spark: SparkSession, data_dir: str) -> D
 
 
 def topic_registration_windows_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's sliding counts from the first registration on, carried across a restart."""
+    """The topic's sliding counts from the first registration on."""
     job = RegistrationWindows(spark, typed=False, fill="after_first")
-    return job.replay(Recording.of(data_dir, ACTION_TOPIC), runs=2)
+    return job.replay(Recording.of(data_dir, ACTION_TOPIC))
 
 
 def live_registration_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +344,7 @@ def live_registration_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = {"socket": ACTION_SOCKET, "topic": ACTION_TOPIC}
     feeds = [StreamFeed(Recording.of(data_dir, table).stream(spark)) for table in tables.values()]
-    monitor = RegistrationMonitor(spark, sources=tuple(tables), echo=False)
+    monitor = RegistrationMonitor(spark, sources=tuple(tables))
     return monitor.watch(*feeds, reports=3).select("report", "source", "registrations")
 
 

@@ -1,5 +1,6 @@
 """Outages of a topic, so that a silent partition is not read as a count of zero."""
 
+import time
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,8 +25,10 @@ LAST_HEARD_SCHEMA = "topic string, partition_id bigint, heard bigint"
 class PartitionSilences(StreamJob):
     """Report every stretch of over ``quiet_seconds`` in which a partition delivered nothing.
 
-    Only each partition's last arrival is carried from one micro-batch to the next. The feed's ticks
-    count as a partition without a topic, so the clock runs on when all real partitions are silent.
+    Times are the records' own, so the job's downtime is no outage and gaps within a backlog are
+    found. Only each partition's last arrival is carried from one micro-batch to the next. The
+    feed's ticks count as a partition without a topic: once the job has read nothing at all for
+    ``quiet_seconds``, they tell the time, so an outage of all partitions is reported too.
     """
 
     quiet_seconds: int = 30
@@ -35,13 +38,17 @@ class PartitionSilences(StreamJob):
         return self.batch_table("ended", SILENCE_SCHEMA)
 
     def writer(self, feed: Feed) -> DataStreamWriter:
-        heard = F.unix_micros("arrived_at").alias("heard")
-        arrivals = feed.with_ticks(self.spark).select(*PARTITION, heard)
+        heard = F.unix_micros(feed.sent_at()).alias("heard")
+        arrivals = feed.timed_records(self.spark).select(*PARTITION, heard)
+        if not feed.bounded and (ticks := feed.ticks(self.spark)) is not None:
+            arrivals = arrivals.unionByName(ticks.select(heard), allowMissingColumns=True)
         return arrivals.writeStream.foreachBatch(self._publish)
 
     def ongoing(self, batch_id: int) -> DataFrame:
         """The silences that had not ended by the newest arrival of a micro-batch."""
         last_heard = self.ended.attachment(batch_id, LAST_HEARD_SCHEMA)
+        if not self.ended.note(batch_id).get("is_idle"):
+            last_heard = last_heard.where(F.col("topic").isNotNull())
         now = last_heard.agg(F.max("heard")).first()[0]
         return self._silences(last_heard, until=F.lit(now).cast("long"))
 
@@ -61,6 +68,7 @@ class PartitionSilences(StreamJob):
                 F.min(heard).alias("first"),
                 F.max(heard).alias("heard"),
                 F.max("settled").alias("settled"),
+                (F.count("topic") > F.count("settled")).alias("has_records"),
             )
             .withColumn("next", F.lead("first").over(partition.orderBy("first")))
             .withColumn("settled", F.max("settled").over(partition))
@@ -69,10 +77,14 @@ class PartitionSilences(StreamJob):
         )
         with cached(slots):
             last_heard = slots.where(F.col("next").isNull()).select(*PARTITION, heard)
-            self.ended.write(batch_id, self._silences(slots, F.col("next")), attachment=last_heard)
+            read_at = now = time.time()
+            if slots.where("has_records").isEmpty():
+                read_at = self.ended.note(batch_id - 1).get("read_at", now)
+            note = {"read_at": read_at, "is_idle": now - read_at > self.quiet_seconds}
+            self.ended.write(batch_id, self._silences(slots, F.col("next")), note, last_heard)
         self.announce("Partitions that are back", self.ended, batch_id, *PARTITION, "from_ms")
         if self.echo:
-            report("Silent partitions", self.ongoing(batch_id).orderBy(*PARTITION))
+            report("Silent partitions", self.ongoing(batch_id).orderBy(*PARTITION), self.echo_rows)
 
     def _silences(self, arrivals: DataFrame, until: Column) -> DataFrame:
         too_long = until - F.col("heard") > self.quiet_seconds * MICROS

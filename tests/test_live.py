@@ -3,22 +3,24 @@
 import time
 
 import pytest
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from footfall.functions.clock import Windows
-from footfall.sources.feeds import StreamFeed, TopicFeed
+from footfall.sources.feeds import StreamFeed
+from footfall.sources.tables import LEDGER_SCHEMA
 from footfall.streaming.audience import SectionWindows
-from footfall.streaming.ingest import ResendFilter
-from footfall.streaming.page_totals import ExpiringPageTotals
+from footfall.streaming.ingest import ResendFilter, TopicArchive
+from footfall.streaming.page_totals import ExpiringPageTotals, PageTotals, RunningTopPages
 from footfall.streaming.page_windows import WindowTopPages
 from footfall.streaming.registrations import (
+    EventTimeRegistrations,
     HitsAndRegistrations,
     RegistrationMonitor,
     RegistrationWindows,
 )
 from footfall.streaming.silences import PartitionSilences
+from tests.file_topic import UNREADABLE, FileTopic
 from tests.inbox import Inbox
-from tests.support import access_line, action_line, at, records, rows_of
+from tests.support import T0, access_line, action_line, frame, records, rows_of
 
 EVERY_SECOND = {"trigger_seconds": 1, "partitions": 1}
 ONE_SECOND = Windows.tumbling(1)
@@ -35,6 +37,11 @@ def backlog(spark, tmp_path_factory):
     return feed
 
 
+@pytest.fixture
+def topic(spark, tmp_path):
+    return FileTopic(spark, tmp_path / "topic")
+
+
 def run_until(job, *feeds, done=bool) -> list[tuple]:
     """Keep a job running until the rows of its result satisfy ``done``, and return them."""
     query = job.start(*feeds)
@@ -96,39 +103,55 @@ def test_an_outage_of_all_partitions_is_reported(spark, backlog):
     assert (*row[:2], row[-1]) == ("t", 0, True)
 
 
-def test_a_topic_job_resumes_after_a_stop(spark, tmp_path):
-    topic_file, sent_at = tmp_path / "topic", at(0)
-
-    class Reader(SimpleDataSourceStreamReader):
-        def initialOffset(self):
-            return {"next": 0}
-
-        def read(self, start):
-            end = {"next": len(topic_file.read_bytes().splitlines())}
-            return self.readBetweenOffsets(start, end), end
-
-        def readBetweenOffsets(self, start, end):
-            lines = list(enumerate(topic_file.read_bytes().splitlines()))
-            wanted = lines[start["next"] : end["next"]]
-            return iter([(None, line, "web", 0, offset, sent_at) for offset, line in wanted])
-
-    class FileBackedKafka(DataSource):
-        """Takes the place of the Kafka connector and serves the lines of a file."""
-
-        def schema(self):
-            return (
-                "key binary, value binary, topic string, partition int, offset bigint, "
-                "timestamp timestamp"
-            )
-
-        def simpleStreamReader(self, schema):
-            assert self.options["subscribe"] == "web"
-            return Reader()
-
-    spark.dataSource.register(FileBackedKafka)
-    feed = TopicFeed("broker.example:9092", "web", connector=FileBackedKafka.name())
-    for runs, pages in enumerate(["aab", "aabb"], 1):
-        topic_file.write_text("\n".join(access_line(f"/{page}") for page in pages))
+def test_a_topic_job_resumes_after_a_stop(spark, topic, tmp_path):
+    for runs, pages in enumerate(["aab", "b"], 1):
+        topic.send(*((0, access_line(f"/{page}")) for page in pages))
         job = WindowTopPages(spark, str(tmp_path / "job"), k=1, windows=ONE_SECOND, **EVERY_SECOND)
-        rows = run_until(job, feed, done=lambda rows: len(rows) == runs)
+        rows = run_until(job, topic.feed(), done=lambda rows: len(rows) == runs)
     assert [row[3:] for row in rows] == [("a", 2), ("b", 1)]
+
+
+@pytest.mark.parametrize(
+    "job_class", [ResendFilter, TopicArchive, EventTimeRegistrations, PartitionSilences]
+)
+def test_a_backlog_of_hours_gives_the_rows_of_its_replay(spark, topic, tmp_path, job_class):
+    arrivals = [(seconds, action_line()) for seconds in (0, 10, 3600, 7200)]
+    topic.send(*arrivals)
+    recording = Inbox(spark, tmp_path).deliver(records(arrivals, topic="web")).recording
+    replayed = rows_of(job_class(spark).replay(recording))
+    assert len(replayed) > 1
+    assert run_until(job_class(spark, **EVERY_SECOND), topic.feed()) == replayed
+
+
+def test_records_that_a_window_cannot_take_are_set_aside(spark, topic):
+    job, hit = WindowTopPages(spark, windows=ONE_SECOND, **EVERY_SECOND), access_line()
+    topic.send((0, hit), (time.time() + 86_400 - T0, hit), (100, None))
+    run_until(job, topic.feed(broker_time_slack=30))
+    topic.send((1, hit), (101, hit), (101, hit), (200, None))
+    rows = run_until(job, topic.feed(broker_time_slack=30), done=lambda rows: len(rows) > 1)
+    assert [(row[0] - T0, row[-1]) for row in rows] == [(0, 1), (101, 2)]
+    assert rows_of(job.set_aside(), "record_offset", "reason") == [(1, "future"), (3, "late")]
+    assert not spark.streams.active
+
+
+def test_a_takeover_fetches_nothing_below_its_position(spark, topic):
+    topic.send((0, UNREADABLE), (0, access_line("/a")), (0, access_line("/a")))
+    ledger = frame(spark, [("g", "web", 0, 0, 0, 1)], LEDGER_SCHEMA)
+    job = RunningTopPages(spark, group="g", earlier_commits=ledger, **EVERY_SECOND)
+    assert run_until(job, topic.feed()) == [(1, "a", 2)]
+
+
+def test_a_job_on_a_feed_without_replay_restarts_in_its_folder(spark, backlog, tmp_path):
+    for total in (1, 2):
+        connection = backlog(access_line("/a"))
+        connection.resumable = False
+        job = PageTotals(spark, str(tmp_path / "job"), **EVERY_SECOND)
+        run_until(job, connection, done=lambda rows: rows == [("a", total)])
+
+
+def test_the_monitor_can_wait_for_a_sources_first_registration(spark, backlog):
+    options = {"sources": ("idle", "busy"), "fill": "after_first", "windows": ONE_SECOND}
+    monitor = RegistrationMonitor(spark, **options, **EVERY_SECOND)
+    feeds = backlog(action_line("view")), backlog(action_line())
+    rows = run_until(monitor, *feeds, done=lambda rows: len(rows) > 1)
+    assert [(row[1], row[-1]) for row in rows] == [("busy", 1)] + [("busy", 0)] * (len(rows) - 1)

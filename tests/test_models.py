@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions import lines_sql
 from footfall.functions.clock import HOUR, WEEK
-from footfall.models import crawlers, forecast, next_path, recommendations, segments
+from footfall.models import crawlers, forecast, next_path, recommendations, returns, segments
+from footfall.operators import joins
 from footfall.plans.navigation_sql import CLICKS
 from tests.support import T0, access_line, day, frame, rows_of, sql_rows, write_site
 
@@ -46,17 +47,46 @@ def test_forecast_ignores_everything_from_its_start_on(spark):
     assert predict(past) == predict([*past, (T0, 10**6), (T0 + HOUR, 10**6)])
 
 
-def test_forecast_learns_a_peak_that_only_one_weekday_has():
+def next_week(spark, weeks) -> np.ndarray:
+    """The forecast after some weeks of hourly counts, oldest first."""
+    hours = [(T0 - back * HOUR, int(n)) for back, n in enumerate(np.ravel(weeks)[::-1], 1) if n]
+    counts = frame(spark, hours, "hour_start bigint, actual bigint")
+    return np.array([predicted for _, predicted in rows_of(forecast.forecast_week(counts, T0))])
+
+
+def test_forecast_learns_a_peak_that_only_one_weekday_has(spark):
     week = np.full(168, 100.0)
     week[9] = 900
     stray = np.eye(168)[0]
-    assert forecast.next_week(np.array([stray, week, week, week])) == pytest.approx(week)
-    assert not forecast.next_week(np.zeros((8, 168))).any()
+    assert next_week(spark, [stray, week, week, week]) == pytest.approx(week)
+    assert not next_week(spark, np.zeros((8, 168))).any()
+
+
+def test_forecast_follows_steady_growth(spark):
+    assert 120 < next_week(spark, np.outer([100, 110, 120], np.ones(168))).mean() <= 130
+
+
+def test_forecast_uses_hours_of_any_age(spark):
+    assert next_week(spark, np.outer([7] + [0] * 500, np.ones(168))) == pytest.approx([7] * 168)
+
 
+# The levels of twenty made-up weeks, and of the week after them.
+HISTORIES = {
+    "campaign a month ago": [1] * 16 + [10] + [1] * 4,
+    "campaign last week": [1] * 19 + [10, 1],
+    "drop three weeks ago": [1] * 17 + [0.3] * 4,
+    "drop last week": [1] * 19 + [0.3] * 2,
+    "empty week": [1] * 18 + [0, 1, 1],
+    "stray timestamps": [0.0005] * 17 + [1] * 4,
+}
 
-def test_forecast_follows_steady_growth():
-    weeks = np.outer([100, 110, 120], np.ones(168))
-    assert 120 < forecast.next_week(weeks).mean() <= 130
+
+@pytest.mark.parametrize("history", HISTORIES)
+def test_forecast_keeps_up_with_the_last_three_weeks_after_an_upset(spark, history):
+    rhythm = 40 + 30 * np.sin(np.arange(168) * np.pi / 12)
+    *weeks, actual = np.random.default_rng(1).poisson(np.outer(HISTORIES[history], rhythm))
+    baseline_error = np.sum((np.mean(weeks[-3:], axis=0) - actual) ** 2)
+    assert np.sum((next_week(spark, weeks) - actual) ** 2) <= 1.25 * baseline_error
 
 
 def test_successors_are_the_most_frequent_moves_before_the_last_week(spark, awkward):
@@ -110,11 +140,13 @@ def test_few_similar_profiles_each_get_their_own_segment(spark, tastes):
     assert {segment for _, segment in found} == set(range(tastes))
 
 
-def test_profiles_keep_a_bounded_width_without_losing_views(spark):
-    views = spark.range(9_000).select(F.lit("1").alias("userid"), F.hex("id").alias("plate"))
+def test_profiles_that_differ_only_in_rare_sections_get_their_own_segments(spark):
+    views = spark.range(9_000).select(F.lit("all").alias("userid"), F.hex("id").alias("plate"))
     ((_, total, (size, indices, shares)),) = segments.section_profiles(views).collect()
-    assert max(indices) < size == segments.NAMED_SECTIONS + segments.SPARE_DIMENSIONS
-    assert (total, sum(shares)) == (9_000, pytest.approx(1))
+    assert (total, size, indices, sum(shares)) == (9_000, 9_000, [*range(9_000)], pytest.approx(1))
+    others = frame(spark, [(str(n), f"rare{n}") for n in range(5)], "userid string, plate string")
+    labels = rows_of(segments.segment_users(views.union(others)), "segment")
+    assert labels == [(label,) for label in range(6)]
 
 
 def test_recommendations_serve_more_users_than_popularity(spark, sample_site):
@@ -140,13 +172,37 @@ def test_recommendations_serve_more_users_than_popularity(spark, sample_site):
     assert served > 1.5 * served_by_popularity
 
 
-def test_heavy_readers_get_whatever_is_left(spark):
+@pytest.mark.parametrize("catalogue_is_small", [True, False])
+def test_heavy_readers_get_whatever_is_left(spark, monkeypatch, catalogue_is_small):
+    monkeypatch.setattr(joins, "is_small", lambda *measured: catalogue_is_small)
     pages = [(f"{number:04}", "abc"[number % 3]) for number in range(2_500)]
     rows = [("all", *page) for page in pages] + [("most", *page) for page in pages[2:]]
     found = recommendations.recommend(frame(spark, rows, VIEW_SCHEMA))
     assert rows_of(found, "userid", "pageid") == [("most", "0000"), ("most", "0001")]
 
 
+def test_return_probabilities_beat_the_true_share(spark, sample_site):
+    start = last_week_start(sample_site, "action_log") * 1000
+    query = f"""SELECT userid, count_if(millis < {start}) AS past,
+            bool_or(millis >= {start} AND millis < {start + WEEK * 1000})
+        FROM {lines_sql.timed_actions("action_log")}
+        WHERE known_user IS NOT NULL GROUP BY userid HAVING past > 0"""
+    rows = rows_of(returns.user_return_prediction(spark, sample_site))
+    assert [row[:3] for row in rows] == sql_rows(sample_site, query)
+    returned, probability = np.array([row[2:] for row in rows]).T
+    assert np.mean((probability - returned) ** 2) <= 0.95 * returned.var()
+
+
+def test_return_probabilities_ignore_the_week_they_are_about(spark):
+    def predict(days):
+        activity = frame(spark, days, "userid string, day int32, count bigint")
+        return rows_of(returns.predict_returns(activity, 20), "userid", "probability")
+
+    past = [(str(user), day, 1 + user) for user in range(9) for day in range(user, 4 + 2 * user)]
+    later = [("0", 20, 99), ("new", 21, 1)]
+    assert dict(predict(past + later)) == pytest.approx(dict(predict(past)))
+
+
 def test_a_crawler_stands_out_but_a_busy_proxy_does_not(spark, tmp_path):
     draw = np.random.default_rng(4)
     targets = ["/index.jsp"] * 8 + ["/site.css"] * 3 + [f"/story-{n}.html" for n in range(30)]
@@ -179,6 +235,7 @@ def test_a_lone_host_is_ordinary(spark, tmp_path):
         segments.user_segments,
         recommendations.page_recommendations,
         crawlers.crawler_scores,
+        returns.user_return_prediction,
     ],
 )
 def test_an_empty_log_gives_no_rows(spark, empty, model):

@@ -3,17 +3,21 @@
 import pytest
 
 from footfall.functions.clock import Windows
-from footfall.sources.tables import ACCESS_LOG
+from footfall.sources.tables import ACCESS_LOG, OFFSET_COMMITS
 from footfall.streaming import (
     audience_sql,
     ingest_sql,
+    page_history_sql,
     page_totals_sql,
     page_windows_sql,
     registrations_sql,
+    signups_sql,
     silences_sql,
+    takeover_sql,
 )
 from footfall.streaming.audience import SectionWindows, UserSessions
 from footfall.streaming.ingest import ActionQuarantine, ResendFilter, SharedTopicSplit, TopicArchive
+from footfall.streaming.page_history import PageCountHistory
 from footfall.streaming.page_totals import (
     BackfilledTopPages,
     ExpiringPageTotals,
@@ -27,14 +31,16 @@ from footfall.streaming.registrations import (
     RegistrationSpikes,
     RegistrationWindows,
 )
+from footfall.streaming.signups import SignupOutcomes
 from footfall.streaming.silences import PartitionSilences
+from footfall.streaming.takeover import ConsumerTakeover
 from tests.awkward_site import awkward_tables
 from tests.inbox import Inbox, lose_last_commit, run
 from tests.support import assert_matches_sql
 
 TABLES = awkward_tables()
 ACCESS, ACTIONS = TABLES["access_topic"], TABLES["action_topic"]
-ARRIVED_AT = 3
+OFFSET, ARRIVED_AT = 2, 3
 WINDOW_PAGE_COUNTS = f"""
 SELECT batch_start AS window_start, batch_start + 2 AS window_end, page, hits
 FROM ({page_windows_sql.BATCH_PAGE_COUNTS})
@@ -59,6 +65,9 @@ JOBS = {
     SectionWindows: ([ACTIONS], audience_sql.SECTION_WINDOWS),
     UserSessions: ([ACTIONS], audience_sql.USER_SESSIONS),
     PartitionSilences: ([ACTIONS], silences_sql.PARTITION_SILENCES),
+    ConsumerTakeover: ([ACCESS], takeover_sql.CONSUMER_TAKEOVER),
+    PageCountHistory: ([ACCESS], page_history_sql.FOLDED_PAGE_COUNTS),
+    SignupOutcomes: ([ACCESS], signups_sql.SIGNUP_OUTCOMES),
 }
 
 
@@ -68,12 +77,13 @@ def run_with_a_crash(spark, site, folder, job_class):
     options = {
         WindowTopPages: {"windows": Windows(10, 5)},
         BackfilledTopPages: {"history": ACCESS_LOG.read(spark, site)},
+        ConsumerTakeover: {"earlier_commits": OFFSET_COMMITS.read(spark, site)},
     }.get(job_class, {})
     inboxes = [Inbox(spark, folder / f"feed-{number}") for number in range(len(feeds))]
 
     for third in range(3):
         for inbox, rows in zip(inboxes, feeds):
-            rows = sorted(rows, key=lambda row: row[ARRIVED_AT])
+            rows = sorted(rows, key=lambda row: (row[ARRIVED_AT], row[OFFSET]))
             inbox.deliver(rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
             if third == 2 and job_class.closes_windows:
                 inbox.finish()

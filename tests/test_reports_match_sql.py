@@ -2,6 +2,7 @@
 
 import pytest
 
+from footfall.models import path_sets, path_sets_sql
 from footfall.plans import (
     actions,
     actions_sql,
@@ -22,14 +23,20 @@ from footfall.streaming import (
     audience_sql,
     ingest,
     ingest_sql,
+    page_history,
+    page_history_sql,
     page_totals,
     page_totals_sql,
     page_windows,
     page_windows_sql,
     registrations,
     registrations_sql,
+    signups,
+    signups_sql,
     silences,
     silences_sql,
+    takeover,
+    takeover_sql,
 )
 from tests.support import assert_matches_sql
 
@@ -97,6 +104,10 @@ REPORTS = {
     navigation.signup_funnel: navigation_sql.SIGNUP_FUNNEL,
     navigation.path_importance: navigation_sql.PATH_IMPORTANCE,
     navigation.path_click_depth: navigation_sql.PATH_CLICK_DEPTH,
+    takeover.stream_consumer_takeover: takeover_sql.CONSUMER_TAKEOVER,
+    page_history.page_counts_compaction: page_history_sql.FOLDED_PAGE_COUNTS,
+    signups.stream_signup_outcomes: signups_sql.SIGNUP_OUTCOMES,
+    path_sets.frequent_path_sets: path_sets_sql.FREQUENT_PATH_SETS,
 }
 
 

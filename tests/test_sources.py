@@ -1,4 +1,5 @@
 import gzip
+import json
 from datetime import date
 
 import pytest
@@ -21,6 +22,16 @@ def test_topic_feed_subscribes_from_the_earliest_offset():
     }
 
 
+def test_topic_feed_seeks_to_positions_and_else_to_the_earliest():
+    feed = TopicFeed("broker.example:9092", "a,b", partition_counts={"a": 3})
+    options = feed.starting_at({("a", 1): 7, ("retired", 0): 9}).reader_options()
+    assert json.loads(options["startingOffsets"]) == {
+        "a": {"0": -2, "1": 7, "2": -2},
+        "b": {"0": -2},
+    }
+    assert feed.starting_at({("retired", 0): 9}) == feed
+
+
 def test_broker_time_is_not_mixed_with_the_wall_clock(spark):
     feed = TopicFeed("broker.example:9092", "a", broker_time_slack=30)
     assert (feed.ticks(spark), feed.disorder_seconds()) == (None, 30)

@@ -1,21 +1,25 @@
 """What streaming jobs do between their first and their final result."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.operators import offsets
-from footfall.sources.feeds import SocketFeed
 from footfall.sources.recordings import Recording
 from footfall.sources.tables import ACCESS_TOPIC, LEDGER_SCHEMA
 from footfall.streaming.audience import UserSessions
 from footfall.streaming.ingest import ActionQuarantine, ResendFilter, TopicArchive
+from footfall.streaming.page_history import PageCountHistory
 from footfall.streaming.page_totals import ExpiringPageTotals, PageTotals, RunningTopPages
 from footfall.streaming.page_windows import WindowTopPages
 from footfall.streaming.preview import TopPagesPreview
 from footfall.streaming.registrations import EventTimeRegistrations, RegistrationWindows
+from footfall.streaming.signups import FORM_PATH, WELCOME_PATH, SignupOutcomes
 from footfall.streaming.silences import PartitionSilences
+from footfall.streaming.takeover import ConsumerTakeover
 from tests.inbox import Inbox, run
-from tests.support import T0, access_line, action_line, frame, records, rows_of
+from tests.support import T0, access_line, action_line, files_in, frame, records, rows_of
 
 
 @pytest.fixture
@@ -73,7 +77,11 @@ def test_idle_pages_leave_the_state(spark, inbox):
     rows += hits((1300, None), partition=1)
     job = run(ExpiringPageTotals(spark, partitions=2), inbox.deliver(rows))
     assert rows_of(job.result(), "page", "hits") == [("kept", 2), ("reset", 1)]
-    assert rows_of(job.runs(), "page") == [(None,), ("kept",), ("reset",)]
+    assert rows_of(job.runs.read(), "page") == [("kept",), ("reset",)]
+
+    job.runs.compact_every = 1
+    run(job, inbox.deliver(hits((9000, "new"), partition=2)))
+    assert rows_of(job.runs.read(), "page") == [("new",)]
 
 
 def test_a_late_action_joins_two_sessions(spark, inbox):
@@ -161,10 +169,8 @@ def test_strict_jobs_stop_at_a_malformed_line(spark, inbox, job_class, options,
         run(job, inbox.deliver(records([(0, line)])))
 
 
-def test_a_used_folder_is_refused_where_the_source_cannot_resume(spark, inbox):
+def test_a_replay_refuses_a_used_folder(spark, inbox):
     job = run(TopicArchive(spark), inbox.deliver(hits((0, "a"))))
-    with pytest.raises(ValueError, match="new folder"):
-        job.start(SocketFeed("feed.example", 9999))
     with pytest.raises(ValueError, match="new folder"):
         job.replay(inbox.recording)
 
@@ -180,3 +186,66 @@ def test_a_job_leaves_the_sessions_settings_as_they_were(spark, inbox):
     before = dict(spark.conf.getAll)
     run(PageTotals(spark, partitions=1), inbox.deliver(hits((0, "a"))))
     assert dict(spark.conf.getAll) == before
+
+
+def test_state_partitions_on_a_cluster_do_not_follow_its_cores(spark, monkeypatch):
+    job = PageTotals(spark)
+    assert "spark.sql.shuffle.partitions" in job.settings()
+    monkeypatch.setattr(spark, "_sc", SimpleNamespace(master="yarn", defaultParallelism=2))
+    assert "spark.sql.shuffle.partitions" not in job.settings()
+
+
+def test_only_the_first_rows_are_printed_and_all_are_stored(spark, inbox, capsys):
+    inbox.deliver(records([(0, action_line()), (100, None)])).finish()
+    job = run(RegistrationWindows(spark, echo=True, echo_rows=3), inbox)
+    assert len(capsys.readouterr().out.strip().splitlines()) == 2 + 3
+    assert job.result().count() == 22
+
+
+@pytest.mark.parametrize("job_class", [RunningTopPages, ConsumerTakeover])
+def test_a_takeover_keeps_idle_positions_and_leaves_no_gap(spark, inbox, job_class):
+    rows = hits(*enumerate("abcdef"))
+    earlier = frame(spark, [("g", "t", 0, 7, 0, 2), ("g", "t", 1, 7, 0, 3)], LEDGER_SCHEMA)
+    job = job_class(spark, group="g", earlier_commits=earlier, partitions=1)
+    run(job, inbox.deliver(rows[:2] + rows[4:5] + hits(*enumerate("xyz"), partition=1)))
+    job.earlier_commits = earlier.where("raise_error('the old ledger was read again') IS NULL")
+    run(job, inbox.deliver(rows[5:]))
+
+    ledger = job.ledger.read().select(*earlier.columns)
+    assert rows_of(ledger, "batch_id", "partition_id", "from_offset", "until_offset") == [
+        (0, 0, 2, 5),
+        (0, 1, 3, 3),
+        (1, 0, 5, 6),
+        (1, 1, 3, 3),
+    ]
+    assert offsets.audit(ledger.union(earlier)).isEmpty()
+    assert rows_of(job.rankings.read_batches(1)) == [(1, "e", 1), (2, "f", 1)]
+
+
+def test_counts_are_folded_as_they_age_and_their_files_freed(spark, inbox, tmp_path):
+    rows = hits((0, "a"), (59, "a"), (60, "a"), (660, None), (4200, "b"), (7800, None))
+    job = run(PageCountHistory(spark, str(tmp_path / "job")), inbox.deliver(rows[:4]))
+    assert rows_of(job.result()) == [(T0, 60, "a", 2), (T0 + 60, 2, "a", 1)]
+    run(job, inbox.deliver(rows[4:5]))
+    assert rows_of(job.result()) == [(T0, 3600, "a", 3), (T0 + 4200, 2, "b", 1)]
+
+    first_hour = files_in(tmp_path / "job/hours")
+    run(job, inbox.deliver(rows[5:]))
+    assert rows_of(job.result()) == [(T0, 3600, "a", 3), (T0 + 3600, 3600, "b", 1)]
+    assert first_hour.items() < files_in(tmp_path / "job/hours").items()
+    assert job.levels["batches"].read().isEmpty() and job.levels["minutes"].read().isEmpty()
+
+
+def test_forms_are_decided_at_the_very_ends_of_their_half_hour(spark, inbox):
+    steps = [(0, WELCOME_PATH, "at once")]
+    steps += [(0, FORM_PATH, host) for host in ("at once", "just", "just", "slow")]
+    steps += [(1800, WELCOME_PATH, "just"), (1800.001, WELCOME_PATH, "slow")]
+    rows = records((at, access_line(path, host=host.replace(" ", "-"))) for at, path, host in steps)
+    job, start = run(SignupOutcomes(spark), inbox.deliver(rows[:1])), T0 * 1000
+    finished = [(1, start, "finished"), *((n, start + 1_800_000, "finished") for n in (2, 3))]
+    for more, slow in ((rows[1:6], "pending"), (rows[6:], "abandoned")):
+        found = run(job, inbox.deliver(more)).result()
+        assert rows_of(found, "record_offset", "finished_ms", "outcome") == [
+            *finished,
+            (4, None, slow),
+        ]
