@@ -12,6 +12,9 @@ from tests.support import write_site
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # On tiny data, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "2g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "10",
@@ -55,4 +58,5 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def sample_site() -> str:
     """Four weeks of realistic traffic, large enough to measure estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    samples = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(samples, "sf0.01")

@@ -5,7 +5,7 @@ import pytest
 from footfall import catalog, cli
 from footfall.sinks.console import report
 from footfall.sources.tables import ACCESS_LOG, ACCESS_TOPIC, ACTION_LOG, ACTION_SOCKET
-from tests.support import T0, access_line, action_line, at, frame, records, write_site
+from tests.support import T0, access_line, action_line, at, day, frame, records, rows_of, write_site
 
 
 @pytest.fixture
@@ -45,22 +45,34 @@ def test_text_files_can_be_imported_loaded_and_reported_on(spark, footfall, log_
     assert spark.read.parquet(str(output)).count() == 3
 
 
+HIT, VIEW = access_line("/x/a.jsp"), action_line("view", user="7", page="3", plate="pets")
+
+
 @pytest.mark.parametrize(
-    "command, table",
+    "command, table, written, expected",
     [
-        ("load-hits", ACCESS_LOG),
-        ("load-actions", ACTION_LOG),
-        ("screen-access", ACCESS_LOG),
-        ("update-path-hits", ACCESS_LOG),
-        ("update-daily-users", ACTION_LOG),
-        ("update-page-totals", ACCESS_TOPIC),
-        ("deliver", ACCESS_TOPIC),
+        ("load-hits", ACCESS_LOG, "target", (1, "GET /x/a.jsp HTTP/1.1", "/x/a.jsp", "a.jsp")),
+        ("load-actions", ACTION_LOG, "target", (1, "2025-03-03", T0 * 1000, *VIEW.split()[2:])),
+        ("screen-access", ACCESS_LOG, "target/accepted", (1, "web", day(1), HIT)),
+        ("update-path-hits", ACCESS_LOG, "output", (day(0), "/x/a.jsp", 1, 1, day(1))),
+        ("update-daily-users", ACTION_LOG, "output", (day(0), 1, 1, 1)),
+        ("update-page-totals", ACCESS_TOPIC, "output", ("a.jsp", 1)),
+        ("deliver", ACCESS_TOPIC, "target/ledger/batch=0", ("some_group", "t", 0, 0, 0, 2)),
     ],
 )
-def test_load_commands_write_their_target(footfall, awkward, tmp_path, command, table):
+def test_load_commands_write_their_rows(
+    spark, footfall, tmp_path, command, table, written, expected
+):
+    site = write_site(
+        tmp_path,
+        access_log=[(1, "web", day(1), HIT), (2, "web", day(1), "cut line")],
+        action_log=[(1, day(1), VIEW), (2, day(1), "cut line")],
+        access_topic=records([(0, HIT), (0, None)]),
+    )
     group = ["some_group"] if command == "deliver" else []
-    footfall(command, table.path(awkward), tmp_path / "target", *group)
-    assert any((tmp_path / "target").rglob("*.parquet"))
+    output = ["--output", tmp_path / written] if written == "output" else []
+    footfall(command, table.path(site), tmp_path / "target", *group, *output)
+    assert rows_of(spark.read.parquet(str(tmp_path / written))) == [expected]
 
 
 def test_a_recording_stands_in_for_a_live_feed(footfall, tmp_path):
