@@ -140,7 +140,8 @@ class Level(NamedTuple):
         pointers = offsets_of(np.bincount(nodes.parents, minlength=nodes_above))
         is_first = np.diff(nodes.parents, prepend=-1) > 0
         gaps = np.where(is_first, nodes.words + 1, np.diff(nodes.words, prepend=0))
-        return cls(EliasFano.of(pointers), EliasFano.of(offsets_of(gaps)), PackedIntegers.of(values))
+        words = offsets_of(gaps)
+        return cls(EliasFano.of(pointers), EliasFano.of(words), PackedIntegers.of(values))
 
     def children(self, parents: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The child of node ``parents[contexts[i]]`` for ``words[i]``, or -1 if it has none."""

@@ -1,11 +1,12 @@
 """Scoring texts with a trigram language model that is kept as sharded Elias-Fano tries.
 
 The model smooths trigram counts with bigram estimates as a Dirichlet prior, and those with add-one
-unigrams (MacKay and Peto, 1995). Nothing is pruned, so the model grows with the corpus
-and is never held in one place: n-grams are shuffled to shards of bounded size, both to build them
-and to be scored. A trie's paths run from a word back through its context. Each node has a quantised
-log probability with the back-off weights folded in (Heafield et al., 2012), so a token needs only
-its longest match, in one shard, and the scores of a text add up to its log probability.
+unigrams (MacKay and Peto, 1995). Nothing is pruned, so the model grows with the corpus and is never
+held in one place: n-grams are shuffled to shards of bounded size, to build them and to be scored.
+
+A trie's paths run from a word back through its context. Each node has a quantised log probability
+with the back-off weights folded in (Heafield et al., 2012). So a token needs only its longest
+match, which is in one shard, and the values of a text's tokens add up to its log probability.
 """
 
 import math
@@ -39,6 +40,7 @@ COMMON_IDS = 256
 # A path through the trie: a word, the one before it, and the one before that.
 PATH = ("word", "previous", "earlier")
 PATH_SCHEMA = ", ".join(f"{name} binary" for name in PATH)
+QUESTION_SCHEMA = f"shard long, block long, texts binary, runs binary, {PATH_SCHEMA}"
 SCORE_SCHEMA = (
     "key long, in_training boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -101,12 +103,12 @@ class TrigramModel:
             texts = blocks.agg(F.sum(F.size(F.array_remove("marked", False)))).first()[0] or 0
             tokens = TokenCounts.of(vocabulary, texts)
             corpus = store(with_word_ids(blocks, vocabulary, tokens.unknown_id), f"{folder}/corpus")
-        shards = max(spark.sparkContext.defaultParallelism, math.ceil(tokens.total / tokens_per_shard))
+        shards = math.ceil(tokens.total / tokens_per_shard)
         summary = {
             "last_ids": [tokens.last_ids],
             "counts": [tokens.counts],
             "common_pairs": [_count_common_pairs(corpus)],
-            "shards": [shards],
+            "shards": [max(shards, spark.sparkContext.defaultParallelism)],
         }
         spark.createDataFrame(pa.table(summary)).write.parquet(f"{folder}/summary")
         model = cls(spark, folder)
@@ -152,7 +154,7 @@ class TrigramModel:
 
         # Any task can open any shard, so Spark is free to split the questions for a busy one.
         answers = store(
-            corpus.mapInArrow(ask, f"shard long, block long, texts binary, runs binary, {PATH_SCHEMA}")
+            corpus.mapInArrow(ask, QUESTION_SCHEMA)
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard")
             .mapInArrow(answer, "block long, texts binary, steps array<long>")
@@ -273,7 +275,8 @@ def _questions(block: pa.RecordBatch, summary: Summary) -> pa.RecordBatch:
     """A block's paths as a row per shard, with the texts that its runs of paths belong to."""
     paths, lengths = _paths(block, only_marked=False), unpack(block["lengths"])
     order, shards = _by_shard(paths, summary)
-    owners, run_lengths = runs(shards << PLACE_BITS | np.repeat(np.arange(len(lengths)), lengths)[order])
+    texts = np.repeat(np.arange(len(lengths)), lengths)
+    owners, run_lengths = runs(shards << PLACE_BITS | texts[order])
     shards, runs_per_shard = runs(owners >> PLACE_BITS)
     paths_per_shard = run_sums(run_lengths, runs_per_shard)
     return pa.record_batch(

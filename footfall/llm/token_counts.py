@@ -155,8 +155,10 @@ class TokenCounter:
         possible = np.minimum(starts - word_starts[next_word - 1] + 1, states)
         chunk, entry = np.repeat(np.arange(len(starts)), possible), _places(possible)
 
-        head_exit, head_count = self.transducer.run(symbols, starts[chunk] - entry, head_ends[chunk])
-        rest_exit, rest_count = self.transducer.run(symbols, head_ends, ends)
+        # Reading a state's own symbols from state 0 leads to that state and emits nothing.
+        run = self.transducer.run
+        head_exit, head_count = run(symbols, starts[chunk] - entry, head_ends[chunk])
+        rest_exit, rest_count = run(symbols, head_ends, ends)
         exits, counts = np.zeros((2, len(starts), states), np.int64)
         exits[chunk, entry] = head_exit + rest_exit[chunk]
         counts[chunk, entry] = head_count + rest_count[chunk]

@@ -15,6 +15,7 @@ from footfall.llm.text import ascii_lower
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
 FEATURES = 2**18
+ITERATIONS = 25
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
 
 
@@ -44,7 +45,7 @@ class UrlClassifier:
             )
         )
         self._blocked_share = examples.agg(F.avg("label")).first()[0] or 0.0
-        regression = LogisticRegression(regParam=ridge, standardization=False, tol=1e-4)
+        regression = LogisticRegression(regParam=ridge, standardization=False, maxIter=ITERATIONS)
         can_learn = 0 < self._blocked_share < 1
         self._model = regression.fit(_with_features(examples)) if can_learn else None
 
@@ -97,7 +98,7 @@ def judge(
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
-    """What follows the first ``://`` up to ``/``, lower-cased, and the rest up to ``?`` or ``#``."""
+    """The lower-cased host after the first ``://``, and the path up to any ``?`` or ``#``."""
     whole = F.coalesce(F.col(url), F.lit(""))
     host, path = (F.regexp_extract(whole, URL_PARTS, group) for group in (1, 2))
     return ascii_lower(host).alias("host"), path.alias("path")

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,4 +84,5 @@ def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) ->
             "tokens", pack(tokens)
         )
 
-    return texts.groupBy("block").cogroup(ids.groupBy("of_block")).applyInArrow(rewrite, texts.schema)
+    together = texts.groupBy("block").cogroup(ids.groupBy("of_block"))
+    return together.applyInArrow(rewrite, texts.schema)

@@ -54,7 +54,7 @@ def read_archives(
     if on_error not in ("fail", "drop"):
         raise ValueError('on_error must be "fail" or "drop"')
     prepare_workers(spark)
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     files = store(listing.select("path", "length").where(F.col("length") > 0))
     all_bytes, longest = (size or 1 for size in files.agg(F.sum("length"), F.max("length")).first())
     tasks = max(spark.sparkContext.defaultParallelism, all_bytes // TASK_BYTES)
@@ -137,7 +137,7 @@ def _reachable(candidates: DataFrame, hops: int) -> DataFrame:
 
 def _find_candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each range's candidates, with the ``exit`` where their chains leave the range or break."""
-    for path, length, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
+    for path, length, start, end in _rows(batches):
         is_gzip = path.endswith(".gz")
         with _open(path) as file:
             file.seek(start)
@@ -172,7 +172,7 @@ def _successor(file: BinaryIO, offset: int, length: int, is_gzip: bool) -> int |
 
 
 def _read_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, entry, end in (row.values() for batch in batches for row in batch.to_pylist()):
+    for path, entry, end in _rows(batches):
         with _open(path) as file:
             file.seek(entry)
             rows, held = [], 0
@@ -227,6 +227,10 @@ def _inflate(file: BinaryIO) -> Iterator[bytes]:
     file.seek(-len(member.unused_data), io.SEEK_CUR)
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterable]:
+    return (row.values() for batch in batches for row in batch.to_pylist())
+
+
 def _open(path: str) -> BinaryIO:
     files, name = file_system(path)
     return io.BufferedReader(files.open_input_file(name), 2**18)

@@ -19,7 +19,7 @@ from footfall.operators.joins import split_join
 
 FILE_BYTES = 2**30
 KEY_HEADER = "WARC-Page-ID"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 # The standard's name for revisits whose payload has the digest of an earlier record's.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -112,7 +112,7 @@ def _record_id(key: Column) -> Column:
 
 def _record(captured_at: datetime) -> Column:
     payload, is_revisit = F.col("payload"), F.col("original").isNotNull()
-    http_head = F.concat(F.lit(f"{HTTP_HEAD}Content-Length: "), F.length(payload), F.lit("\r\n\r\n"))
+    http_head = F.format_string(HTTP_HEAD, F.length(payload))
     body = F.when(is_revisit, F.lit(b"")).otherwise(payload)
     headers = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),

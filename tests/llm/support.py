@@ -36,8 +36,8 @@ ODD_TEXTS = [
 
 
 def prose(words: int, seed: int, lang: str = "ka") -> str:
-    pick = random.Random(seed)
-    return " ".join("".join(pick.choices(SYLLABLES[lang], k=pick.randint(2, 4))) for _ in range(words))
+    pick, syllables = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(pick.choices(syllables, k=pick.randint(2, 4))) for _ in range(words))
 
 
 def words_of(text: str | None, lower: bool = False) -> list[str]:

@@ -26,7 +26,7 @@ def rank_file(tokenizer_dir):
 def library(spark, rank_file):
     lines = map(str.split, Location(spark, rank_file).read_text().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @given(st.text("as l'1.、\n\t\u00a0\x1c_²", max_size=40), st.integers(1, 5))
@@ -40,8 +40,8 @@ def test_digests_equal_those_of_whole_texts(spark, tmp_path, library):
     expected = []
     for key, text in enumerate(texts):
         ids = library.encode_ordinary(text or "")
-        digests = (sha256(one.encode()).hexdigest() for one in (" ".join(map(str, ids)), text or ""))
-        expected.append((key, len(ids), *digests))
+        digested = " ".join(map(str, ids)), text or ""
+        expected.append((key, len(ids), *(sha256(one.encode()).hexdigest() for one in digested)))
     assert rows_of(queries.token_round_trips(spark, write_documents(tmp_path, texts))) == expected
 
 

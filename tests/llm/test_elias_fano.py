@@ -46,6 +46,6 @@ def test_a_mapped_trie_finds_the_longest_matches(tmp_path):
         known.update(zip(map(tuple, stored[: depth + 1].T), values[depth][level.of_path]))
     Trie.of(nodes, values).save(str(tmp_path / "trie"))
     trie = Trie.open(str(tmp_path / "trie"))
-    longest = [max((p[:n] for n in range(4) if p[:n] in known), key=len) for p in map(tuple, asked.T)]
+    longest = [max(known.keys() & {p[:n] for n in range(4)}, key=len) for p in zip(*asked)]
     assert list(zip(*trie.longest_matches(asked))) == [(known[p], len(p)) for p in longest]
     assert not trie.levels[2].words.high.flags.owndata

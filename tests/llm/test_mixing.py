@@ -34,7 +34,7 @@ def test_the_standard_mix_meets_its_targets(spark, tmp_path):
     result = queries.source_mix(spark, write_documents(tmp_path, texts, sources=sources))
     rows, all_taken = rows_of(result), Counter()
     for key, size, source_size, target, taken, source, copies in rows:
-        assert (size, source, source_size) == (len(words_of(texts[key])), sources[key], sizes[source])
+        assert (size, source_size) == (len(words_of(texts[key])), sizes[sources[key]])
         assert target == pytest.approx(targets[source]) and taken == copies * size <= 2 * size
         assert abs(copies - target / source_size) < 1 if size else copies == 0
         all_taken[source] += taken

@@ -53,7 +53,8 @@ def test_a_stage_on_odd_rows_and_on_none(spark, name, expected):
         (4, prose(30_000, 3), "ka", "b", 1),
     ]
     clashing = dict.fromkeys(["kept", "score", "turn", "document", "token_ids"], F.lit("old"))
-    docs, stage = frame(spark, rows, DOCUMENTS).withColumns(clashing), dict(corpus_pipeline.STAGES)[name]
+    docs = frame(spark, rows, DOCUMENTS).withColumns(clashing)
+    stage = dict(corpus_pipeline.STAGES)[name]
     result = stage(spark, docs, "")
     assert [key for (key,) in rows_of(result, "doc_id")] == expected
     if name != "byte_bpe":

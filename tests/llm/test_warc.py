@@ -39,8 +39,8 @@ def test_magic_inside_payloads_is_rejected(spark, tmp_path):
     expected = []
     for name, records in files.items():
         (tmp_path / name).write_bytes(b"".join(records))
-        offsets = accumulate(map(len, records), initial=0)
-        expected += [(name, at, "two lines", block) for at, block, _ in zip(offsets, blocks, records)]
+        *offsets, _ = accumulate(map(len, records), initial=0)
+        expected += [(name, offset, "two lines", block) for offset, block in zip(offsets, blocks)]
     found = read_archives(spark, str(tmp_path), range_bytes=150)
     name = F.substring_index("path", "/", -1)
     assert rows_of(found, name, "offset", "headers.note", "payload") == expected
