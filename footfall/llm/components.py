@@ -4,14 +4,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.scratch import store
 from footfall.llm.workers import prepare_workers
-from footfall.operators.joins import split_join
+from footfall.operators.joins import BUSY_KEYS, split_join
 
 LINKS_AT_ONCE = 1_000_000
+NEIGHBOURS_PER_TASK = 10_000
 
 
 def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
@@ -32,23 +33,38 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     )
     while True:
         upward = edges.select(other.alias("node"), node.alias("other"))
-        around = _neighbourhoods(edges.union(upward))
+        around = store(
+            edges.union(upward)
+            .groupBy("node")
+            .agg(F.min(other).alias("smallest"), F.count("*").alias("neighbours"))
+        )
         if around.where((F.col("neighbours") > 1) & (smallest < node)).isEmpty():
             return edges.withColumnRenamed("other", "component")
         # Every node hands its larger neighbours to its smallest one, and then its smaller ones.
-        edges = store(
-            split_join(upward, around, ["node"], weight="neighbours")
-            .select(other.alias("node"), F.least(node, smallest).alias("other"))
-            .distinct()
+        # A hub does the latter in several parts, which the next round joins.
+        lifted = split_join(upward, around, ["node"], weight="neighbours").select(
+            other.alias("node"), F.least(node, smallest).alias("other")
         )
-        handed = F.when(other == smallest, node).otherwise(other)
+        hubs = around.orderBy(F.desc("neighbours"), node).limit(BUSY_KEYS)
+        part = F.pmod(F.xxhash64(other), F.ceil(F.col("neighbours") / NEIGHBOURS_PER_TASK))
         edges = store(
-            split_join(edges, _neighbourhoods(edges), ["node"], weight="neighbours")
-            .select(handed.alias("node"), smallest.alias("other"))
+            lifted.join(F.broadcast(hubs), "node", "left")
+            .withColumn("smallest", F.min(other).over(Window.partitionBy(node, part)))
+            .select(F.when(other == smallest, node).otherwise(other), smallest)
+            .toDF("node", "other")
             .distinct()
         )
 
 
+def merged_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """A result of ``connected_components`` after more links, given between components' names."""
+    merges = connected_components(links)
+    sizes = components.groupBy("component").count()
+    renamed = store(sizes.join(merges.toDF("component", "merged"), "component", "left"))
+    members = split_join(components, renamed, ["component"], weight="count")
+    return merges.union(members.select("node", F.coalesce("merged", "component")))
+
+
 def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unite some links: each of their nodes with the smallest in its reach, if that is another."""
     nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
@@ -64,11 +80,6 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[has_smaller], nodes[roots[has_smaller]]
 
 
-def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    summary = F.min("other").alias("smallest"), F.count("*").alias("neighbours")
-    return store(edges.groupBy("node").agg(*summary))
-
-
 def _unite(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
     def united(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pa.Table.from_batches(held).combine_chunks().to_batches(at_once):

@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.components import connected_components
+from footfall.llm.components import connected_components, merged_components
 from footfall.llm.scratch import store
 from footfall.llm.shingles import shingle_sets
-from footfall.operators.joins import split_join
+from footfall.operators.joins import BUSY_KEYS, split_join
 
-SALTS = 256
+PARTNERS_PER_COPY = 16
+MOST_COPIES = 1024
 SUFFIX_PIVOTS = 32
 
 
@@ -49,11 +50,9 @@ class JaccardJoin:
         prints = self._sets.select("row", "key", _fingerprint().alias("print"))
         first = F.min(F.struct("key", "row")).alias("first")
         equal_sets = store(prints.groupBy("print").agg(first, F.count("*").alias("copies")))
-        self._membership = store(
-            split_join(prints, equal_sets, ["print"], weight="copies").select("row", "key", "first")
-        )
-        representatives = self._membership.where(F.col("row") == F.col("first.row"))
-        self._prefixes = store(self._prefix_entries(self._sets.join(representatives, "row", "semi")))
+        self._membership = split_join(prints, equal_sets, ["print"], weight="copies")
+        entries = self._prefix_entries(self._sets)
+        self._prefixes = store(entries.join(equal_sets.select("first.row"), "row", "semi"))
 
     def membership(self) -> DataFrame:
         """Each document whose set is also that of a smaller key, with that ``representative``."""
@@ -68,8 +67,8 @@ class JaccardJoin:
 
         A group of n different near copies has about n * n / 2 links; ``groups`` avoids that cost.
         """
-        entries = self._prefixes.withColumn("group", F.col("row"))
-        return self._verified(self._candidates_across_groups(entries))
+        entries = self._prefixes.withColumn("group", F.col("key"))
+        return self._verified(store(self._candidates_across_groups(entries)))
 
     def groups(self) -> DataFrame:
         """Every row's key, ``n_shingles`` and ``component_id``, the smallest key in its reach.
@@ -83,11 +82,11 @@ class JaccardJoin:
         components = connected_components(links.union(self.membership()))
 
         entries = self._prefixes.join(components.toDF("key", "group"), "key", "left")
-        entries = store(entries.withColumn("group", F.coalesce("group", "key")))
+        entries = entries.withColumn("group", F.coalesce("group", "key"))
         untried = store(self._candidates_across_groups(entries).join(tried, ["a", "b"], "anti"))
-        links = store(self._verified(untried).select("smaller", "larger"))
-        if not links.isEmpty():
-            components = connected_components(links.union(components))
+        if not untried.isEmpty():
+            links = self._verified(untried).select("smaller", "larger")
+            components = merged_components(components, links)
 
         return self._documents.join(components.toDF("key", "group"), "key", "left").select(
             F.col("key").alias(self._key),
@@ -99,7 +98,7 @@ class JaccardJoin:
         """A row for each shared shingle in a set's prefix.
 
         If this is the first shingle that two sets have in common, they overlap in no more than the
-        shingles from here on. ``reach`` is the size of the largest partner for which that is enough.
+        shingles from here on. ``reach`` is the largest size of partner for which that is enough.
         """
         size, percent = F.col("size"), self._percent
         length = F.size("shared") - _divided(percent * size + 99, 100) + 1
@@ -126,7 +125,7 @@ class JaccardJoin:
 
     def _candidates_with_anchors(self) -> DataFrame:
         """A shingle's anchor is the set with the most room to spare, so most likely to link."""
-        by_room = F.struct((F.col("reach") / F.col("size")).alias("room"), "row", "size", "reach")
+        by_room = F.struct(F.col("reach") / F.col("size"), "row", "key", "size", "reach")
         anchors = store(
             self._prefixes.groupBy("shingle")
             .agg(F.max(by_room).alias("anchor"), F.count("*").alias("sets"))
@@ -134,7 +133,7 @@ class JaccardJoin:
         )
         met = split_join(self._prefixes, anchors, ["shingle"], weight="sets")
         met = met.where(self._can_link("size", "reach", "anchor.size", "anchor.reach"))
-        return _distinct_pairs(met, "row", "anchor.row")
+        return _distinct_pairs(met, ("row", "anchor.row"), ("key", "anchor.key"))
 
     def _candidates_across_groups(self, entries: DataFrame) -> DataFrame:
         """Pairs of different groups that meet on a prefix shingle and pass the filters.
@@ -147,7 +146,7 @@ class JaccardJoin:
                 F.min("size").alias("least"), F.max("reach").alias("furthest")
             )
         )
-        meetings = store(
+        meetings = (
             cells.where(F.col("least") <= F.col("furthest"))
             .join(cells.toDF("shingle", "other_group", "other_least", "other_furthest"), "shingle")
             .where(F.col("group") != F.col("other_group"))
@@ -164,33 +163,39 @@ class JaccardJoin:
             .where(F.col("size") <= F.col("other_size"))
             .where(self._can_link("size", "reach", "other_size", "other_reach"))
         )
-        return _distinct_pairs(met, "row", "other_row")
+        return _distinct_pairs(met, ("row", "other_row"), ("group", "other_group"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        percent = self._percent
-        both = F.col("a_set.size") + F.col("b_set.size")
+        """The stored candidates that link: ``smaller``, ``larger`` and ``similarity``."""
+        percent, (one, other) = self._percent, (F.col("sets")[side] for side in (0, 1))
+        both = one["size"] + other["size"]
         needed = _divided(percent * both + 99 + percent, 100 + percent)
-        overlap = F.arrow_udf(_overlaps, "long")("a_set.shared", "b_set.shared", needed)
+        overlap = F.arrow_udf(_overlaps, "long")(one["shared"], other["shared"], needed)
         return (
-            self._with_set(self._with_set(candidates, "a", salt="b"), "b", salt="a")
-            .select(
-                F.least("a_set.key", "b_set.key").alias("smaller"),
-                F.greatest("a_set.key", "b_set.key").alias("larger"),
-                both.alias("both"),
-                F.explode(F.array(overlap)).alias("overlap"),
-            )
+            self._with_sets(candidates)
+            .withColumn("overlap", F.explode(F.array(overlap)))
             .where(F.col("overlap") > 0)
-            .withColumn("similarity", F.col("overlap") / (F.col("both") - F.col("overlap")))
-            .drop("both", "overlap")
+            .withColumn("similarity", F.col("overlap") / (both - F.col("overlap")))
+            .select("smaller", "larger", "similarity")
         )
 
-    def _with_set(self, pairs: DataFrame, side: str, salt: str) -> DataFrame:
-        """Fetch one side's set. A set with many partners is copied to many tasks to meet them."""
-        salted = pairs.withColumn("salt", F.pmod(F.xxhash64(salt), SALTS))
-        content = F.struct("key", "size", "shared").alias(f"{side}_set")
-        sets = self._sets.select(F.col("row").alias(side), content)
-        copies = salted.select(side, "salt").distinct().join(sets, side)
-        return salted.join(copies, [side, "salt"]).drop("salt")
+    def _with_sets(self, pairs: DataFrame) -> DataFrame:
+        """Add both ``sets``. One with many partners is copied to many tasks to meet them."""
+        wanted = pairs.withColumn("row", F.explode(F.array("a", "b")))
+        busy = wanted.groupBy("row").count().orderBy(F.desc("count"), "row").limit(BUSY_KEYS)
+        partners = F.coalesce("count", F.lit(1))
+        copies = F.least(F.ceil(partners / PARTNERS_PER_COPY), F.lit(MOST_COPIES))
+        wanted = wanted.join(F.broadcast(busy), "row", "left").withColumn(
+            "copy", F.pmod(F.xxhash64("a", "b"), copies)
+        )
+        offered = self._sets.join(F.broadcast(busy), "row", "left").select(
+            "row", "size", "shared", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy")
+        )
+        return (
+            wanted.join(offered, ["row", "copy"])
+            .groupBy(*pairs.columns)
+            .agg(F.collect_list(F.struct("size", "shared")).alias("sets"))
+        )
 
 
 def suffix_overlap_bound(left: np.ndarray, right: np.ndarray) -> int:
@@ -225,8 +230,10 @@ def _in_reach(size: str, reach: str, other_size: str, other_reach: str) -> Colum
     return (F.col(other_size) <= F.col(reach)) & (F.col(size) <= F.col(other_reach))
 
 
-def _distinct_pairs(met: DataFrame, one: str, other: str) -> DataFrame:
-    pairs = met.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+def _distinct_pairs(met: DataFrame, rows: tuple[str, str], names: tuple[str, str]) -> DataFrame:
+    """Each pair of rows once, with the keys or groups that it would link."""
+    ordered = F.least(*rows), F.greatest(*rows), F.least(*names), F.greatest(*names)
+    pairs = met.select(*ordered).toDF("a", "b", "smaller", "larger")
     return pairs.where(F.col("a") != F.col("b")).distinct()
 
 

@@ -77,9 +77,12 @@ def test_the_report_equals_sql(spark, tmp_path):
 
 def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
     verified, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(
-        JaccardJoin, "_verified", lambda join, rows: verified.extend(rows_of(rows)) or verify(join, rows)
-    )
+
+    def recording(join, candidates):
+        verified.extend(rows_of(candidates, "a", "b"))
+        return verify(join, candidates)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", recording)
     long = prose(60_000, 2)
     texts = [f"{prose(100, 1)} own{number}" for number in range(2000)] + [long, f"new {long}"]
     groups = JaccardJoin(texts_frame(spark, texts)).groups()
