@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from footfall.llm.components import connected_components, merged_components
 from footfall.llm.scratch import store
 from footfall.llm.shingles import shingle_sets
-from footfall.operators.joins import BUSY_KEYS, split_join
+from footfall.llm.skew import salted_join
+from footfall.operators.joins import split_join
 
-PARTNERS_PER_COPY = 16
-MOST_COPIES = 1024
 SUFFIX_PIVOTS = 32
 
 
@@ -82,7 +81,7 @@ class JaccardJoin:
         components = connected_components(links.union(self.membership()))
 
         entries = self._prefixes.join(components.toDF("key", "group"), "key", "left")
-        entries = entries.withColumn("group", F.coalesce("group", "key"))
+        entries = store(entries.withColumn("group", F.coalesce("group", "key")))
         untried = store(self._candidates_across_groups(entries).join(tried, ["a", "b"], "anti"))
         if not untried.isEmpty():
             links = self._verified(untried).select("smaller", "larger")
@@ -146,20 +145,20 @@ class JaccardJoin:
                 F.min("size").alias("least"), F.max("reach").alias("furthest")
             )
         )
+        smaller = cells.where(F.col("least") <= F.col("furthest"))
+        larger = cells.toDF("shingle", "other_group", "other_least", "other_furthest")
         meetings = (
-            cells.where(F.col("least") <= F.col("furthest"))
-            .join(cells.toDF("shingle", "other_group", "other_least", "other_furthest"), "shingle")
+            salted_join(larger, smaller, ["shingle"])
             .where(F.col("group") != F.col("other_group"))
             .where(_in_reach("least", "furthest", "other_least", "other_furthest"))
-            .drop("least", "furthest")
         )
         members = entries.select("shingle", "group", "row", "size", "reach")
         others = members.toDF("shingle", "other_group", "other_row", "other_size", "other_reach")
+        asking = salted_join(
+            members.where(F.col("size") <= F.col("reach")), meetings, ["shingle", "group"]
+        ).where(_in_reach("size", "reach", "other_least", "other_furthest"))
         met = (
-            members.where(F.col("size") <= F.col("reach"))
-            .join(meetings, ["shingle", "group"])
-            .where(_in_reach("size", "reach", "other_least", "other_furthest"))
-            .join(others, ["shingle", "other_group"])
+            salted_join(others, asking, ["shingle", "other_group"])
             .where(F.col("size") <= F.col("other_size"))
             .where(self._can_link("size", "reach", "other_size", "other_reach"))
         )
@@ -171,32 +170,17 @@ class JaccardJoin:
         both = one["size"] + other["size"]
         needed = _divided(percent * both + 99 + percent, 100 + percent)
         overlap = F.arrow_udf(_overlaps, "long")(one["shared"], other["shared"], needed)
+        wanted = candidates.withColumn("row", F.explode(F.array("a", "b")))
         return (
-            self._with_sets(candidates)
+            salted_join(wanted, self._sets, ["row"])
+            .groupBy(*candidates.columns)
+            .agg(F.collect_list(F.struct("size", "shared")).alias("sets"))
             .withColumn("overlap", F.explode(F.array(overlap)))
             .where(F.col("overlap") > 0)
             .withColumn("similarity", F.col("overlap") / (both - F.col("overlap")))
             .select("smaller", "larger", "similarity")
         )
 
-    def _with_sets(self, pairs: DataFrame) -> DataFrame:
-        """Add both ``sets``. One with many partners is copied to many tasks to meet them."""
-        wanted = pairs.withColumn("row", F.explode(F.array("a", "b")))
-        busy = wanted.groupBy("row").count().orderBy(F.desc("count"), "row").limit(BUSY_KEYS)
-        partners = F.coalesce("count", F.lit(1))
-        copies = F.least(F.ceil(partners / PARTNERS_PER_COPY), F.lit(MOST_COPIES))
-        wanted = wanted.join(F.broadcast(busy), "row", "left").withColumn(
-            "copy", F.pmod(F.xxhash64("a", "b"), copies)
-        )
-        offered = self._sets.join(F.broadcast(busy), "row", "left").select(
-            "row", "size", "shared", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy")
-        )
-        return (
-            wanted.join(offered, ["row", "copy"])
-            .groupBy(*pairs.columns)
-            .agg(F.collect_list(F.struct("size", "shared")).alias("sets"))
-        )
-
 
 def suffix_overlap_bound(left: np.ndarray, right: np.ndarray) -> int:
     """An upper bound on the overlap of two sorted suffixes, from a few binary searches.
