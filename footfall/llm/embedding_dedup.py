@@ -39,8 +39,9 @@ def near_duplicates(
 
     Vectors link at a cosine of ``threshold`` or more, in double precision, and never below it. The
     number of passes grows with the table so that a pair right at the threshold is found with
-    probability ``recall``; closer pairs are found more surely. Within a component the links are
-    then counted exactly, also those beyond any window.
+    probability ``recall``; closer pairs are found more surely. That reckons with unrelated vectors
+    pointing in all directions, so give a wider ``window`` to embeddings that share a narrow cone.
+    Within a component the links are then counted exactly, also those beyond any window.
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing, and
     vectors of different lengths never link. ``key`` is an integer; a row without one links with

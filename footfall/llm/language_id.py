@@ -126,7 +126,7 @@ def fit(
 
 
 def identify(docs: DataFrame, model: dict[str, SuffixAutomaton], text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``match_length`` for every whole text.
+    """Add ``lang_pred``, ``score`` and ``match_length`` for every whole text, however long.
 
     ``score``, from 0 to 1, is the winner's share when each phrase saved makes a language e times
     as likely. ``match_length`` is the mean number of bytes in the winner's phrases; it is near 1

@@ -44,8 +44,9 @@ def plan_mix(
     Returns a row for every input row: ``key``, ``source``, ``size`` in words, ``source_size``,
     ``target``, ``copies``, ``taken`` (words, repeats counted) and the ``row_hash`` that
     ``apply_mix`` joins on. Other columns are ignored. Null and empty texts have size 0 and get no
-    copy. Null is a source like any other. Documents of equal size are ordered by a hash with
-    ``seed``, so reruns agree; keys may be null or repeated. An empty table gives an empty plan.
+    copy, and the longest text is still taken whole or not at all. Null is a source like any other.
+    Documents of equal size are ordered by a hash with ``seed``, so reruns agree; keys may be null
+    or repeated. An empty table gives an empty plan.
     """
     sized = store(
         docs.select(

@@ -40,7 +40,7 @@ def apply_rules(
     text: str = "text",
     host: str = "source",
 ) -> DataFrame:
-    """Measure and judge every whole text, and strip its boilerplate. Adds these columns:
+    """Measure and judge every whole text, however long, and strip its boilerplate. Adds:
 
     - ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with
       a word that equal an earlier line), ``n_repeat_words`` (words in 8-word windows that the text

@@ -43,7 +43,7 @@ def count_tokens(
 
     ``tokenizer_file`` is a lower-casing byte-level BPE with word ends; others are refused. No begin
     or end token is added, and a special token written out in a text counts as one. Null and empty
-    texts have 0 tokens.
+    texts have 0 tokens, and very long ones are read in pieces that end at white space.
 
     Rows map to rows without a shuffle: repeated rows stay, an empty table stays empty, and other
     columns pass through, except that the result replaces one of its own name.

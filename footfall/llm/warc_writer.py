@@ -42,7 +42,7 @@ def write_archives(
 ) -> None:
     """Add a record for every row to new files in ``folder``, which all executors must reach.
 
-    The payload is the HTML in UTF-8, and empty for null. Among equal payloads of at least
+    The payload is the whole HTML in UTF-8, and empty for null. Among equal payloads of at least
     ``min_revisit_bytes``, the row with the largest key is a ``response`` and the others are
     ``revisit`` records that refer to it. Rows that tie for that key are all responses, and a null
     key is the smallest. The key is kept in the header ``WARC-Page-ID``. A null URL is written as
