@@ -1,3 +1,3 @@
 """Web traffic analytics on Spark: access logs and user actions, from files, topics or sockets."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

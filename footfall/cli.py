@@ -244,10 +244,8 @@ def _live_feeds(args: argparse.Namespace) -> dict[str, Feed]:
 
 
 def _import_logs(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn daily text files into a new raw log table."""
-    table = LOG_TABLES[args.name]
-    lines = read_daily_logs(spark, args.logs)
-    write_table(lines.select(*table.columns), table.path(args.data_dir))
+    """Turn daily text files into a new raw log table that names each line's day and server."""
+    write_table(read_daily_logs(spark, args.logs), LOG_TABLES[args.name].path(args.data_dir))
 
 
 def _load_hits(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,5 +1,7 @@
 """Folders on any Hadoop file system, and scratch space that all executors can reach."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -115,7 +117,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
+    own = tempfile.mkdtemp(prefix="footfall-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

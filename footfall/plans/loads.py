@@ -92,7 +92,8 @@ class DailySummary:
     def load(self, lines: DataFrame, file_days: Collection[date] | None = None) -> list[date]:
         """Merge the files of ``file_days``, by default all, that are new or have grown.
 
-        Returns the days of those files. Of the others, no line is read.
+        Returns the days of those files. Of the others, no line is read. Offer each file whole: one
+        with fewer lines than were loaded is left out with a warning.
         """
         if file_days is not None:
             lines = lines.where(F.col("file_day").isin(list(file_days)))
@@ -100,11 +101,12 @@ class DailySummary:
         last_id, load = changes.last_id(), uuid.uuid4().hex
         files = lines.groupBy(*file).agg(F.count("*").alias("lines"), F.lit(load).alias("load"))
         loaded = changes.attachment(last_id, files.schema.toDDL())
-        fresh = materialize(
-            files.join(loaded.toDF(*file, "loaded_lines", "earlier_load"), file, "left").where(
-                F.col("lines") > F.coalesce("loaded_lines", F.lit(0))
-            )
-        )
+        growth = F.col("lines") - F.coalesce("loaded_lines", F.lit(0))
+        known = loaded.toDF(*file, "loaded_lines", "earlier_load")
+        changed = materialize(files.join(known, file, "left").where(growth != 0))
+        if shrunk := changed.where(growth < 0).first():
+            log.warning("left out files with fewer lines than were loaded, such as %s", shrunk)
+        fresh = changed.where(growth > 0)
         if not (days := distinct_days(fresh, "file_day")):
             return days
 
