@@ -39,7 +39,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         ("quality_rules", [None, 3, 3, 4]),
         ("language_id", [None, 3, 3, 4]),
         ("near_duplicates", [None, None, 1, 2, 3, 4]),
-        ("source_mix", [None, None, 3, 3, 3, 3, 4]),
+        # The long text expects one and a half copies, which the default seed rounds up.
+        ("source_mix", [None, None, 3, 3, 3, 3, 4, 4]),
         ("byte_bpe", [None, None, 1, 2, 3, 3, 4]),
     ],
 )
