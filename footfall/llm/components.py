@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.scratch import store
+from footfall.llm.scratch import store_narrow
 from footfall.llm.workers import prepare_workers
 from footfall.operators.joins import BUSY_KEYS, split_join
 
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     """
     prepare_workers(links.sparkSession)
     node, other, smallest = F.col("node"), F.col("other"), F.col("smallest")
-    edges = store(
+    edges = store_narrow(
         links.toDF("node", "other")
         .select(node.cast("long"), other.cast("long"))
         .where(node != other)
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     )
     while True:
         upward = edges.select(other.alias("node"), node.alias("other"))
-        around = store(
+        around = store_narrow(
             edges.union(upward)
             .groupBy("node")
             .agg(F.min(other).alias("smallest"), F.count("*").alias("neighbours"))
@@ -47,7 +47,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
         )
         hubs = around.orderBy(F.desc("neighbours"), node).limit(BUSY_KEYS)
         part = F.pmod(F.xxhash64(other), F.ceil(F.col("neighbours") / NEIGHBOURS_PER_TASK))
-        edges = store(
+        edges = store_narrow(
             lifted.join(F.broadcast(hubs), "node", "left")
             .withColumn("smallest", F.min(other).over(Window.partitionBy(node, part)))
             .select(F.when(other == smallest, node).otherwise(other), smallest)
@@ -60,7 +60,7 @@ def merged_components(components: DataFrame, links: DataFrame) -> DataFrame:
     """A result of ``connected_components`` after more links, given between components' names."""
     merges = connected_components(links)
     sizes = components.groupBy("component").count()
-    renamed = store(sizes.join(merges.toDF("component", "merged"), "component", "left"))
+    renamed = store_narrow(sizes.join(merges.toDF("component", "merged"), "component", "left"))
     members = split_join(components, renamed, ["component"], weight="count")
     return merges.union(members.select("node", F.coalesce("merged", "component")))
 

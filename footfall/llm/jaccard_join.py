@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.components import connected_components, merged_components
-from footfall.llm.scratch import store
+from footfall.llm.scratch import store_narrow
 from footfall.llm.shingles import shingle_sets
 from footfall.llm.skew import salted_join
 from footfall.operators.joins import split_join
@@ -48,10 +48,10 @@ class JaccardJoin:
 
         prints = self._sets.select("row", "key", _fingerprint().alias("print"))
         first = F.min(F.struct("key", "row")).alias("first")
-        equal_sets = store(prints.groupBy("print").agg(first, F.count("*").alias("copies")))
+        equal_sets = store_narrow(prints.groupBy("print").agg(first, F.count("*").alias("copies")))
         self._membership = split_join(prints, equal_sets, ["print"], weight="copies")
         entries = self._prefix_entries(self._sets)
-        self._prefixes = store(entries.join(equal_sets.select("first.row"), "row", "semi"))
+        self._prefixes = store_narrow(entries.join(equal_sets.select("first.row"), "row", "semi"))
 
     def membership(self) -> DataFrame:
         """Each document whose set is also that of a smaller key, with that ``representative``."""
@@ -67,7 +67,7 @@ class JaccardJoin:
         A group of n different near copies has about n * n / 2 links; ``groups`` avoids that cost.
         """
         entries = self._prefixes.withColumn("group", F.col("key"))
-        return self._verified(store(self._candidates_across_groups(entries)))
+        return self._verified(store_narrow(self._candidates_across_groups(entries)))
 
     def groups(self) -> DataFrame:
         """Every row's key, ``n_shingles`` and ``component_id``, the smallest key in its reach.
@@ -76,13 +76,14 @@ class JaccardJoin:
         group of near copies in linear time. Then all candidates that are still in different groups
         are verified. Only pairs that are already connected are skipped, so the result is exact.
         """
-        tried = store(self._candidates_with_anchors())
+        tried = store_narrow(self._candidates_with_anchors())
         links = self._verified(tried).select("smaller", "larger")
         components = connected_components(links.union(self.membership()))
 
         entries = self._prefixes.join(components.toDF("key", "group"), "key", "left")
-        entries = store(entries.withColumn("group", F.coalesce("group", "key")))
-        untried = store(self._candidates_across_groups(entries).join(tried, ["a", "b"], "anti"))
+        entries = store_narrow(entries.withColumn("group", F.coalesce("group", "key")))
+        candidates = self._candidates_across_groups(entries)
+        untried = store_narrow(candidates.join(tried, ["a", "b"], "anti"))
         if not untried.isEmpty():
             links = self._verified(untried).select("smaller", "larger")
             components = merged_components(components, links)
@@ -125,7 +126,7 @@ class JaccardJoin:
     def _candidates_with_anchors(self) -> DataFrame:
         """A shingle's anchor is the set with the most room to spare, so most likely to link."""
         by_room = F.struct(F.col("reach") / F.col("size"), "row", "key", "size", "reach")
-        anchors = store(
+        anchors = store_narrow(
             self._prefixes.groupBy("shingle")
             .agg(F.max(by_room).alias("anchor"), F.count("*").alias("sets"))
             .where(F.col("sets") > 1)
@@ -140,7 +141,7 @@ class JaccardJoin:
         Groups meet first, by their most hopeful size and reach, so that no pair inside a group is
         ever formed. The smaller set of a pair must reach its own size, which shortens its prefix.
         """
-        cells = store(
+        cells = store_narrow(
             entries.groupBy("shingle", "group").agg(
                 F.min("size").alias("least"), F.max("reach").alias("furthest")
             )

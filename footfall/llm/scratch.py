@@ -10,6 +10,7 @@ from footfall.session import session_settings
 
 # Once a table is written, nothing needs the shuffle files that led to it.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+COALESCING_SETTINGS = "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -21,6 +22,17 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_narrow(rows: DataFrame) -> DataFrame:
+    """``store`` for shuffled rows of a few numbers each.
+
+    In a session that does not coalesce small partitions, each would become a tiny file. The
+    finished rows are then dealt evenly to one writer per core, which costs less than those files.
+    """
+    spark = rows.sparkSession
+    coalesces = all(spark.conf.get(name).lower() == "true" for name in COALESCING_SETTINGS)
+    return store(rows if coalesces else rows.repartition(spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``store``, for a large table whose space is given back at the end of the block."""
