@@ -1,4 +1,4 @@
-"""Connected components by alternating star rounds (Kiveris et al., 2014)."""
+"""Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
 from collections.abc import Iterable, Iterator
 
@@ -19,8 +19,8 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     """``node`` and ``component``, the smallest node in reach, for nodes that are not their own.
 
     ``links`` has two integer columns. Loops, repeated links and links with a null are ignored.
-    Each task first unites the links that it holds, ``links_at_once`` at a time, which saves rounds.
-    Every round is stored, so a lost executor costs at most one.
+    Each task first unites the links that it holds, ``links_at_once`` at a time, for a head start.
+    Every iteration is stored, so a lost executor costs at most one.
     """
     prepare_workers(links.sparkSession)
     node, other, smallest = F.col("node"), F.col("other"), F.col("smallest")
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
         if around.where((F.col("neighbours") > 1) & (smallest < node)).isEmpty():
             return edges.withColumnRenamed("other", "component")
         # Every node hands its larger neighbours to its smallest one, and then its smaller ones.
-        # A hub does the latter in several parts, which the next round joins.
+        # A hub does the latter in several parts, which the next iteration joins.
         lifted = split_join(upward, around, ["node"], weight="neighbours").select(
             other.alias("node"), F.least(node, smallest).alias("other")
         )
