@@ -8,12 +8,14 @@ import logging
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.folders import scratch_folder
-from footfall.functions.clock import MICROS
+from footfall.functions.clock import MICROS, floor_to
+from footfall.operators.offsets import PARTITION
+from footfall.operators.sequences import POSITION_BLOCK
 from footfall.sinks.tables import BatchTable
 from footfall.sources.feeds import Feed, StreamFeed
 
@@ -62,8 +64,9 @@ class Relay:
 class ScreeningRelay(Relay):
     """Passes on the records whose own times a watermark can take, and sets the others aside.
 
-    A record dated more than the feed's slack into the future would close windows early, and one
-    that lags the records before it by more than the slack has missed its window.
+    A topic record would close windows early if it is dated more than the feed's slack ahead of the
+    wall clock, or of both its neighbours in its partition. One that lags the earlier micro-batches
+    by more than the slack has missed its window.
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, folder: str):
@@ -79,7 +82,11 @@ class ScreeningRelay(Relay):
         clock = F.lit(self.journal.note(batch_id - 1).get("clock")).cast("long")
         # A batch that is repeated must be divided as it was the first time.
         now = self.set_aside.note(batch_id).get("now", round(time.time() * MICROS))
-        reason = F.when(instant > now + slack, "future").when(instant < clock - slack, "late")
+        offset = F.col("record_offset")
+        in_order = Window.partitionBy(*PARTITION, floor_to(offset, POSITION_BLOCK)).orderBy(offset)
+        before, after = F.lag(instant).over(in_order), F.lead(instant).over(in_order)
+        present = F.least(F.lit(now), F.when(after.isNotNull(), F.greatest(before, after, clock)))
+        reason = F.when(instant > present + slack, "future").when(instant < clock - slack, "late")
         judged, passes = records.withColumn("reason", reason).persist(), F.col("reason").isNull()
         try:
             newest = F.greatest(F.max(F.when(passes, instant)), clock)

@@ -125,12 +125,13 @@ def test_a_backlog_of_hours_gives_the_rows_of_its_replay(spark, topic, tmp_path,
 
 def test_records_that_a_window_cannot_take_are_set_aside(spark, topic):
     job, hit = WindowTopPages(spark, windows=ONE_SECOND, **EVERY_SECOND), access_line()
-    topic.send((0, hit), (time.time() + 86_400 - T0, hit), (100, None))
+    topic.send((0, hit), (86_400, hit), (100, None), (time.time() + 86_400 - T0, hit))
     run_until(job, topic.feed(broker_time_slack=30))
     topic.send((1, hit), (101, hit), (101, hit), (200, None))
     rows = run_until(job, topic.feed(broker_time_slack=30), done=lambda rows: len(rows) > 1)
     assert [(row[0] - T0, row[-1]) for row in rows] == [(0, 1), (101, 2)]
-    assert rows_of(job.set_aside(), "record_offset", "reason") == [(1, "future"), (3, "late")]
+    set_aside = rows_of(job.set_aside(), "record_offset", "reason")
+    assert set_aside == [(1, "future"), (3, "future"), (4, "late")]
     assert not spark.streams.active
 
 
