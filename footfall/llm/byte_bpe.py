@@ -15,8 +15,9 @@ from footfall.llm.text import whole_text
 from footfall.llm.tokenizer_files import broadcast_file
 from footfall.llm.workers import offsets_of, pieces, prepare_workers
 
-# The split pattern that belongs to the rank files. No token spans two of its matches.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern that belongs to the rank files. No token spans two of its matches. The atomic
+# group changes no match, but lets tiktoken try all alternatives inside it in one step.
+SPLIT_PATTERN = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 NO_SPLIT = r"(?s).+"
 
 # A match of the split pattern always ends here, whatever comes before or after: where white space

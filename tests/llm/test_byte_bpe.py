@@ -16,6 +16,9 @@ from footfall.llm.workers import pieces
 from tests.llm.support import ODD_TEXTS, prose, texts_frame, write_documents
 from tests.support import rows_of
 
+# The split pattern exactly as it is published with the rank files.
+PUBLISHED = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 @pytest.fixture(scope="module")
 def rank_file(tokenizer_dir):
@@ -26,13 +29,13 @@ def rank_file(tokenizer_dir):
 def library(spark, rank_file):
     lines = map(str.split, Location(spark, rank_file).read_text().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=PUBLISHED, mergeable_ranks=ranks, special_tokens={})
 
 
 @given(st.text("as l'1.、\n\t\u00a0\x1c_²", max_size=40), st.integers(1, 5))
 def test_cuts_never_change_the_matches(text, length):
     cut_up = [regex.findall(SPLIT_PATTERN, piece) for piece in pieces(text, SAFE_BOUNDARY, length)]
-    assert sum(cut_up, []) == regex.findall(SPLIT_PATTERN, text)
+    assert sum(cut_up, []) == regex.findall(PUBLISHED, text)
 
 
 def test_digests_equal_those_of_whole_texts(spark, tmp_path, library):
