@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from footfall.llm.scratch import store
 from footfall.llm.text import unused_name, whole_text
 from footfall.llm.workers import prepare_workers, run_sums
-from footfall.operators.ranking import top_k
 
 UNDETERMINED = "und"
 SAMPLE_CHARS = 150_000
@@ -95,25 +94,24 @@ def fit(
         .withColumn("draw", F.xxhash64("text"))
     )
     wanted = max(1, sample_chars // PASSAGE_CHARS)
-    draws = top_k(texts.select("label", "draw").distinct(), wanted, [F.col("draw")], per=["label"])
-    cutoffs = store(draws.groupBy("label").agg(F.max("draw").alias("cutoff")))
-    languages = cutoffs.count()
+    # Hashes deal texts into lots, and the least of each lot is drawn: a plain aggregation.
+    lots = texts.groupBy("label", F.pmod("draw", wanted).alias("lot"))
+    drawn = store(lots.agg(F.min("draw").alias("draw")))
+    languages = drawn.select("label").distinct().count()
     if not languages:
         return {}
-    affordable = ALL_SAMPLES_CHARS // PASSAGE_CHARS // languages
+    affordable = min(wanted, ALL_SAMPLES_CHARS // PASSAGE_CHARS // languages)
     if not affordable:
         raise ValueError(f"{label} has {languages} values, too many to be languages")
 
     cut_up = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
-    passages = (
-        texts.join(F.broadcast(cutoffs), "label")
-        .where(F.col("draw") <= F.col("cutoff"))
-        .select("label", F.explode(cut_up).alias("passage"))
-        .distinct()
-    )
-    by_chance = [F.xxhash64("passage"), F.col("passage")]
+    chosen = drawn.groupBy("label", F.col("lot") % affordable).agg(F.min("draw").alias("draw"))
+    chance = F.xxhash64("passage")
     samples = (
-        top_k(passages, min(wanted, affordable), by_chance, per=["label"])
+        texts.join(F.broadcast(chosen), ["label", "draw"], "semi")
+        .select("label", F.explode(cut_up).alias("passage"))
+        .groupBy("label", F.pmod(chance, affordable))
+        .agg(F.min_by("passage", chance).alias("passage"))
         .groupBy("label")
         .agg(F.array_join(F.sort_array(F.collect_list("passage")), " ").alias("sample"))
     )
