@@ -110,10 +110,11 @@ def resolve_payloads(records: DataFrame) -> DataFrame:
 
 
 def _reachable(candidates: DataFrame, hops: int) -> DataFrame:
-    """The candidates at which a file's chain enters a range. Each round doubles the jumps."""
+    """The candidates at which a file's chain enters a range. Each step doubles the jumps."""
     place, target = ["path", "offset"], ["path", "jump"]
     is_first = F.col("offset") == 0
-    entered = candidates.join(candidates.select("path", "exit").toDF(*place), place, "semi")
+    exits = candidates.select("path", "exit").distinct()
+    entered = candidates.join(exits.toDF(*place), place, "semi")
     nodes = store(
         entered.union(candidates.where(is_first)).withColumns(
             {"jump": F.col("exit"), "reached": is_first}
