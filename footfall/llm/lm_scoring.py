@@ -25,11 +25,15 @@ from footfall.llm.scratch import store, stored_briefly
 from footfall.llm.vocabulary import BOUNDARY, TokenCounts, count_words, with_word_ids
 from footfall.llm.word_blocks import PLACE_BITS, mixed, word_blocks
 from footfall.llm.workers import offsets_of, prepare_workers, run_sums
+from footfall.operators.joins import union_all
 
 TOKENS_PER_SHARD = 1_000_000
 TOKENS_AT_ONCE = 500_000
 STEPS_PER_DECADE = 256
 
+# Texts are scored in turns, so that only a part of their n-grams lies in shuffle files at a time.
+SCORING_TURNS = 2
+
 # After two given words, the bigram estimate counts as this many observations.
 BIGRAM_STRENGTH = 100
 
@@ -153,11 +157,15 @@ class TrigramModel:
             return _text_scores(block, answers, shared.value.tokens)
 
         # Any task can open any shard, so Spark is free to split the questions for a busy one.
-        answers = store(
-            corpus.mapInArrow(ask, QUESTION_SCHEMA)
-            .hint("rebalance", "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(answer, "block long, texts binary, steps array<long>")
+        answers = union_all(
+            store(
+                corpus.where(F.pmod(F.xxhash64("block"), SCORING_TURNS) == turn)
+                .mapInArrow(ask, QUESTION_SCHEMA)
+                .hint("rebalance", "shard")
+                .sortWithinPartitions("shard")
+                .mapInArrow(answer, "block long, texts binary, steps array<long>")
+            )
+            for turn in range(SCORING_TURNS)
         )
         return (
             corpus.groupBy("block")
