@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from footfall.llm.packing import distinct_keys, runs
 from footfall.llm.workers import file_system, offsets_of
 
 # For each byte, the places of its set bits from the lowest.
@@ -77,8 +78,9 @@ class EliasFano(NamedTuple):
         stored = PackedIntegers(self.low)
         high = np.minimum(values >> width, top)
         low = values - (high << width)
-        places = self._select(high, ones=False) - high
-        ends = self._select(high + 1, ones=False) - high - 1
+        high, repeats = runs(high)
+        places = np.repeat(self._select(high, ones=False) - high, repeats)
+        ends = np.repeat(self._select(high + 1, ones=False) - high - 1, repeats)
         is_equal = np.zeros(len(values), bool)
         searching = np.flatnonzero(places < ends)
         while len(searching):
@@ -120,7 +122,7 @@ def trie_nodes(columns: Sequence[np.ndarray]) -> Iterator[Nodes]:
     above = np.zeros(len(columns[0]), np.int64)
     for words in columns:
         bits = int(words.max(initial=0)).bit_length()
-        keys, above = np.unique(above[: len(words)] << bits | words, return_inverse=True)
+        keys, above = distinct_keys(above[: len(words)] << bits | words)
         yield Nodes(keys >> bits, keys & (1 << bits) - 1, above)
 
 

@@ -55,6 +55,21 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.diff(starts, append=len(keys))
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's place among them. No key is negative.
+
+    Where a key leaves room for its own index, a plain sort does this several times faster.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    ordered = np.sort(keys << bits | np.arange(len(keys)))
+    distinct, lengths = runs(ordered >> bits)
+    places = np.empty(len(keys), np.int64)
+    places[ordered & (1 << bits) - 1] = np.repeat(np.arange(len(distinct)), lengths)
+    return distinct, places
+
+
 def _content(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all cells, and where the cells start and end in them."""
     cells = cells.cast(pa.large_binary())

@@ -3,7 +3,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from footfall.llm.elias_fano import EliasFano, PackedIntegers, Trie, trie_nodes
-from footfall.llm.packing import cell_lengths, pack, unpack
+from footfall.llm.packing import cell_lengths, distinct_keys, pack, unpack
 
 NUMBERS = st.lists(st.integers(0, 300) | st.integers(0, 2**50), max_size=200)
 
@@ -16,6 +16,12 @@ def test_packed_cells_round_trip(cells):
     assert cell_lengths(packed).tolist() == lengths.tolist()
 
 
+@given(NUMBERS, st.sampled_from([0, 12]))
+def test_distinct_keys_of_any_width(keys, shift):
+    keys = np.array(keys, np.int64) << shift
+    assert all(map(np.array_equal, distinct_keys(keys), np.unique(keys, return_inverse=True)))
+
+
 @given(st.lists(st.integers(-(2**40), 2**40)))
 def test_packed_integers_round_trip(values):
     packed = PackedIntegers.of(np.array(values, np.int64))
