@@ -6,12 +6,13 @@ the verified pairs of all passes are united into components. Sorting spreads a c
 many tasks, and a window chains it together without forming all its pairs.
 """
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,10 @@ KEY_BITS = 64
 PASSES_PER_SORT = 4
 TILE = 1024
 
+# Recall is measured on this many pairs at the threshold, for this many passes in one scan.
+PROBES = 1000
+PASSES_PER_PROBING = 16
+
 
 def near_duplicates(
     embeddings: DataFrame,
@@ -39,9 +44,9 @@ def near_duplicates(
 
     Vectors link at a cosine of ``threshold`` or more, in double precision, and never below it. The
     number of passes grows with the table so that a pair right at the threshold is found with
-    probability ``recall``; closer pairs are found more surely. That reckons with unrelated vectors
-    pointing in all directions, so give a wider ``window`` to embeddings that share a narrow cone.
-    Within a component the links are then counted exactly, also those beyond any window.
+    probability ``recall``; closer pairs are found more surely. That recall is then measured on the
+    table itself, and embeddings that crowd in a narrow cone get the further passes that they need.
+    Within a component the links are counted exactly, also those beyond any window.
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing, and
     vectors of different lengths never link. ``key`` is an integer; a row without one links with
@@ -58,12 +63,17 @@ def near_duplicates(
         .groupBy("node")
         .agg(F.min("vector").alias("vector"))
     )
-    passes = range(passes_needed(vectors.count(), threshold, recall, window))
-    links = union_all(
-        _linked_in(vectors, passes[first : first + PASSES_PER_SORT], threshold, window, seed)
-        for first in passes[::PASSES_PER_SORT]
-    )
-    components = connected_components(links)
+
+    def links_of(passes: range) -> DataFrame:
+        sorts = (passes[at : at + PASSES_PER_SORT] for at in range(0, len(passes), PASSES_PER_SORT))
+        return union_all(_linked_in(vectors, some, threshold, window, seed) for some in sorts)
+
+    done = passes_needed(vectors.count(), threshold, recall, window)
+    components = connected_components(links_of(range(done)))
+    # A crowd of copies counts as one vector here, since meeting any of its members is enough.
+    unrelated = vectors.join(components, "node", "anti")
+    if (needed := _passes_measured(unrelated, threshold, recall, window, seed)) > done:
+        components = connected_components(components.union(links_of(range(done, needed))))
     roots = components.select(F.col("component").alias("node"), "component").distinct()
     members = vectors.join(components.union(roots), "node")
 
@@ -77,12 +87,82 @@ def near_duplicates(
 
 
 def passes_needed(vectors: int, threshold: float, recall: float, window: int) -> int:
-    """A pair meets in a pass if its keys agree on enough bits to leave half a window of vectors."""
+    """The passes for vectors that point in all directions, so that each bit halves them.
+
+    A pair meets in a pass if its keys agree on enough bits to leave half a window of vectors.
+    """
     bit_agrees = 1 - math.acos(threshold) / math.pi
     meets = bit_agrees ** math.log2(max(2, 2 * vectors / window))
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
+def _passes_measured(
+    vectors: DataFrame, threshold: float, recall: float, window: int, seed: int
+) -> int:
+    """The passes after which ``recall`` of some probing pairs have met among these very vectors.
+
+    Up to ``PROBES`` vectors each get a partner right at the threshold. A pair meets in a pass if
+    fewer than ``window`` of all vectors sort between the two, which is counted without a sort.
+    """
+    drawn = vectors.orderBy(F.xxhash64("node", F.lit(seed))).limit(PROBES).toArrow()["vector"]
+    if not len(drawn):
+        return 0
+    pairs = _with_partners(drawn.combine_chunks(), threshold, seed)
+    probes = vectors.sparkSession.sparkContext.broadcast(pairs)
+    apart = np.ones(len(drawn), bool)
+    for first in itertools.count(0, PASSES_PER_PROBING):
+        passes = range(first, first + PASSES_PER_PROBING)
+        for number, between in zip(passes, _vectors_between(vectors, probes, passes, seed)):
+            apart &= between >= window
+            if 1 - apart.mean() >= recall:
+                return number + 1
+
+
+def _with_partners(vectors: pa.Array, cosine: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors, and the same ones turned aside until they reach ``cosine``.
+
+    Each turns half at random and half towards another of them. By chance alone it would leave the
+    crowded region in which real partners lie, and be easier to find than they are.
+    """
+    units, lengths = _unit_rows(vectors)
+    chance = np.random.default_rng([seed, 0, 1]).standard_normal(units.shape)
+    aside = _normalised(chance) + np.roll(units, 1, axis=0)
+    aside *= np.arange(units.shape[1]) < lengths[:, None]
+    aside -= units * (aside * units).sum(axis=1, keepdims=True)
+    return units, cosine * units + math.sqrt(1 - cosine**2) * _normalised(aside)
+
+
+def _vectors_between(vectors: DataFrame, probes: Broadcast, passes: range, seed: int) -> np.ndarray:
+    """For each pass and each probing pair, how many vectors have a key between the pair's two."""
+    shape = len(passes), len(probes.value[0])
+
+    def count(batches):
+        low, high = np.sort([_sort_keys(side, passes, seed).T for side in probes.value], axis=0)
+        between = np.zeros(shape, np.int64)
+        for batch in batches:
+            units, _ = _unit_rows(batch["vector"])
+            for at, keys in enumerate(np.sort(_sort_keys(units, passes, seed).T)):
+                inside = keys.searchsorted(high[at]) - keys.searchsorted(low[at], side="right")
+                between[at] += np.maximum(inside, 0)
+        cells = np.flatnonzero(between)
+        yield pa.record_batch({"cell": cells, "vectors": between.flat[cells]})
+
+    counts = vectors.select("vector").mapInArrow(count, "cell long, vectors long")
+    totals = counts.groupBy("cell").agg(F.sum("vectors").alias("vectors")).toArrow()
+    between = np.zeros(shape, np.int64)
+    between.flat[totals["cell"].to_numpy()] = totals["vectors"].to_numpy()
+    return between
+
+
+def _sort_keys(units: np.ndarray, passes: range, seed: int) -> np.ndarray:
+    """Each vector's key in each pass: the sides of the pass's hyperplanes on which it lies."""
+    planes = [
+        np.random.default_rng([seed, number]).standard_normal((units.shape[1], KEY_BITS))
+        for number in passes
+    ]
+    return np.packbits(units @ np.hstack(planes) > 0, axis=1).view(">i8").astype(np.int64)
+
+
 def _linked_in(
     vectors: DataFrame, passes: range, threshold: float, window: int, seed: int
 ) -> DataFrame:
@@ -93,12 +173,7 @@ def _linked_in(
 
     @F.arrow_udf("array<long>")
     def sort_keys(values: pa.Array) -> pa.Array:
-        units, _ = _unit_rows(values)
-        planes = [
-            np.random.default_rng([seed, number]).standard_normal((units.shape[1], KEY_BITS))
-            for number in passes
-        ]
-        keys = np.packbits(units @ np.hstack(planes) > 0).view(">i8").astype(np.int64)
+        keys = _sort_keys(_unit_rows(values)[0], passes, seed).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, len(passes)), keys)
 
     def slide(batches):
@@ -232,5 +307,9 @@ def _unit_rows(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return _normalised(rows), lengths
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(rows, axis=1, keepdims=True)
-    return rows / np.where(norms > 0, norms, 1), lengths
+    return rows / np.where(norms > 0, norms, 1)

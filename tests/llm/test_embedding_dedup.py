@@ -43,6 +43,18 @@ def test_recall_just_above_the_threshold_and_no_link_below(spark):
     assert not linked[::3].any() and linked.sum() >= 0.98 * pairs * 2 / 3
 
 
+def test_recall_holds_for_embeddings_in_a_narrow_cone(spark):
+    """Unrelated vectors have a cosine near 0.8 here, as under many real embedding models."""
+    pairs = 3000
+    planes = np.linalg.qr(np.random.default_rng(2).standard_normal((pairs, 96, 2)))[0]
+    partners = 0.7501 * planes[..., 0] + math.sqrt(1 - 0.7501**2) * planes[..., 1]
+    in_cone = np.insert(np.vstack([planes[..., 0], partners]), 0, 2.0, axis=1)
+    result = near_duplicates(spark.createDataFrame(table(in_cone)))
+    found = rows_of(result.where(~F.col("kept")), "vec_id", "component_id")
+    assert all(key == component + pairs for key, component in found)
+    assert len(found) >= 0.97 * pairs
+
+
 def test_windows_span_sorted_partitions(spark):
     copies = spark.createDataFrame(table([[1.0, 2.0]] * 400))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
