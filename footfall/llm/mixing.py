@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.scratch import store
-from footfall.llm.text import unused_name, whole_text, word_count
+from footfall.llm.text import whole_text, word_count
 from footfall.operators.joins import split_join
 from footfall.operators.ranking import rank_all
 
@@ -54,6 +54,7 @@ def plan_mix(
             F.struct(F.col(source).alias("name")).alias("source"),
             word_count(whole_text(text)).alias("size"),
             _row_hash(key, text, source).alias("row_hash"),
+            F.monotonically_increasing_id().alias("tie"),
         )
     )
     sources = sized.groupBy("source").agg(
@@ -65,7 +66,7 @@ def plan_mix(
     rows = split_join(sized, targets, ["source"], weight="documents").withColumns(
         {"expected": expected.cast(EXACT), "draw": F.xxhash64("row_hash", F.lit(seed))}
     )
-    rows = _with_running_sum(rows, "expected", "source", ["size", "draw"], into="so_far")
+    rows = _with_running_sum(rows, "expected", "source", ["size", "draw", "tie"], into="so_far")
     offset = (F.pmod(F.xxhash64("source", F.lit(seed)), 10**9) / 10**9).cast(EXACT)
     reached = F.col("so_far") + offset
     copies = (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("long")
@@ -90,21 +91,32 @@ def apply_mix(
 ) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as its plan says.
 
-    Rows that agree in key, text and source share their planned copies evenly.
+    Rows that agree in key, text and source share their planned copies evenly, and are spread over
+    many tasks however many they are. An empty table or plan gives an empty mix.
     """
-    row, share, copies = (unused_name(docs, name) for name in ("row", "share", "copies"))
-    planned = plan.groupBy(F.col("row_hash").alias(row)).agg(
-        F.struct(F.sum("copies").alias("copies"), F.count("*").alias("rows")).alias(share)
+    rows = docs.select(F.struct("*"), _row_hash(key, text, source)).toDF("document", "row_hash")
+    planned = store(
+        plan.groupBy("row_hash").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
     )
-    turn = F.row_number().over(Window.partitionBy(row).orderBy(row)) - 1
-    own = F.floor((F.col(share)["copies"] + turn) / F.col(share)["rows"]).cast("int")
-    return (
-        docs.withColumn(row, _row_hash(key, text, source))
-        .join(planned.where(F.col(share)["copies"] > 0), row)
-        .withColumn(copies, own)
-        .withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies))))
-        .drop(row, share, copies)
+    is_repeated = F.col("rows") > 1
+    if planned.where(is_repeated).isEmpty():
+        taken = rows.join(planned, "row_hash")
+    else:
+        joined = split_join(rows, planned, ["row_hash"], weight="rows")
+        single = joined.where(~is_repeated).select("document", "copies")
+        taken = single.union(_shared_out(joined.where(is_repeated)))
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return taken.select("document", each_copy).select("document.*")
+
+
+def _shared_out(repeated: DataFrame) -> DataFrame:
+    """Each repeated row's ``document`` with its own part of the ``copies`` that they all share."""
+    marks = {"one": F.lit(1), "tie": F.monotonically_increasing_id()}
+    in_turn = _with_running_sum(
+        store(repeated.withColumns(marks)), "one", "row_hash", ["tie"], into="turn"
     )
+    own = F.floor((F.col("copies") + F.col("turn").cast("long") - 1) / F.col("rows"))
+    return in_turn.select("document", own.alias("copies"))
 
 
 def _row_hash(key: str, text: str, source: str) -> Column:

@@ -65,6 +65,21 @@ def test_mixed_rows_with_odd_keys_and_clashing_columns(spark):
     }
 
 
+def test_a_row_that_repeats_thousands_of_times_is_spread_over_tasks(spark):
+    docs = frame(spark, [(7, "same words", "a")] * 3000 + [(8, "other words", "b")], SOURCED)
+    docs = docs.withColumn("number", F.monotonically_increasing_id())
+    as_at_scale = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, as_at_scale):
+        mixed = apply_mix(docs, plan_mix(docs, [1], budget=4502 / 3001))
+        rows = rows_of(mixed, "doc_id", "number", F.spark_partition_id())
+    keys, numbers, tasks = map(Counter, zip(*rows))
+    assert keys == {7: 4500, 8: 2} and Counter(numbers.values()) == {1: 1500, 2: 1501}
+    assert max(tasks.values()) < 0.6 * len(rows)
+
+
 def test_tables_without_rows_or_words(spark):
     assert plan_mix(frame(spark, [], SOURCED), [1]).collect() == []
     plan = plan_mix(frame(spark, [(1, None, None)], SOURCED), [1])
