@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, interval_start
 from footfall.operators.ranking import most, rank_all, running_top_k, top_k, top_k_with_total
+from footfall.operators.sequences import accumulate
 
 BATCH_SECONDS = 2
 
@@ -45,16 +46,16 @@ def top_pages_with_share(hits: DataFrame, k: int, per: Sequence[str]) -> DataFra
 def total_history(hits: DataFrame) -> DataFrame:
     """Each page's running total at every ``batch_start`` where it changed.
 
-    The total holds until ``next_batch_start``. Hits are counted per batch first, so even the
-    busiest page brings only one row per batch to the running sum.
+    The total holds until ``next_batch_start``. Hits are counted per batch first and summed hour by
+    hour, so no task gets a page's whole history. Null is a page like any other.
     """
-    in_order = Window.partitionBy("page").orderBy("batch_start")
-    return page_counts(hits, ["batch_start"]).select(
+    counts = page_counts(hits, ["batch_start"])
+    return accumulate(counts, ["page"], "batch_start", "hits", block=HOUR).select(
         "page",
         "batch_start",
         F.col("hits").alias("batch_hits"),
-        F.sum("hits").over(in_order).alias("total_hits"),
-        F.lead("batch_start").over(in_order).alias("next_batch_start"),
+        F.col("running_total").alias("total_hits"),
+        F.col("next_position").alias("next_batch_start"),
     )
 
 

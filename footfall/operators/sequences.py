@@ -82,23 +82,25 @@ def accumulate(
     """Add each key's ``running_total`` of ``value`` and its ``next_position``.
 
     ``position`` is an integer that is unique within a key. A task sorts at most ``block`` positions
-    of a key, and learns about the other blocks from one summary row each.
+    of a key, and learns about the other blocks from one summary row each. Keys may be null.
     """
     rows = rows.withColumn("_block", floor_to(F.col(position), block))
     across = Window.partitionBy(*keys).orderBy("_block")
+    # Unlike bare columns, structs that hold null equal each other in a join.
+    place = F.struct(*keys, "_block").alias("_key_block")
     blocks = (
         rows.groupBy(*keys, "_block")
         .agg(F.sum(value).alias("_sum"), F.min(position).alias("_first"))
         .withColumn("_before", F.sum("_sum").over(across) - F.col("_sum"))
-        .select(*keys, "_block", "_before", F.lead("_first").over(across).alias("_after"))
+        .select(place, "_before", F.lead("_first").over(across).alias("_after"))
     )
-    within = Window.partitionBy(*keys, "_block").orderBy(position)
+    within = Window.partitionBy("_key_block").orderBy(position)
     added = {
         "running_total": F.col("_before") + F.sum(value).over(within),
         "next_position": F.coalesce(F.lead(position).over(within), "_after"),
     }
-    joined = rows.join(blocks, [*keys, "_block"])
-    return joined.withColumns(added).drop("_block", "_before", "_after")
+    joined = rows.select("*", place).join(blocks, "_key_block")
+    return joined.withColumns(added).drop("_block", "_key_block", "_before", "_after")
 
 
 def neighbours(rows: DataFrame, key: str, time: str, tie: str, busy: bool) -> DataFrame:

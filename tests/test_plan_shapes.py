@@ -67,6 +67,12 @@ def test_group_rankings_are_cut_before_the_shuffle(spark, awkward, final_plan):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_no_window_holds_all_batches_of_a_page(spark, awkward, final_plan):
+    plan = final_plan(pages.page_total_history(spark, awkward))
+    by_batch = re.findall(r"windowspecdefinition\(([^()]*), batch_start#", plan)
+    assert by_batch and all("_block" in keys for keys in by_batch)
+
+
 def test_a_line_is_split_only_once(spark, awkward, final_plan):
     assert final_plan(actions.user_retention(spark, awkward)).count("split(") == 1
 
