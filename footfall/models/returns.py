@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.folders import materialize
 from footfall.functions.actions import is_known
 from footfall.functions.clock import DAY
+from footfall.models.fitted import without_summary
 from footfall.models.holdout import holdout_start
 from footfall.operators import parsing
 from footfall.sources.tables import ACTION_LOG
@@ -60,7 +61,8 @@ def predict_returns(activity: DataFrame, cutoff_day: int) -> DataFrame:
     if 0 < returned < known:
         label = F.col("returned").cast("int")
         labelled = examples.withColumns({"features": features, "label": label})
-        model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(labelled)
+        regression = LogisticRegression(regParam=RIDGE, tol=1e-4)
+        model = without_summary(activity.sparkSession, regression.fit(labelled))
         users = model.transform(users.withColumn("features", features))
         probability = vector_to_array("probability")[1]
     return users.select("userid", "past_actions", "returned", probability.alias("probability"))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from footfall.functions import lines_sql
@@ -203,6 +204,15 @@ def test_return_probabilities_ignore_the_week_they_are_about(spark):
     assert dict(predict(past + later)) == pytest.approx(dict(predict(past)))
 
 
+def test_returns_are_predicted_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    # The first four users left after three days, and the others come every day.
+    days = [(str(user), day, 1) for user in range(9) for day in range(3 if user < 4 else 20)]
+    activity = frame(spark, days, "userid string, day int32, count bigint")
+    rows = rows_of(returns.predict_returns(activity, 20), "userid", "probability")
+    assert len(rows) == 9 and rows[0][1] < 0.5 < rows[-1][1]
+
+
 def test_a_crawler_stands_out_but_a_busy_proxy_does_not(spark, tmp_path):
     draw = np.random.default_rng(4)
     targets = ["/index.jsp"] * 8 + ["/site.css"] * 3 + [f"/story-{n}.html" for n in range(30)]
