@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.scratch import store
 from footfall.llm.text import ascii_lower
+from footfall.models.fitted import without_summary
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
@@ -46,8 +47,10 @@ class UrlClassifier:
         )
         self._blocked_share = examples.agg(F.avg("label")).first()[0] or 0.0
         regression = LogisticRegression(regParam=ridge, standardization=False, maxIter=ITERATIONS)
-        can_learn = 0 < self._blocked_share < 1
-        self._model = regression.fit(_with_features(examples)) if can_learn else None
+        self._model = None
+        if 0 < self._blocked_share < 1:
+            fitted = regression.fit(_with_features(examples))
+            self._model = without_summary(labelled.sparkSession, fitted)
 
     def score(self, parts: DataFrame) -> DataFrame:
         """Add ``block_probability`` to rows of ``host`` and ``path``."""

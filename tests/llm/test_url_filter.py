@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from footfall.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, judge
@@ -39,6 +40,14 @@ def test_held_out_accuracy_and_odd_urls(spark):
     assert len(rows) == len(urls) and all(0 < row[2] < 1 for row in rows)
 
 
+def test_urls_are_judged_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    urls, verdicts = zip(*made_up_urls([0]))
+    classifier = UrlClassifier(frame(spark, made_up_urls(range(5)), LABELLED).coalesce(1))
+    judged = judge(urls_frame(spark, urls), classifier)
+    assert rows_of(judged, "page_id", "verdict") == list(enumerate(verdicts))
+
+
 def test_hosts_paths_and_the_longest_rule(spark, untrained):
     rules = [Rule(BLOCK, "net", "/"), Rule(ALLOW, "example.net", "/en/")]
     cases = {
