@@ -3,7 +3,8 @@
 A pass gives each vector a key of random hyperplane signs and sorts by it, which brings close
 vectors together. Each vector is compared with a bounded window of its neighbours in that order, and
 the verified pairs of all passes are united into components. Sorting spreads a crowd of copies over
-many tasks, and a window chains it together without forming all its pairs.
+many tasks, and a window chains it together without forming all its pairs. Such a crowd also fills
+the windows of the vectors at its edge, so those are found by an exact search around it.
 """
 
 import itertools
@@ -13,11 +14,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from footfall.llm.components import connected_components, stars
-from footfall.llm.scratch import store
+from footfall.llm.components import connected_components, merged_components, stars
+from footfall.llm.scratch import store, store_narrow
 from footfall.llm.workers import offsets_of, prepare_workers
 from footfall.operators.joins import split_join, union_all
 
@@ -30,6 +31,11 @@ TILE = 1024
 PROBES = 1000
 PASSES_PER_PROBING = 16
 
+# A crowd is searched in shells around its centre, this many to the threshold's angle.
+SHELLS_PER_ANGLE = 4
+# One scan takes centres with about this many parts in all; further centres take further scans.
+CENTRE_PARTS_PER_SCAN = 2_000_000
+
 
 def near_duplicates(
     embeddings: DataFrame,
@@ -46,6 +52,7 @@ def near_duplicates(
     number of passes grows with the table so that a pair right at the threshold is found with
     probability ``recall``; closer pairs are found more surely. That recall is then measured on the
     table itself, and embeddings that crowd in a narrow cone get the further passes that they need.
+    A component of more than ``window`` vectors, a crowd, misses no link of any of its members.
     Within a component the links are counted exactly, also those beyond any window.
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing, and
@@ -70,10 +77,18 @@ def near_duplicates(
 
     done = passes_needed(vectors.count(), threshold, recall, window)
     components = connected_components(links_of(range(done)))
-    # A crowd of copies counts as one vector here, since meeting any of its members is enough.
-    unrelated = vectors.join(components, "node", "anti")
-    if (needed := _passes_measured(unrelated, threshold, recall, window, seed)) > done:
+    crowded = _crowded(components, window)
+    scattered = vectors.join(crowded, "node", "anti")
+    if (needed := _passes_measured(vectors, scattered, threshold, recall, window, seed)) > done:
         components = connected_components(components.union(links_of(range(done, needed))))
+        crowded = _crowded(components, window)
+
+    # Vectors that join a crowd may have hidden links of their own, and are searched in turn.
+    unsearched = crowded
+    while (links := _outward_links(vectors, components, unsearched, threshold)) is not None:
+        components = store_narrow(merged_components(components, links))
+        searched, crowded = crowded, _crowded(components, window)
+        unsearched = crowded.join(searched, "node", "anti")
     roots = components.select(F.col("component").alias("node"), "component").distinct()
     members = vectors.join(components.union(roots), "node")
 
@@ -97,14 +112,14 @@ def passes_needed(vectors: int, threshold: float, recall: float, window: int) ->
 
 
 def _passes_measured(
-    vectors: DataFrame, threshold: float, recall: float, window: int, seed: int
+    vectors: DataFrame, probed: DataFrame, threshold: float, recall: float, window: int, seed: int
 ) -> int:
     """The passes after which ``recall`` of some probing pairs have met among these very vectors.
 
-    Up to ``PROBES`` vectors each get a partner right at the threshold. A pair meets in a pass if
-    fewer than ``window`` of all vectors sort between the two, which is counted without a sort.
+    Up to ``PROBES`` of ``probed`` each get a partner right at the threshold. A pair meets in a pass
+    if fewer than ``window`` of all vectors sort between the two, which is counted without a sort.
     """
-    drawn = vectors.orderBy(F.xxhash64("node", F.lit(seed))).limit(PROBES).toArrow()["vector"]
+    drawn = probed.orderBy(F.xxhash64("node", F.lit(seed))).limit(PROBES).toArrow()["vector"]
     if not len(drawn):
         return 0
     pairs = _with_partners(drawn.combine_chunks(), threshold, seed)
@@ -225,13 +240,91 @@ def _window_links(rows: pa.RecordBatch, threshold: float, window: int) -> list[n
     return list(np.hstack(united))
 
 
-def _count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """``node``, ``component`` and the exact ``n_links`` of the vectors in components.
+def _crowded(components: DataFrame, window: int) -> DataFrame:
+    """``node`` and ``component`` of all members of the components that overflow a window."""
+    crowds = store_narrow(components.groupBy("component").count().where(F.col("count") >= window))
+    others = split_join(components, crowds, ["component"], weight="count")
+    roots = crowds.select(F.col("component").alias("node"), "component")
+    return store_narrow(roots.union(others.select("node", "component")))
 
-    Vectors within half the threshold's angle of their component's centre form its core. By the
-    triangle inequality they all link, so they are counted and not compared. Only the others, the
-    rim, are compared with their component, in tiles of bounded size that return counts.
+
+def _outward_links(
+    vectors: DataFrame, components: DataFrame, crowded: DataFrame, threshold: float
+) -> DataFrame | None:
+    """All pairs of components that a link of a ``crowded`` vector joins, or None if there are none.
+
+    By the triangle inequality, a vector can link with a shell of a crowd only if it lies within the
+    shell's radius plus the threshold's angle of the centre. Those that do are compared with the
+    whole shell, in tiles. Shells keep a few far members from widening the search for all the rest.
     """
+    if crowded.isEmpty():
+        return None
+    keys, angle = ["component", "shell"], F.acos(F.greatest(F.least("cosine", F.lit(1)), F.lit(-1)))
+    members, centres = _around_centres(vectors.join(crowded, "node"))
+    members = members.withColumn("shell", F.floor(angle * SHELLS_PER_ANGLE / math.acos(threshold)))
+    # The margin covers the rounding of small angles.
+    reach = (F.max(angle) + math.acos(threshold) + 1e-6).alias("reach")
+    shells = store_narrow(members.groupBy(keys).agg(reach, F.count("*").alias("size")))
+    placed = vectors.join(components, "node", "left").select(
+        "node", "vector", F.coalesce("component", "node").alias("own")
+    )
+    near = _within_reach(placed, shells.join(centres.drop("size"), "component"))
+    if near.isEmpty():
+        return None
+
+    def compare(tile):
+        return _tile_links(tile, threshold)
+
+    sizes = store_narrow(near.groupBy(keys).agg(F.count("*").alias("near")).join(shells, keys))
+    asking = split_join(near.join(vectors, "node"), sizes, keys, weight="near")
+    asked = split_join(members, sizes, keys, weight="size").withColumn("own", F.col("component"))
+    tiles = _tiles(asking, asked.select(asking.columns), keys, "near", "size")
+    links = store_narrow(tiles.applyInArrow(compare, "own long, component long").distinct())
+    return None if links.isEmpty() else links
+
+
+def _within_reach(placed: DataFrame, shells: DataFrame) -> DataFrame:
+    """Each ``node`` and its ``own`` component, with every shell of another one that it is near."""
+
+    def scan(some: DataFrame) -> DataFrame:
+        shared = placed.sparkSession.sparkContext.broadcast(some.toArrow().combine_chunks())
+
+        def search(batches):
+            for batch in batches:
+                for block in filter(len, shared.value.to_batches(TILE)):
+                    yield from _near_shells(batch, block)
+
+        return store(placed.mapInArrow(search, "node long, own long, component long, shell long"))
+
+    scans = math.ceil(shells.agg(F.sum(F.size("centre"))).first()[0] / CENTRE_PARTS_PER_SCAN)
+    turn = F.pmod(F.xxhash64("component", "shell"), F.lit(scans))
+    return union_all(scan(shells.where(turn == number)) for number in range(scans))
+
+
+def _near_shells(batch: pa.RecordBatch, shells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    centres, centre_lengths = _unit_rows(shells["centre"])
+    least_cosines = np.cos(np.minimum(shells["reach"].to_numpy(), math.pi)) - 1e-9
+    for start in range(0, len(batch), TILE):
+        rows = batch[start : start + TILE]
+        units, lengths = _unit_rows(rows["vector"])
+        width = min(units.shape[1], centres.shape[1])
+        row, shell = np.nonzero(units[:, :width] @ centres[:, :width].T >= least_cosines)
+        outside = rows["own"].to_numpy()[row] != shells["component"].to_numpy()[shell]
+        pairs = {name: rows[name].take(row) for name in ("node", "own")}
+        pairs |= {name: shells[name].take(shell) for name in ("component", "shell")}
+        yield pa.record_batch(pairs).filter(outside & (lengths[row] == centre_lengths[shell]))
+
+
+def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
+    """The ``own`` component and the crowd of each asking vector that links with an asked one."""
+    units, _ = _unit_rows(tile["vector"].combine_chunks())
+    asks = tile["asks"].to_numpy()
+    links = (units[asks] @ units[~asks].T >= threshold).any(axis=1)
+    return tile.select(["own", "component"]).take(np.flatnonzero(asks)[links])
+
+
+def _around_centres(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members, each with its ``cosine`` to its component's centre, and those centres."""
 
     @F.arrow_udf("array<double>")
     def unit(values: pa.Array) -> pa.Array:
@@ -252,16 +345,21 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
         .groupBy("component", "size")
         .agg(centre.alias("centre"))
     )
-    in_core = cosine("vector", "centre") >= math.cos(math.acos(threshold) / 2) + 1e-9
     members = store(
         split_join(members, centres, ["component"], weight="size").select(
-            "node", "component", "vector", in_core.alias("in_core")
+            "node", "component", "vector", cosine("vector", "centre").alias("cosine")
         )
     )
-    sizes = F.count("*").alias("size"), F.count_if(~F.col("in_core")).alias("rim")
-    members = split_join(
-        members, store(members.groupBy("component").agg(*sizes)), ["component"], weight="size"
-    )
+    return members, centres
+
+
+def _tiles(
+    asking: DataFrame, asked: DataFrame, keys: list[str], n_asking: str, n_asked: str
+) -> GroupedData:
+    """Groups of bounded size in which each asking row meets each asked row of its key once.
+
+    The columns ``n_asking`` and ``n_asked`` say how many rows of either kind a key has.
+    """
 
     def own_tile(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / TILE))
@@ -269,19 +367,35 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     def every_tile(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE) - 1))
 
+    asking = asking.withColumns(
+        {"asks": F.lit(True), "asking_tile": own_tile(n_asking), "tile": every_tile(n_asked)}
+    )
+    asked = asked.withColumns(
+        {"asks": F.lit(False), "asking_tile": every_tile(n_asking), "tile": own_tile(n_asked)}
+    )
+    return asking.union(asked).groupBy(*keys, "asking_tile", "tile")
+
+
+def _count_links(members: DataFrame, threshold: float) -> DataFrame:
+    """``node``, ``component`` and the exact ``n_links`` of the vectors in components.
+
+    Vectors within half the threshold's angle of their component's centre form its core. By the
+    triangle inequality they all link, so they are counted and not compared. Only the others, the
+    rim, are compared with their component, in tiles of bounded size that return counts.
+    """
+    in_core = F.col("cosine") >= math.cos(math.acos(threshold) / 2) + 1e-9
+    members = _around_centres(members)[0].withColumn("in_core", in_core).drop("cosine")
+    sizes = F.count("*").alias("size"), F.count_if(~F.col("in_core")).alias("rim")
+    members = split_join(
+        members, store(members.groupBy("component").agg(*sizes)), ["component"], weight="size"
+    )
+
     def compare(tile):
         return _tile_counts(tile, threshold)
 
-    asking = members.where(~F.col("in_core")).withColumns(
-        {"asks": F.lit(True), "rim_tile": own_tile("rim"), "tile": every_tile("size")}
-    )
-    asked = members.where(F.col("rim") > 0).withColumns(
-        {"asks": F.lit(False), "rim_tile": every_tile("rim"), "tile": own_tile("size")}
-    )
-    with_rim = (
-        asking.union(asked)
-        .groupBy("component", "rim_tile", "tile")
-        .applyInArrow(compare, "node long, component long, n_links long")
+    asking, asked = members.where(~F.col("in_core")), members.where(F.col("rim") > 0)
+    with_rim = _tiles(asking, asked, ["component"], "rim", "size").applyInArrow(
+        compare, "node long, component long, n_links long"
     )
     within_core = members.where("in_core").select(
         "node", "component", F.col("size") - F.col("rim") - 1

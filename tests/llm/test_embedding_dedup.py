@@ -33,6 +33,25 @@ def test_crowds_beyond_the_window_get_exact_link_counts(spark, tmp_path, monkeyp
     assert rows_of(queries.near_duplicate_embeddings(spark, str(tmp_path))) == brute_force(vectors)
 
 
+def test_vectors_at_the_edge_of_a_crowd_get_all_their_links(spark, monkeypatch):
+    """Each edge vector links with few of 3,000 near copies, and with one vector further out."""
+    monkeypatch.setattr(embedding_dedup, "CENTRE_PARTS_PER_SCAN", 150)
+    normal = np.random.default_rng(3).standard_normal
+    aside = normal((3000, 63))
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rings = [
+        np.insert(math.sin(angle) * aside[:size], 0, math.cos(angle), axis=1)
+        for angle, size in ((0.15, 3000), (0.46, 40), (0.77, 40))
+    ]
+    units = np.vstack(rings)
+    n_links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    unrelated = [*normal((300, 64)), np.append(units[0], 0), units[0, :63]]
+    result = rows_of(near_duplicates(spark.createDataFrame(table([*units, *unrelated]))))
+    expected = [(key, count, 0, key == 0) for key, count in enumerate(n_links)]
+    expected += [(key, 0, key, True) for key, _ in enumerate(unrelated, len(units))]
+    assert sum(row != right for row, right in zip(result, expected, strict=True)) == 0
+
+
 def test_recall_just_above_the_threshold_and_no_link_below(spark):
     pairs = 3000
     planes = np.linalg.qr(np.random.default_rng(1).standard_normal((pairs, 48, 2)))[0]
