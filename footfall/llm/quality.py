@@ -21,9 +21,12 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 class Limits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line is boilerplate on a host if it is in more than ``line_documents`` of the host's documents
-    and in more than ``line_share`` of them. A document needs ``min_words`` before and after its
-    boilerplate goes, and may have at most the given percentages of repeated and of removed words.
+    A line is boilerplate on a host of any size if it is in more than ``line_documents`` of the
+    host's documents. Lines of at most ``short_line_words`` also recur by chance, the more often the
+    larger the host, so they must be in more than ``line_share`` of its documents as well.
+
+    A document needs ``min_words`` before and after its boilerplate goes, and may have at most the
+    given percentages of repeated and of removed words.
     """
 
     line_documents: int = 3
@@ -31,6 +34,7 @@ class Limits:
     min_words: int = 20
     repeat_percent: int = 30
     removed_percent: int = 50
+    short_line_words: int = 2
 
 
 def apply_rules(
@@ -124,12 +128,17 @@ def _boilerplate(texts: DataFrame, limits: Limits) -> DataFrame:
     lines = lines.where(F.col("n_words") > 0)
     repeated = store(
         lines.groupBy("host", "line")
-        .agg(F.count_distinct("content").alias("documents"), F.count("*").alias("uses"))
+        .agg(
+            F.count_distinct("content").alias("documents"),
+            F.count("*").alias("uses"),
+            F.max("n_words").alias("n_words"),
+        )
         .where(F.col("documents") > limits.line_documents)
     )
+    has_share = F.col("documents") > limits.line_share * F.col("host_documents")
     frequent = store(
         split_join(repeated, hosts, ["host"], weight="host_documents")
-        .where(F.col("documents") > limits.line_share * F.col("host_documents"))
+        .where((F.col("n_words") > limits.short_line_words) | has_share)
         .select("host", "line", "uses")
     )
     return (

@@ -58,6 +58,19 @@ def test_a_line_must_also_have_its_share_of_a_large_host(spark):
     assert rows_of(result, "doc_id", "removed_lines") == [(n, n >= 5) for n in range(100)]
 
 
+def test_the_same_documents_get_the_same_verdict_on_a_small_and_a_hot_host(spark):
+    planted = [f"{prose(25, n)}\n{prose(40, 100)}" for n in range(4)]
+    planted += [f"{prose(25, n)}\nall rights reserved" for n in range(4, 12)]
+    planted += [f"{prose(25, n)}\n{prose(40, 101)}" for n in range(12, 15)]
+    rows = [(n, text, host) for host in ("hot", "small") for n, text in enumerate(planted)]
+    rows += [(n, prose(25, n), "hot") for n in range(1000, 4000)]
+    result = apply_rules(frame(spark, rows, HOSTED)).where(F.col("doc_id") < len(planted))
+    verdicts = [(40, False)] * 4 + [(3, True)] * 8 + [(0, True)] * 3
+    assert rows_of(result, "source", "doc_id", "removed_words", "kept") == [
+        (host, n, *verdict) for host in ("hot", "small") for n, verdict in enumerate(verdicts)
+    ]
+
+
 def test_copies_odd_keys_and_clashing_columns(spark):
     rows = [(key, f"menu\n{prose(30, 0)}", "h") for key in (None, None, 1, 1, 2, 3, 4)]
     rows += [(1, f"menu\n{prose(30, seed)}", "h") for seed in (1, 2, 3)]
