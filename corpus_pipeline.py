@@ -5,7 +5,7 @@ the last return the columns that they were given, extra ones too. An empty table
 every stage as an empty table.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.folders import scratch_folder
@@ -18,7 +18,8 @@ from footfall.llm.text import unused_name, whole_text
 from footfall.llm.tokenizer_files import tokenizer_path
 
 MIN_LANGUAGE_SCORE = 0.5
-MIN_MATCH_LENGTH = 1.5
+# About what random letters of a language's own script reach.
+CHANCE_MATCH_LENGTH = 1.5
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +36,22 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that the labels teach.
 
+    A document's match length must be nearer, as a ratio, to what is usual for the labelled texts of
+    its language than to chance. A language with too few texts to tell is held to the lowest of the
+    other languages' floors, or to chance itself if all have too few. Even noise matches a sample
+    that holds it, so each half of the texts is judged by the other half's samples, and by its own
+    only for languages that the other lacks.
+
     A document without a label is judged like any other, and one without a letter goes. If no
     document has a label, nothing can be judged and all with a letter stay.
     """
-    model = language_id.fit(docs)
-    if not model:
+    # The extra term keeps the halves independent of the hash that draws the samples.
+    side = F.pmod(F.xxhash64(whole_text("text"), F.lit("half")), 2)
+    halves = [docs.where(side == number) for number in range(2)]
+    first, second = (language_id.fit(half) for half in halves)
+    if not first and not second:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("match_length") >= MIN_MATCH_LENGTH)
-    return language_id.identify(_wrapped(docs, "text"), model).where(is_clear).select("document.*")
+    return _clear_in(halves[0], first | second).union(_clear_in(halves[1], second | first))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -102,6 +111,21 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     return docs
 
 
+def _clear_in(docs: DataFrame, model: dict[str, language_id.SuffixAutomaton]) -> DataFrame:
+    floor = _match_floor(language_id.usual_match_lengths(docs, model))
+    is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("match_length") >= floor)
+    return language_id.identify(_wrapped(docs, "text"), model).where(is_clear).select("document.*")
+
+
+def _match_floor(usual: dict[str, float]) -> Column:
+    """The geometric mean of the chance match length and the usual one of ``lang_pred``."""
+    length = F.lit(min(usual.values(), default=CHANCE_MATCH_LENGTH))
+    if usual:
+        by_language = F.create_map(*(F.lit(part) for pair in usual.items() for part in pair))
+        length = F.coalesce(F.try_element_at(by_language, F.col("lang_pred")), length)
+    return F.sqrt(CHANCE_MATCH_LENGTH * F.greatest(length, F.lit(CHANCE_MATCH_LENGTH)))
+
+
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole ``document``, whose columns no result can replace."""
     return docs.select(F.struct("*").alias("document"), *inputs)

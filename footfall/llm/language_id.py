@@ -24,6 +24,9 @@ SAMPLE_CHARS = 150_000
 ALL_SAMPLES_CHARS = 3_000_000
 PASSAGE_CHARS = 200
 
+# Phrases of this many bytes on average come from copying the sample, not from sharing its language.
+COPIED_MATCH_LENGTH = 25
+
 # Texts are parsed in segments, many side by side. A phrase ends with its segment at the latest.
 SEGMENT_BYTES = 256
 SEGMENTS_AT_ONCE = 16_384
@@ -151,6 +154,32 @@ def identify(docs: DataFrame, model: dict[str, SuffixAutomaton], text: str = "te
     )
 
 
+def usual_match_lengths(
+    labelled: DataFrame, model: dict[str, SuffixAutomaton], text: str = "text", label: str = "lang"
+) -> dict[str, float]:
+    """Each language's median ``match_length`` on labelled texts that ``model`` has not seen.
+
+    Copies count once. Texts that copy the sample, or are identified as another language than their
+    label, do not count; a language that has no other text is left out.
+    """
+    texts = labelled.select(
+        F.col(label).cast("string").alias("lang"), whole_text(text).alias("text")
+    ).where(F.col("lang").isNotNull())
+    length = F.col("match_length")
+    # Rounding bounds the number of different values that the median has to hold.
+    counted = F.when(
+        (F.col("lang_pred") == F.col("lang")) & (length < COPIED_MATCH_LENGTH), F.round(length, 2)
+    )
+    medians = (
+        identify(texts, model)
+        .select("lang", F.xxhash64("text"), counted.alias("length"))
+        .distinct()
+        .groupBy("lang")
+        .agg(F.median("length"))
+    )
+    return {name: median for name, median in medians.collect() if median}
+
+
 def _suffix_states(sample: bytes) -> list[dict[int, int]]:
     """The arcs of each state, by the online construction of Blumer et al. (1985)."""
     arcs, links, depths, last = [{}], [-1], [0], 0

@@ -1,4 +1,7 @@
+import base64
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +36,27 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert rows_of(encoded, "doc_id", "round_trips") == [(key, True) for key in mixed]
 
 
+def test_noise_and_an_untaught_language_go_while_clean_documents_stay(spark):
+    clean = [(prose(60, seed, lang), lang) for lang in ("ka", "ör", "λο") for seed in range(100)]
+    clean += [(prose(20, seed, lang), None) for lang in ("ka", "ör") for seed in range(100, 120)]
+    # Near copies match each other at great length, and must not raise the floor for the rest.
+    clean += [(f"{prose(80, 200)} {prose(2, seed)}", "ka") for seed in range(400)]
+    # Made up for the test: random letters, base64 and hex, and Finnish and Indonesian sentences.
+    pick = random.Random(0)
+    unwanted = [
+        " ".join("".join(pick.choices(ascii_lowercase, k=6)) for _ in range(60)),
+        " ".join("".join(pick.choices("kaitomnu", k=6)) for _ in range(60)),
+        base64.b64encode(pick.randbytes(400)).decode(),
+        pick.randbytes(400).hex(),
+        "Minun kotini takana kasvaa suuri koivu ja sen alla istuu kaksi mustaa kissaa koko illan",
+        "Kami makan nasi dan ikan di rumah kakak kami karena hari ini kota kita ramai sekali",
+    ]
+    texts = clean + [(text, lang) for text in unwanted for lang in (None, "ka")]
+    rows = [(key, text, lang, "a", len(text)) for key, (text, lang) in enumerate(texts)]
+    kept = corpus_pipeline.filter_language(spark, frame(spark, rows, DOCUMENTS), "")
+    assert [key for (key,) in rows_of(kept, "doc_id")] == list(range(len(clean)))
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
