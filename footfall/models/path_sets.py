@@ -1,12 +1,18 @@
-"""Paths that are requested together: frequent item sets over visits, by FP-growth."""
+"""Paths that are requested together: frequent item sets over visits, by pattern growth.
+
+The conditional pattern bases of FP-growth are kept as flat rows. A prefix tree would be as deep as
+the longest visit, and a crawler's visit overflows the stack when such a tree is shuffled.
+"""
+
+from collections.abc import Iterator
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.folders import materialize
+from footfall.llm.scratch import store_narrow
 from footfall.operators import visits
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import is_small, lookup_join, split_join, union_all
 from footfall.operators.visits import VISIT
 from footfall.sinks.tables import read_parquet
 from footfall.sources.tables import ACCESS_LOG
@@ -24,29 +30,39 @@ def frequent_sets(visited: DataFrame, least_visits: int = 10, one_in: int = 1000
     """
     all_visits = visited.select(*VISIT).distinct().count()
     needed = max(least_visits, -(-all_visits // one_in))
-    frequent = materialize(visited.groupBy("path").count().where(F.col("count") >= needed))
-    baskets = materialize(
+    # Items are numbered from the rarest, so the paths that most visits hold have few successors.
+    frequent = store_narrow(
+        visited.groupBy("path")
+        .count()
+        .where(F.col("count") >= needed)
+        .orderBy("count", "path")
+        .withColumn("item", F.monotonically_increasing_id())
+    )
+    baskets = (
         lookup_join(visited, frequent, ["path"], weight="count")
         .groupBy(*VISIT)
-        .agg(F.collect_list("path").alias("items"))
-        .where(F.size("items") > 1)
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
     )
-    if (basket_count := baskets.count()) < needed:
+    levels = list(_sets_by_size(baskets, needed))
+    if not levels:
         return read_parquet(visited.sparkSession, PATH_SET_SCHEMA)
 
-    # The share is rounded up to a count again, which half a visit less keeps exact.
-    found = FPGrowth(minSupport=(needed - 0.5) / basket_count).fit(baskets).freqItemsets
-    members = materialize(found.where(F.size("items") > 1)).select(
-        F.array_join(F.sort_array("items"), " ").alias("paths"),
-        F.size("items").alias("path_count"),
-        F.col("freq").alias("visits"),
-        F.explode("items").alias("path"),
-    )
-    support, by_chance = F.col("visits") / all_visits, F.product(F.col("count") / all_visits)
+    members = union_all(levels).withColumn("item", F.explode("items"))
+    support = F.col("visits") / all_visits
     return (
-        lookup_join(members, frequent, ["path"], weight="count")
-        .groupBy("paths", "path_count", "visits")
-        .agg(support.alias("support"), (support / by_chance).alias("lift"))
+        lookup_join(members, frequent, ["item"], weight="count")
+        .groupBy("items", "visits")
+        .agg(
+            F.sort_array(F.collect_list("path")).alias("paths"),
+            F.product(F.col("count") / all_visits).alias("by_chance"),
+        )
+        .select(
+            F.array_join("paths", " ").alias("paths"),
+            F.size("items").alias("path_count"),
+            "visits",
+            support.alias("support"),
+            (support / F.col("by_chance")).alias("lift"),
+        )
     )
 
 
@@ -54,3 +70,49 @@ def frequent_path_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of paths that visitors often request in one visit, with their lift."""
     clicks = visits.clicks(ACCESS_LOG.read(spark, data_dir))
     return frequent_sets(materialize(visits.visited_paths(clicks)))
+
+
+def _sets_by_size(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
+    """``items`` and ``visits`` of the frequent pairs, then triples, and so on while there are any.
+
+    A base says that so many ``visits`` hold the set ``items`` and the greater items in ``rest``.
+    Equal bases are merged, so a size costs no more for visits that agree in what still matters.
+    """
+    bases = baskets.select(
+        F.array().cast("array<bigint>").alias("items"), "rest", F.lit(1).alias("visits")
+    )
+    with_item, total = F.array_append("items", F.col("item")), F.sum("visits").alias("visits")
+    while True:
+        merged = store_narrow(bases.where(F.size("rest") > 1).groupBy("items", "rest").agg(total))
+        all_but_last = F.slice("rest", 1, F.size("rest") - 1)
+        bases = merged.select("*", F.posexplode(all_but_last).alias("place", "item")).select(
+            with_item.alias("items"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "visits",
+        )
+        extensions = store_narrow(
+            bases.select("items", F.explode("rest").alias("item"), "visits")
+            .groupBy("items", "item")
+            .agg(total)
+            .where(F.col("visits") >= needed)
+        )
+        if extensions.isEmpty():
+            return
+        yield extensions.select(with_item.alias("items"), "visits")
+        bases = _pruned(bases, extensions)
+
+
+def _pruned(bases: DataFrame, extensions: DataFrame) -> DataFrame:
+    """Cut each base's ``rest`` down to the items with which its set is still frequent."""
+    successors = (
+        extensions.groupBy("items")
+        .agg(F.collect_list("item").alias("successors"), F.sum("visits").alias("weight"))
+        .where(F.size("successors") > 1)
+    )
+    # The lists are measured by the rows that they are made of.
+    if is_small(extensions):
+        joined = bases.join(F.broadcast(successors), "items")
+    else:
+        joined = split_join(bases, successors, ["items"], weight="weight")
+    rest = F.sort_array(F.array_intersect("rest", "successors"))
+    return joined.select("items", rest.alias("rest"), "visits")
