@@ -140,17 +140,22 @@ class RunningTopPages(Leaderboard):
             F.coalesce("next_offset", "position").alias("until_offset"),
         )
 
+    def ledger_files(self, read: DataFrame) -> int:
+        """How many files a batch's ranges need. One holds a range for every partition."""
+        return 1
+
     def _publish_and_commit(self, changed: DataFrame, batch_id: int) -> None:
         if batch_id:
             last = self.ledger.read_batches(batch_id - 1).where(F.col("batch_id") == batch_id - 1)
         else:
             last = self.taken_over.read()
-        positions = offsets.positions(last.coalesce(1)).toDF(*PARTITION, "position")
+        positions = offsets.positions(last).toDF(*PARTITION, "position")
         with cached(changed):
             self.publish_leaders(changed.where(F.col("page").isNotNull()), batch_id)
-            ranges = self.ranges(changed.where(F.col("topic").isNotNull()), positions)
-            commits = offsets.as_commits(ranges, self.group, batch_id)
-            self.ledger.write_folding(batch_id, commits.coalesce(1))
+            read = changed.where(F.col("topic").isNotNull())
+            commits = offsets.as_commits(self.ranges(read, positions), self.group, batch_id)
+            # Coalescing would pull the sorts of all shuffle partitions into the writing task.
+            self.ledger.write_folding(batch_id, commits.repartition(self.ledger_files(read)))
 
 
 @dataclass(kw_only=True)

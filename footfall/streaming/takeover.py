@@ -13,6 +13,8 @@ from footfall.sources.recordings import Recording
 from footfall.sources.tables import ACCESS_TOPIC, LEDGER_SCHEMA, OFFSET_COMMITS
 from footfall.streaming.page_totals import RunningTopPages
 
+RANGES_PER_FILE = 1_000_000
+
 
 @dataclass(kw_only=True)
 class ConsumerTakeover(RunningTopPages):
@@ -49,6 +51,10 @@ class ConsumerTakeover(RunningTopPages):
             )
         )
 
+    def ledger_files(self, read: DataFrame) -> int:
+        """A backlog has at most one range for each of its records."""
+        return 1 + read.count() // RANGES_PER_FILE
+
     def result(self) -> DataFrame:
         """The new ledger. A partition that had nothing to read has one empty range."""
         was_read = F.count("batch_start").over(Window.partitionBy(*PARTITION)) > 0

@@ -3,7 +3,9 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from footfall.operators import offsets
 from footfall.sources.recordings import Recording
@@ -222,6 +224,33 @@ def test_a_takeover_keeps_idle_positions_and_leaves_no_gap(spark, inbox, job_cla
     assert rows_of(job.rankings.read_batches(1)) == [(1, "e", 1), (2, "f", 1)]
 
 
+def traced(job_class):
+    """The job, with a ledger that also tells which ``task`` worked out each range."""
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "bigint").asNondeterministic()
+
+    class Traced(job_class):
+        ledger_schema = f"{job_class.ledger_schema}, task bigint"
+
+        def ranges(self, read, positions):
+            return super().ranges(read, positions).withColumn("task", task())
+
+    return Traced
+
+
+def test_a_takeover_spreads_its_backlog_over_tasks_and_files(spark, inbox, monkeypatch):
+    monkeypatch.setattr("footfall.streaming.takeover.RANGES_PER_FILE", 10)
+    rows = [row for n in range(12) for row in hits((0, "a"), (2, "b"), (4, "c"), partition=n)]
+    earlier = frame(spark, [("g", "t", n, 0, 0, 1) for n in range(12)], LEDGER_SCHEMA)
+    job = traced(ConsumerTakeover)(spark, group="g", earlier_commits=earlier, partitions=4)
+    ledger = run(job, inbox.deliver(rows)).ledger.read()
+
+    assert len(set(rows_of(ledger, "task"))) > 1
+    assert len(ledger.inputFiles()) == 3
+    assert rows_of(job.result()) == [
+        ("t", n, T0 + 2 * offset, offset, offset + 1, 1) for n in range(12) for offset in (1, 2)
+    ]
+
+
 def test_counts_are_folded_as_they_age_and_their_files_freed(spark, inbox, tmp_path):
     rows = hits((0, "a"), (59, "a"), (60, "a"), (660, None), (4200, "b"), (7800, None))
     job = run(PageCountHistory(spark, str(tmp_path / "job")), inbox.deliver(rows[:4]))
