@@ -251,6 +251,19 @@ def test_a_takeover_spreads_its_backlog_over_tasks_and_files(spark, inbox, monke
     ]
 
 
+def test_running_leaders_work_out_their_ranges_in_parallel_and_store_one_file(spark, inbox):
+    rows = [row for n in range(12) for row in hits((0, "a"), (2, "b"), partition=n)]
+    job = traced(RunningTopPages)(spark, partitions=4)
+    run(job, inbox.deliver(rows[::2]))
+    ledger = run(job, inbox.deliver(rows[1::2])).ledger.read_batches(1)
+
+    assert len(set(rows_of(ledger, "task"))) > 1
+    assert len(ledger.inputFiles()) == 1
+    ranges = rows_of(ledger, "partition_id", "from_offset", "until_offset")
+    assert ranges == [(n, 1, 2) for n in range(12)]
+    assert rows_of(job.result()) == [(1, "a", 12), (2, "b", 12)]
+
+
 def test_counts_are_folded_as_they_age_and_their_files_freed(spark, inbox, tmp_path):
     rows = hits((0, "a"), (59, "a"), (60, "a"), (660, None), (4200, "b"), (7800, None))
     job = run(PageCountHistory(spark, str(tmp_path / "job")), inbox.deliver(rows[:4]))
