@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,12 +116,15 @@ class StreamJob(ABC):
         """
         self._checkpoint(may_resume=False)
         work = Location(self.spark, scratch_folder(self.spark, "replay"))
-        instalment = _instalment(self.spark, recordings, runs)
+        instalments = _instalments(self.spark, recordings, runs)
         feeds, places = [], [work / f"feed-{number}" for number in range(len(recordings))]
         for recording, place in zip(recordings, places):
             if runs > 1:
-                rows = recording.table(self.spark).withColumn("run", instalment)
-                rows.write.partitionBy("run").parquet((place / "held").path)
+                # A single write partitioned by run would sort each task's whole input in memory.
+                rows = recording.table(self.spark)
+                for run, instalment in enumerate(map(rows.where, instalments)):
+                    if not instalment.isEmpty():
+                        instalment.write.parquet((place / f"held/run={run}").path)
                 (place / "inbox").make_folder()
                 recording = Recording(((place / "inbox/*").path,), recording.schema)
             feeds.append(RecordedFeed(recording, place / "clock"))
@@ -198,8 +202,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _instalment(spark: SparkSession, recordings: Sequence[Recording], runs: int) -> Column:
-    """The run, from 0, of each record if the recordings are cut evenly by arrival time."""
+def _instalments(spark: SparkSession, recordings: Sequence[Recording], runs: int) -> list[Column]:
+    """The filters that cut the recordings evenly by arrival time, in the order of the runs."""
     if runs < 1:
         raise ValueError("a replay takes at least one run")
     instant, cuts = F.unix_micros("arrived_at"), []
@@ -207,4 +211,6 @@ def _instalment(spark: SparkSession, recordings: Sequence[Recording], runs: int)
         times = union_all(recording.table(spark).select("arrived_at") for recording in recordings)
         shares = [run / runs for run in range(1, runs)]
         cuts = times.agg(F.percentile_approx(instant, shares, 100)).first()[0] or []
-    return sum(((instant > cut).cast("int") for cut in cuts), F.lit(0))
+    # Comparing the bare column lets a scan skip the row groups of other instalments.
+    past_cuts = [F.col("arrived_at") > F.timestamp_micros(F.lit(cut)) for cut in cuts]
+    return [begun & ~over for begun, over in pairwise([F.lit(True), *past_cuts, F.lit(False)])]
